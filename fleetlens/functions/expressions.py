@@ -133,3 +133,9 @@ def short_decimal_text(x: Column | str) -> Column:
     """A double as its shortest round-trip decimal with at least one fractional digit (20.0, 33.33)."""
     s = col(x).cast("double").cast("string")
     return F.when(s.rlike(r"^-?[0-9]+$"), F.concat(s, F.lit(".0"))).otherwise(s)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import reports
+from fleetlens.operators import anomalies, locks, reports, suppression
+from fleetlens.session import checkpoint_root, scratch_path
+from fleetlens.sources import sinks
 from fleetlens.sources.telemetry import Telemetry
 
 
@@ -90,3 +92,128 @@ def buffer_cache_usage(spark: SparkSession, root: str) -> DataFrame:
 def trigger_inventory(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return reports.trigger_inventory(t["triggers"], t["relations"])
+
+
+# --- lock blocking ---------------------------------------------------------------------------
+
+def _pairs(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return locks.blocking_pairs(t["locks"], t["activity"])
+
+
+def blocking_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return _pairs(spark, root)
+
+
+def blocking_pairs_by_xid(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return locks.blocking_pairs_by_xid(t["locks"], t["activity"])
+
+
+def lock_wait_summary(spark: SparkSession, root: str) -> DataFrame:
+    return locks.lock_wait_summary(_pairs(spark, root))
+
+
+def blocking_chain_roots(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return locks.blocking_chain_roots(_pairs(spark, root))
+
+
+def wait_for_cycles(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return locks.wait_for_cycles(_pairs(spark, root))
+
+
+# --- anomaly rules and the anomaly log ------------------------------------------------------
+
+def rule_blocked_query(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.rule_blocked_query(_pairs(spark, root))
+
+
+def rule_long_running_query(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.rule_long_running_query(active_queries(spark, root))
+
+
+def rule_dead_tuples(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.rule_dead_tuples(table_health(spark, root))
+
+
+def rule_low_table_cache_hit(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.rule_low_table_cache_hit(cache_hit(spark, root))
+
+
+def rule_low_index_cache_hit(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.rule_low_index_cache_hit(cache_hit(spark, root))
+
+
+def rule_duplicate_indexes(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.rule_duplicate_indexes(duplicate_indexes(spark, root))
+
+
+def rule_unused_large_index(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.rule_unused_large_index(index_usage(spark, root))
+
+
+def rule_high_index_overhead(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.rule_high_index_overhead(table_sizes(spark, root))
+
+
+def detect_anomalies(spark: SparkSession, root: str,
+                     thresholds: anomalies.Thresholds = anomalies.Thresholds()) -> DataFrame:
+    t = _t(spark, root)
+    return anomalies.detect_anomalies(
+        t["snapshots"], locks.blocking_pairs(t["locks"], t["activity"]),
+        reports.active_queries(t["activity"], t["snapshots"]), reports.table_health(t["table_stats"]),
+        reports.cache_hit(t["table_io"]), reports.duplicate_indexes(t["index_defs"]),
+        reports.index_usage(t["index_stats"]), reports.table_sizes(t["table_stats"]), thresholds)
+
+
+def gated_anomalies(spark: SparkSession, root: str, minimum: str = "warning") -> DataFrame:
+    return anomalies.gate_severity(detect_anomalies(spark, root), minimum)
+
+
+def anomaly_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.with_fingerprint(gated_anomalies(spark, root))
+
+
+def monitoring_errors(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.monitoring_errors(_t(spark, root)["snapshots"])
+
+
+def suppress_repeats(spark: SparkSession, root: str, repeat_seconds: float = 300) -> DataFrame:
+    checkpoint_root(spark)
+    return suppression.suppress_repeats(gated_anomalies(spark, root), repeat_seconds)
+
+
+def anomaly_log_frame(spark: SparkSession, root: str, minimum: str = "warning",
+                      repeat_seconds: float = 300) -> DataFrame:
+    """The anomaly log over stored history, as a DataFrame of lines."""
+    checkpoint_root(spark)
+    events = anomalies.gate_severity(detect_anomalies(spark, root), minimum)
+    return anomalies.anomaly_log(suppression.suppress_repeats(events, repeat_seconds),
+                                 anomalies.monitoring_errors(_t(spark, root)["snapshots"]))
+
+
+def anomaly_log_backfill(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """Rebuild the anomaly log and append it as JSON lines to ``log_path``; returns the written lines."""
+    path = log_path or scratch_path(spark, "anomaly_log")
+    sinks.write_anomaly_log(anomaly_log_frame(spark, root), path)
+    return sinks.read_anomaly_log(spark, path)
+
+
+def anomaly_event_ids(spark: SparkSession, root: str, last_id: int | None = None) -> DataFrame:
+    start = 1 if last_id is None else last_id + 1
+    log = anomaly_log_frame(spark, root)
+    return anomalies.number_in_order(log, ["timestamp", "instance_id", "type", "message"], start)
+
+
+def anomaly_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.daily_counts(anomaly_log_frame(spark, root))
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.latest_snapshot(_t(spark, root)["snapshots"])
+
+
+def instance_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.instance_scorecard(latest_snapshot(spark, root), anomaly_log_frame(spark, root))

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import anomalies, locks, reports, suppression
+from fleetlens.operators import anomalies, history, locks, reports, sketches, suppression
+from fleetlens.schemas import TELEMETRY_TABLES
 from fleetlens.session import checkpoint_root, scratch_path
-from fleetlens.sources import sinks
+from fleetlens.sources import ingest, sinks
 from fleetlens.sources.telemetry import Telemetry
 
 
@@ -217,3 +218,63 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def instance_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return anomalies.instance_scorecard(latest_snapshot(spark, root), anomaly_log_frame(spark, root))
+
+
+# --- history ---------------------------------------------------------------------------------
+
+def statement_counter_deltas(spark: SparkSession, root: str) -> DataFrame:
+    return history.statement_counter_deltas(_t(spark, root)["statements"])
+
+
+def table_activity_deltas(spark: SparkSession, root: str) -> DataFrame:
+    return history.table_activity_deltas(_t(spark, root)["table_stats"])
+
+
+def fleet_top_statements(spark: SparkSession, root: str) -> DataFrame:
+    statements = _t(spark, root)["statements"]
+    return history.fleet_top_statements(history.statement_counter_deltas(statements), statements)
+
+
+def persistently_unused_indexes(spark: SparkSession, root: str) -> DataFrame:
+    return history.persistently_unused_indexes(_t(spark, root)["index_stats"])
+
+
+def session_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    return history.session_lifetimes(_t(spark, root)["activity"])
+
+
+def trigger_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.trigger_status_changes(_t(spark, root)["triggers"])
+
+
+def statement_catalog_upsert(spark: SparkSession, root: str, catalog: DataFrame | None = None) -> DataFrame:
+    return history.statement_catalog_upsert(_t(spark, root)["statements"], catalog)
+
+
+def telemetry_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    parts = [history.telemetry_row_counts(t.raw(name), t[name], name) for name in TELEMETRY_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def snapshot_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Clean all twelve tables of ``root`` into ``target`` (a fresh folder by default); returns per-day counts."""
+    return ingest.ingest_snapshots(spark, root, target or scratch_path(spark, "ingest"))
+
+
+# --- approximate summaries -------------------------------------------------------------------
+
+def approx_distinct_statements(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_statements(_t(spark, root).raw("statements"))
+
+
+def exec_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.exec_time_quantiles(_t(spark, root)["statements"])
+
+
+def approx_top_cached_relations(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sketches.top_cached_relations(t["buffers"], t["relations"])

@@ -20,7 +20,9 @@ def table_path(root: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     """All rows of one table as uploaded, repeats included, with the declared schema."""
-    return spark.read.schema(schema_of(table)).parquet(table_path(root, table))
+    schema = schema_of(table)
+    df = spark.read.schema(schema).parquet(table_path(root, table))
+    return df.select(*schema.fieldNames())
 
 
 def distinct_rows(df: DataFrame, table: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import anomalies, history, locks, reports, sketches, suppression
+from fleetlens.plans import analysis
 from fleetlens.schemas import TELEMETRY_TABLES
 from fleetlens.session import checkpoint_root, scratch_path
 from fleetlens.sources import ingest, sinks
@@ -278,3 +279,37 @@ def exec_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_cached_relations(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return sketches.top_cached_relations(t["buffers"], t["relations"])
+
+
+# --- captured plans --------------------------------------------------------------------------
+
+def _plan_details(spark: SparkSession, root: str, quarantine: str | None) -> DataFrame:
+    checkpoint_root(spark)
+    good, bad = analysis.split_readable(_t(spark, root)["plans"])
+    if quarantine:
+        bad.write.mode("overwrite").parquet(quarantine)
+    return analysis.node_details(analysis.walk_nodes(good)).checkpoint()
+
+
+def plan_nodes(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Flattened plan nodes; unreadable captures go to ``quarantine`` (a fresh folder by default)."""
+    return analysis.plan_nodes(_plan_details(spark, root, quarantine or scratch_path(spark, "plan_quarantine")))
+
+
+def graded_plan_nodes(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.graded_plan_nodes(_plan_details(spark, root, None))
+
+
+def misestimated_nodes(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.misestimated_nodes(_plan_details(spark, root, None))
+
+
+def compare_plans(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.compare_plans(_plan_details(spark, root, None))
+
+
+def plan_report(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Per-capture plan summary; unreadable captures go to ``quarantine`` (a fresh folder by default)."""
+    details = _plan_details(spark, root, quarantine or scratch_path(spark, "plan_quarantine"))
+    return analysis.plan_report(_t(spark, root)["plans"], details, analysis.graded_plan_nodes(details),
+                                analysis.misestimated_nodes(details))

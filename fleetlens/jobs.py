@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import anomalies, history, locks, reports, sketches, suppression
+from fleetlens.operators import anomalies, history, locks, numbering, reports, sketches, suppression
 from fleetlens.plans import analysis
 from fleetlens.schemas import TELEMETRY_TABLES
 from fleetlens.session import checkpoint_root, scratch_path
@@ -206,7 +206,7 @@ def anomaly_log_backfill(spark: SparkSession, root: str, log_path: str | None =
 def anomaly_event_ids(spark: SparkSession, root: str, last_id: int | None = None) -> DataFrame:
     start = 1 if last_id is None else last_id + 1
     log = anomaly_log_frame(spark, root)
-    return anomalies.number_in_order(log, ["timestamp", "instance_id", "type", "message"], start)
+    return numbering.number_in_order(log, ["timestamp", "instance_id", "type", "message"], start)
 
 
 def anomaly_daily_counts(spark: SparkSession, root: str) -> DataFrame:

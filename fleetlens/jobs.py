@@ -313,3 +313,25 @@ def plan_report(spark: SparkSession, root: str, quarantine: str | None = None) -
     details = _plan_details(spark, root, quarantine or scratch_path(spark, "plan_quarantine"))
     return analysis.plan_report(_t(spark, root)["plans"], details, analysis.graded_plan_nodes(details),
                                 analysis.misestimated_nodes(details))
+
+
+# --- streaming monitor -----------------------------------------------------------------------
+
+def anomaly_monitor_stream(spark: SparkSession, root: str, state_dir: str | None = None,
+                           log_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+    """Run the streaming monitor over the snapshot files below ``root`` until they are all processed.
+
+    Returns the anomaly log as written.  Pass the same folders again to resume
+    a stopped monitor; new snapshot files are picked up where it stopped.
+    """
+    from fleetlens.streaming.monitor import Monitor, run_monitor
+
+    monitor = Monitor(spark, root, state_dir or scratch_path(spark, "monitor_state"),
+                      log_dir or scratch_path(spark, "anomaly_log"))
+    query = run_monitor(spark, root, root, monitor, checkpoint_dir or scratch_path(spark, "monitor_checkpoint"),
+                        glob="snapshots.parquet")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return monitor.current_log()

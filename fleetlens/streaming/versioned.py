@@ -1,0 +1,69 @@
+"""A table kept as one Parquet version per micro-batch, for exactly-once streaming updates.
+
+``foreachBatch`` may run a micro-batch again after a failure.  Each batch
+reads the newest version committed *before* its id, computes the next state
+and overwrites the version named by its own id, so a replay rewrites the
+same data and never applies a change twice.  A small manifest records the
+committed batch ids.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MANIFEST_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _version_path(self, batch_id: int) -> str:
+        return f"{self.root}/v={batch_id}"
+
+    def latest(self, before: int | None = None) -> int | None:
+        """Newest committed batch id (below ``before`` when given), or None."""
+        try:
+            m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/_manifest")
+        except AnalysisException:
+            return None
+        if before is not None:
+            m = m.where(F.col("batch_id") < before)
+        row = m.agg(F.max("batch_id").alias("b")).first()
+        return None if row is None or row["b"] is None else int(row["b"])
+
+    def read(self, batch_id: int | None) -> DataFrame | None:
+        if batch_id is None:
+            return None
+        return self.spark.read.schema(self.schema).parquet(self._version_path(batch_id))
+
+    def previous(self, batch_id: int) -> DataFrame | None:
+        return self.read(self.latest(before=batch_id))
+
+    def current(self) -> DataFrame:
+        df = self.read(self.latest())
+        return df if df is not None else self.spark.createDataFrame([], self.schema)
+
+    def commit(self, df: DataFrame, batch_id: int) -> DataFrame:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(batch_id))
+        self.spark.createDataFrame([(batch_id,)], MANIFEST_SCHEMA).write.mode("overwrite") \
+            .parquet(f"{self.root}/_manifest/batch={batch_id}")
+        return self.read(batch_id)
+
+
+def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Idempotently store one micro-batch's rows below ``root`` (a replay overwrites the same folder)."""
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All rows stored by :func:`append_batch` so far."""
+    try:
+        return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -214,7 +214,7 @@ def anomaly_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.latest_snapshot(_t(spark, root)["snapshots"])
+    return anomalies.latest_snapshot(_t(spark, root).raw("snapshots"))
 
 
 def instance_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -237,11 +237,12 @@ def fleet_top_statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def persistently_unused_indexes(spark: SparkSession, root: str) -> DataFrame:
-    return history.persistently_unused_indexes(_t(spark, root)["index_stats"])
+    # min, max, bool_and and distinct counts ignore exact repeats: no de-duplication shuffle needed
+    return history.persistently_unused_indexes(_t(spark, root).raw("index_stats"))
 
 
 def session_lifetimes(spark: SparkSession, root: str) -> DataFrame:
-    return history.session_lifetimes(_t(spark, root)["activity"])
+    return history.session_lifetimes(_t(spark, root).raw("activity"))
 
 
 def trigger_status_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -261,13 +261,17 @@ def daily_counts(log: DataFrame) -> DataFrame:
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Per instance: last poll, last successful poll, poll and failure counts."""
+    """Per instance: last poll, last successful poll, poll and failure counts.
+
+    Only maxima and distinct counts are taken, so exact repeated rows need not
+    be removed first.
+    """
     ok = F.col("error").isNull()
     return snapshots.groupBy("instance_id").agg(
         F.max("snapshot_ts").alias("last_ts"),
         F.max(F.when(ok, F.col("snapshot_ts"))).alias("last_ok_ts"),
-        F.count(F.lit(1)).alias("polls"),
-        F.count_if(~ok).alias("failed_polls"),
+        F.countDistinct("snapshot_ts").alias("polls"),
+        F.countDistinct(F.when(~ok, F.col("snapshot_ts"))).alias("failed_polls"),
     )
 
 

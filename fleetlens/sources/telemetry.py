@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.schemas import DEDUP_KEYS, schema_of
+from fleetlens.schemas import schema_of
 
 
 def table_path(root: str, table: str) -> str:
@@ -28,13 +28,14 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
 def distinct_rows(df: DataFrame, table: str) -> DataFrame:
     """Drop exact repeated rows of a telemetry table.
 
-    Rows that agree on the table's key columns are exact copies, so removing
-    duplicates on the key gives the same rows as a full ``distinct()`` while
-    hashing only the key; Spark aggregates partially before the shuffle.
+    A full-row ``distinct()`` is planned as a hash aggregate with partial
+    (map-side) aggregation, so each task drops the repeats it holds before the
+    shuffle.  ``dropDuplicates`` on the key columns would give the same rows
+    (rows equal on :data:`~fleetlens.schemas.DEDUP_KEYS` are copies), but it
+    carries the other columns through ``first()``, which forces a sort-based
+    aggregate for string and array columns and measured two to three times
+    slower.
     """
-    keys = DEDUP_KEYS.get(table, ())
-    if keys:
-        return df.dropDuplicates(list(keys))
     return df.distinct()
 
 

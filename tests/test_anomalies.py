@@ -117,10 +117,10 @@ def test_suppression_example(spark):
 @settings(max_examples=6, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from(["m1", "m2"]),
                           st.integers(min_value=0, max_value=4000)), min_size=1, max_size=80),
-       st.sampled_from([1, 60, 300, 999]))
-def test_suppression_equals_a_plain_fold(spark, series, repeat):
+       st.sampled_from([1, 60, 300, 999]), st.sampled_from([0, 4096]))
+def test_suppression_equals_a_plain_fold(spark, series, repeat, fold_limit):
     got = {(r.instance_id, r.message, int(r.snapshot_ts.timestamp()))
-           for r in suppression.suppress_repeats(_events(spark, series), repeat).collect()}
+           for r in suppression.suppress_repeats(_events(spark, series), repeat, fold_limit).collect()}
     base = int(dt.datetime(2026, 3, 2).timestamp())
     want = set()
     for key in {(i, m) for i, m, _ in series}:
@@ -133,7 +133,7 @@ def test_suppression_on_a_busy_key(spark):
     rnd = random.Random(7)
     times = sorted(rnd.sample(range(0, 200_000), 3000))
     got = sorted(int(r.snapshot_ts.timestamp()) for r in
-                 suppression.suppress_repeats(_events(spark, [("hub", "m", s) for s in times]), 300).collect())
+                 suppression.suppress_repeats(_events(spark, [("hub", "m", s) for s in times]), 300, 100).collect())
     base = int(dt.datetime(2026, 3, 2).timestamp())
     assert got == [base + t for t in _fold(times, 300)]
 

@@ -37,8 +37,9 @@ def blocking_pairs(locks: DataFrame, activity: DataFrame) -> DataFrame:
     waiter's query start.
     """
     waiting = locks.where(~F.col("granted")).select(*K, F.col("pid").alias("blocked_pid"), "locktype", "relation")
-    blocked = _side(activity, "blocked").join(
-        activity.select(*K, F.col("pid").alias("blocked_pid"), "blocking_pids"), K + ["blocked_pid"])
+    blocked = activity.select(*K, F.col("pid").alias("blocked_pid"), F.col("usename").alias("blocked_user"),
+                              F.col("query").alias("blocked_query"),
+                              F.col("query_start").alias("blocked_query_start"), "blocking_pids")
     edges = waiting.join(blocked, K + ["blocked_pid"]) \
         .withColumn("blocking_pid", F.explode(F.array_distinct("blocking_pids")))
     pairs = edges.join(_side(activity, "blocking"), K + ["blocking_pid"])

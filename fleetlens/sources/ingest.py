@@ -10,6 +10,7 @@ overwrite), so rerunning a day replaces it instead of appending it twice.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -64,12 +65,18 @@ def ingest_table(spark: SparkSession, source_root: str, target_root: str, table:
 
 
 def ingest_snapshots(spark: SparkSession, source_root: str, target_root: str,
-                     tables: tuple[str, ...] = TELEMETRY_TABLES) -> DataFrame:
-    """Clean every telemetry table below ``source_root`` into ``target_root``; returns the per-day counts."""
+                     tables: tuple[str, ...] = TELEMETRY_TABLES, concurrency: int = 4) -> DataFrame:
+    """Clean every telemetry table below ``source_root`` into ``target_root``; returns the per-day counts.
+
+    The tables are independent jobs; up to ``concurrency`` of them are
+    submitted at once from driver threads, so small tables fill executors that
+    a large one leaves idle.  No data passes through the driver.
+    """
     keys = distinct_rows(read_raw(spark, source_root, "snapshots"), "snapshots").select(*K)
     keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parts = [ingest_table(spark, source_root, target_root, t, keys) for t in tables]
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            parts = list(pool.map(lambda t: ingest_table(spark, source_root, target_root, t, keys), tables))
     finally:
         keys.unpersist()
     out = parts[0]

@@ -54,15 +54,28 @@ def table_health_report_frame(spark: SparkSession, root: str) -> DataFrame:
     return reports.table_health_report(reports.table_health(t["table_stats"]), reports.cache_hit(t["table_io"]))
 
 
-def table_health_report(spark: SparkSession, root: str) -> DataFrame:
-    return table_health_report_frame(spark, root)
+def _written_report(spark: SparkSession, df: DataFrame, out: str | None, purpose: str) -> DataFrame:
+    """Write ``df`` as a JSON-lines report (a fresh folder by default) and return it read back."""
+    path = out or scratch_path(spark, purpose)
+    sinks.write_report(df, path)
+    return sinks.read_report(spark, path, df.schema)
 
 
-def index_report(spark: SparkSession, root: str) -> DataFrame:
+def table_health_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The table health report, written as JSON lines to ``out``; returns the written rows."""
+    return _written_report(spark, table_health_report_frame(spark, root), out, "table_health_report")
+
+
+def index_report_frame(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return reports.index_report(reports.index_usage(t["index_stats"]), reports.duplicate_indexes(t["index_defs"]))
 
 
+def index_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The index report, written as JSON lines to ``out``; returns the written rows."""
+    return _written_report(spark, index_report_frame(spark, root), out, "index_report")
+
+
 def health_grades(spark: SparkSession, root: str) -> DataFrame:
     return reports.health_grades(table_health_report_frame(spark, root))
 
@@ -288,7 +301,7 @@ def _plan_details(spark: SparkSession, root: str, quarantine: str | None) -> Dat
     checkpoint_root(spark)
     good, bad = analysis.split_readable(_t(spark, root)["plans"])
     if quarantine:
-        bad.write.mode("overwrite").parquet(quarantine)
+        bad.write.mode("append").parquet(quarantine)
     return analysis.node_details(analysis.walk_nodes(good)).checkpoint()
 
 

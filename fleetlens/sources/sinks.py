@@ -9,8 +9,11 @@ ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ISO_MICROS, "encoding": "UTF-8"}
 
 
-def write_report(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a report as JSON lines: NULL fields kept, timestamps ISO-8601 with microseconds."""
+def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a report as JSON lines: NULL fields kept, timestamps ISO-8601 with microseconds.
+
+    By default an existing folder is an error; pass ``mode="overwrite"`` to replace it.
+    """
     df.write.mode(mode).options(**JSON_OPTIONS).json(path)
 
 

@@ -11,9 +11,10 @@ has arrived.  Each micro-batch
 3. folds the events into the repeat-suppression state
    (:class:`~fleetlens.streaming.suppression.SuppressionState`),
 4. stores the batch's poll errors, which bypass gate and suppression, and
-5. writes the resulting anomaly log as UTF-8 JSON lines, one folder per
-   batch id (``log/v=<batch id>``), so a replayed batch rewrites its own
-   version and a late snapshot can correct the lines it affects.
+5. writes the resulting anomaly log as UTF-8 JSON lines into a new folder
+   ``log/v=<batch id>/attempt=<uuid>`` and records it as the current log, so
+   a replayed batch writes a fresh copy instead of appending twice and a late
+   snapshot can correct the lines it affects.
 
 Progress and all state live below the checkpoint and state folders, so the
 query can be stopped and restarted without lost or repeated lines.
@@ -21,7 +22,10 @@ query can be stopped and restarted without lost or repeated lines.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from fleetlens.operators import anomalies, locks, reports
@@ -32,6 +36,7 @@ from fleetlens.streaming.suppression import EVENT_SCHEMA, SuppressionState
 from fleetlens.streaming.versioned import VersionedTable, append_batch, read_batches
 
 K = ["instance_id", "snapshot_ts"]
+LOG_INDEX_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
 
 
 class KeyedTelemetry(Telemetry):
@@ -75,7 +80,7 @@ class Monitor:
         self.thresholds = thresholds
         self.minimum = minimum
         self.suppression = SuppressionState(spark, f"{self.state_dir}/suppression", repeat_seconds)
-        self.log_versions = VersionedTable(spark, f"{self.state_dir}/log_index", EVENT_SCHEMA)
+        self.log_versions = VersionedTable(spark, f"{self.state_dir}/log_index", LOG_INDEX_SCHEMA)
 
     def _errors(self) -> DataFrame:
         return read_batches(self.spark, f"{self.state_dir}/errors", EVENT_SCHEMA).dropDuplicates(K)
@@ -87,12 +92,13 @@ class Monitor:
         append_batch(errors, f"{self.state_dir}/errors", batch_id)
         emitted = self.suppression.apply(events, batch_id)
         log = anomalies.anomaly_log(emitted, self._errors())
-        sinks.write_anomaly_log(log, f"{self.log_dir}/v={batch_id}")
-        self.log_versions.commit(self.spark.createDataFrame([], EVENT_SCHEMA), batch_id)
+        path = f"{self.log_dir}/v={batch_id}/attempt={uuid.uuid4().hex}"
+        sinks.write_anomaly_log(log, path)
+        self.log_versions.commit(self.spark.createDataFrame([(path,)], LOG_INDEX_SCHEMA), batch_id)
 
     def current_log_path(self) -> str | None:
-        v = self.log_versions.latest()
-        return None if v is None else f"{self.log_dir}/v={v}"
+        version = self.log_versions.read(self.log_versions.latest())
+        return None if version is None else version.first()["path"]
 
     def current_log(self) -> DataFrame:
         path = self.current_log_path()

@@ -1,20 +1,23 @@
 """A table kept as one Parquet version per micro-batch, for exactly-once streaming updates.
 
 ``foreachBatch`` may run a micro-batch again after a failure.  Each batch
-reads the newest version committed *before* its id, computes the next state
-and overwrites the version named by its own id, so a replay rewrites the
-same data and never applies a change twice.  A small manifest records the
-committed batch ids.
+reads the newest version committed *before* its id and writes the next state
+into a fresh attempt folder ``v=<batch id>/attempt=<uuid>``; a manifest row
+names the attempt once its data is complete.  A replay recomputes the same
+state from the same inputs into a new attempt, so a change is never applied
+twice and nothing already written is removed or overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MANIFEST_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
+MANIFEST_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
 
 
 class VersionedTable:
@@ -23,14 +26,17 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.root}/v={batch_id}"
+    def _manifest(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/_manifest") \
+                .select(*MANIFEST_SCHEMA.fieldNames())
+        except AnalysisException:
+            return None
 
     def latest(self, before: int | None = None) -> int | None:
         """Newest committed batch id (below ``before`` when given), or None."""
-        try:
-            m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/_manifest")
-        except AnalysisException:
+        m = self._manifest()
+        if m is None:
             return None
         if before is not None:
             m = m.where(F.col("batch_id") < before)
@@ -40,7 +46,8 @@ class VersionedTable:
     def read(self, batch_id: int | None) -> DataFrame | None:
         if batch_id is None:
             return None
-        return self.spark.read.schema(self.schema).parquet(self._version_path(batch_id))
+        row = self._manifest().where(F.col("batch_id") == batch_id).agg(F.max("attempt").alias("a")).first()
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={batch_id}/attempt={row['a']}")
 
     def previous(self, batch_id: int) -> DataFrame | None:
         return self.read(self.latest(before=batch_id))
@@ -50,19 +57,24 @@ class VersionedTable:
         return df if df is not None else self.spark.createDataFrame([], self.schema)
 
     def commit(self, df: DataFrame, batch_id: int) -> DataFrame:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(batch_id))
-        self.spark.createDataFrame([(batch_id,)], MANIFEST_SCHEMA).write.mode("overwrite") \
-            .parquet(f"{self.root}/_manifest/batch={batch_id}")
+        attempt = uuid.uuid4().hex
+        df.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/v={batch_id}/attempt={attempt}")
+        self.spark.createDataFrame([(batch_id, attempt)], MANIFEST_SCHEMA) \
+            .write.parquet(f"{self.root}/_manifest/batch={batch_id}/attempt={attempt}")
         return self.read(batch_id)
 
 
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Idempotently store one micro-batch's rows below ``root`` (a replay overwrites the same folder)."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
+    """Store one micro-batch's rows below ``root`` in a fresh attempt folder.
+
+    A replayed batch adds a second copy of the same rows; readers of the store
+    remove such repeats (events by key and time, errors by snapshot key).
+    """
+    df.write.parquet(f"{root.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All rows stored by :func:`append_batch` so far."""
+    """All rows stored by :func:`append_batch` so far (completed attempts only)."""
     try:
         return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
     except AnalysisException:

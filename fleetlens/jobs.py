@@ -92,11 +92,14 @@ def active_queries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statement_triage(spark: SparkSession, root: str) -> DataFrame:
-    return reports.statement_triage(_t(spark, root)["statements"])
+    # a distinct count per (queryid, text) ignores exact repeats: read the upload as is
+    return reports.statement_triage(_t(spark, root).raw("statements"))
 
 
 def top_statements(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_statements(_t(spark, root)["statements"])
+    t = _t(spark, root)
+    ranked_on = t.columns("statements", "calls", "rows", "mean_exec_time", "total_exec_time")
+    return reports.top_statements(ranked_on, texts=t.raw("statements"))
 
 
 def buffer_cache_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -236,8 +239,12 @@ def instance_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 # --- history ---------------------------------------------------------------------------------
 
+def _statement_counters(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root).columns("statements", "calls", "total_exec_time", "rows")
+
+
 def statement_counter_deltas(spark: SparkSession, root: str) -> DataFrame:
-    return history.statement_counter_deltas(_t(spark, root)["statements"])
+    return history.statement_counter_deltas(_statement_counters(spark, root))
 
 
 def table_activity_deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -245,8 +252,8 @@ def table_activity_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fleet_top_statements(spark: SparkSession, root: str) -> DataFrame:
-    statements = _t(spark, root)["statements"]
-    return history.fleet_top_statements(history.statement_counter_deltas(statements), statements)
+    deltas = history.statement_counter_deltas(_statement_counters(spark, root))
+    return history.fleet_top_statements(deltas, _t(spark, root).raw("statements"))
 
 
 def persistently_unused_indexes(spark: SparkSession, root: str) -> DataFrame:
@@ -259,16 +266,17 @@ def session_lifetimes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trigger_status_changes(spark: SparkSession, root: str) -> DataFrame:
-    return history.trigger_status_changes(_t(spark, root)["triggers"])
+    return history.trigger_status_changes(_t(spark, root).columns("triggers", "tgenabled"))
 
 
 def statement_catalog_upsert(spark: SparkSession, root: str, catalog: DataFrame | None = None) -> DataFrame:
-    return history.statement_catalog_upsert(_t(spark, root)["statements"], catalog)
+    # minima ignore exact repeats: read the upload as is
+    return history.statement_catalog_upsert(_t(spark, root).raw("statements"), catalog)
 
 
 def telemetry_row_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    parts = [history.telemetry_row_counts(t.raw(name), t[name], name) for name in TELEMETRY_TABLES]
+    parts = [history.telemetry_row_counts(t.raw(name), t.columns(name), name) for name in TELEMETRY_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -287,7 +295,7 @@ def approx_distinct_statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exec_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.exec_time_quantiles(_t(spark, root)["statements"])
+    return sketches.exec_time_quantiles(_t(spark, root).columns("statements", "mean_exec_time"))
 
 
 def approx_top_cached_relations(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.schemas import schema_of
+from fleetlens.schemas import DEDUP_KEYS, schema_of
 
 
 def table_path(root: str, table: str) -> str:
@@ -63,3 +63,14 @@ class Telemetry:
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.root, table)
+
+    def columns(self, table: str, *cols: str) -> DataFrame:
+        """Distinct rows of only the key columns and ``cols``.
+
+        Rows equal on the key are copies, so this gives the same rows as
+        removing repeats first and projecting after, but the scan reads and the
+        shuffle carries only these columns (long statement texts stay behind).
+        """
+        keys = [k for k in DEDUP_KEYS[table]] or schema_of(table).fieldNames()
+        wanted = keys + [c for c in cols if c not in keys]
+        return read_raw(self.spark, self.root, table).select(*wanted).distinct()

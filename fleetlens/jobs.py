@@ -46,7 +46,8 @@ def index_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_indexes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.duplicate_indexes(_t(spark, root)["index_defs"])
+    # repeats are dropped inside the grouping (collect_set): read the upload as is
+    return reports.duplicate_indexes(_t(spark, root).raw("index_defs"))
 
 
 def table_health_report_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +69,7 @@ def table_health_report(spark: SparkSession, root: str, out: str | None = None)
 
 def index_report_frame(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return reports.index_report(reports.index_usage(t["index_stats"]), reports.duplicate_indexes(t["index_defs"]))
+    return reports.index_report(reports.index_usage(t["index_stats"]), reports.duplicate_indexes(t.raw("index_defs")))
 
 
 def index_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -182,7 +183,7 @@ def detect_anomalies(spark: SparkSession, root: str,
     return anomalies.detect_anomalies(
         t["snapshots"], locks.blocking_pairs(t["locks"], t["activity"]),
         reports.active_queries(t["activity"], t["snapshots"]), reports.table_health(t["table_stats"]),
-        reports.cache_hit(t["table_io"]), reports.duplicate_indexes(t["index_defs"]),
+        reports.cache_hit(t["table_io"]), reports.duplicate_indexes(t.raw("index_defs")),
         reports.index_usage(t["index_stats"]), reports.table_sizes(t["table_stats"]), thresholds)
 
 

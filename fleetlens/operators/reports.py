@@ -230,9 +230,13 @@ def duplicate_indexes(index_defs: DataFrame) -> DataFrame:
     duplicate) and NULL expressions or predicates group together.  Index names
     are sorted by code point and ``sizes``/``size_bytes`` follow that order.
     The grouping collects one table's equal definitions only, a few names each.
+
+    Exact repeated rows land in the same group with the same (name, size)
+    pair, so ``collect_set`` drops them: raw captures need no separate
+    de-duplication shuffle.
     """
     grouped = index_defs.groupBy(*TABLE_KEY, "indkey", "indexprs", "indpred").agg(
-        F.sort_array(F.collect_list(F.struct("indexrelname", "index_size_bytes"))).alias("_members"))
+        F.sort_array(F.collect_set(F.struct("indexrelname", "index_size_bytes"))).alias("_members"))
     dups = grouped.where(F.size("_members") >= 2)
     return dups.select(
         *TABLE_KEY,

@@ -358,3 +358,11 @@ def anomaly_monitor_stream(spark: SparkSession, root: str, state_dir: str | None
     finally:
         query.stop()
     return monitor.current_log()
+
+
+def interval_cache_hit(spark: SparkSession, root: str) -> DataFrame:
+    return history.interval_cache_hit(_t(spark, root)["table_io"])
+
+
+def index_scan_deltas(spark: SparkSession, root: str) -> DataFrame:
+    return history.index_scan_deltas(_t(spark, root)["index_stats"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.expressions import seconds_between
+from fleetlens.functions.expressions import pct, seconds_between
 
 STATEMENT_SERIES = ["instance_id", "userid", "dbid", "toplevel", "queryid"]
 TABLE_SERIES = ["instance_id", "schemaname", "relname"]
@@ -151,3 +151,49 @@ def telemetry_row_counts(raw: DataFrame, distinct: DataFrame, table_name: str) -
         F.lit(table_name).alias("table_name"), "instance_id",
         F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("distinct_rows", F.lit(0)).alias("distinct_rows"),
         F.coalesce("snapshots", F.lit(0)).alias("snapshots"))
+
+
+def interval_cache_hit(table_io: DataFrame) -> DataFrame:
+    """Heap and index cache hit percentages over each interval between a table's snapshots.
+
+    The cumulative ratio of the statistics view changes slowly once a table
+    has a long history; the ratio of the counters' growth shows a recent
+    drop at once.  When a counter went down (a statistics reset) the interval
+    uses the current values.  A percentage is NULL when the interval had no
+    block access of that kind.
+    """
+    cols = ["heap_blks_read", "heap_blks_hit", "idx_blks_read", "idx_blks_hit"]
+    p = _with_prev(table_io.select(*TABLE_SERIES, "snapshot_ts", *cols), TABLE_SERIES, cols)
+    dropped = F.lit(False)
+    for c in cols:
+        dropped = dropped | F.coalesce(F.col(c) < F.col(f"prev_{c}"), F.lit(False))
+    deltas = {c: _delta(c, dropped) for c in cols}
+    heap = deltas["heap_blks_hit"] + deltas["heap_blks_read"]
+    idx = deltas["idx_blks_hit"] + deltas["idx_blks_read"]
+    return p.select(
+        "instance_id", "snapshot_ts", "schemaname", "relname", "prev_ts",
+        deltas["heap_blks_read"].cast("bigint").alias("heap_read_delta"),
+        deltas["heap_blks_hit"].cast("bigint").alias("heap_hit_delta"),
+        F.when(heap > 0, pct(deltas["heap_blks_hit"], heap, 2)).alias("heap_hit_pct"),
+        deltas["idx_blks_read"].cast("bigint").alias("idx_read_delta"),
+        deltas["idx_blks_hit"].cast("bigint").alias("idx_hit_delta"),
+        F.when(idx > 0, pct(deltas["idx_blks_hit"], idx, 2)).alias("idx_hit_pct"),
+        dropped.alias("reset"),
+    )
+
+
+INDEX_SERIES = ["instance_id", "schemaname", "relname", "indexrelname"]
+
+
+def index_scan_deltas(index_stats: DataFrame) -> DataFrame:
+    """Scans and tuples read by each index since its previous snapshot, with statistics resets detected."""
+    cols = ["idx_scan", "idx_tup_read", "idx_tup_fetch"]
+    p = _with_prev(index_stats.select(*INDEX_SERIES, "snapshot_ts", *cols, "index_size_bytes"), INDEX_SERIES, cols)
+    reset = F.coalesce(F.col("idx_scan") < F.col("prev_idx_scan"), F.lit(False))
+    return p.select(
+        "instance_id", "snapshot_ts", "schemaname", "relname", "indexrelname", "prev_ts",
+        _delta("idx_scan", reset).cast("bigint").alias("scan_delta"),
+        _delta("idx_tup_read", reset).cast("bigint").alias("tup_read_delta"),
+        _delta("idx_tup_fetch", reset).cast("bigint").alias("tup_fetch_delta"),
+        "index_size_bytes", reset.alias("reset"),
+    )

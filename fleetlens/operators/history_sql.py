@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from fleetlens.operators.sqlparts import round_seconds_sql, utc_day_sql
+from fleetlens.operators.sqlparts import pct_sql, round_seconds_sql, utc_day_sql
 from fleetlens.schemas import TELEMETRY_TABLES
 
 STATEMENT_COUNTER_DELTAS_SQL = """
@@ -116,3 +116,44 @@ p AS (SELECT b.instance_id, r.relname, count(*) AS pages
       GROUP BY ALL)
 SELECT instance_id, relname, pages FROM p ORDER BY pages DESC, instance_id, relname LIMIT 20
 """
+
+
+INTERVAL_CACHE_HIT_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM table_io),
+p AS (SELECT *, lag(snapshot_ts) OVER w AS prev_ts, lag(heap_blks_read) OVER w AS phr, lag(heap_blks_hit) OVER w AS phh,
+             lag(idx_blks_read) OVER w AS pir, lag(idx_blks_hit) OVER w AS pih
+      FROM s WINDOW w AS (PARTITION BY instance_id, schemaname, relname ORDER BY snapshot_ts)),
+r AS (SELECT *, coalesce(heap_blks_read < phr, false) OR coalesce(heap_blks_hit < phh, false)
+                OR coalesce(idx_blks_read < pir, false) OR coalesce(idx_blks_hit < pih, false) AS reset
+      FROM p WHERE prev_ts IS NOT NULL),
+d AS (SELECT *, CASE WHEN heap_blks_read IS NULL OR phr IS NULL THEN NULL WHEN reset THEN heap_blks_read
+                     ELSE heap_blks_read - phr END AS hr,
+                CASE WHEN heap_blks_hit IS NULL OR phh IS NULL THEN NULL WHEN reset THEN heap_blks_hit
+                     ELSE heap_blks_hit - phh END AS hh,
+                CASE WHEN idx_blks_read IS NULL OR pir IS NULL THEN NULL WHEN reset THEN idx_blks_read
+                     ELSE idx_blks_read - pir END AS ir,
+                CASE WHEN idx_blks_hit IS NULL OR pih IS NULL THEN NULL WHEN reset THEN idx_blks_hit
+                     ELSE idx_blks_hit - pih END AS ih
+      FROM r)
+SELECT instance_id, snapshot_ts, schemaname, relname, prev_ts, hr AS heap_read_delta, hh AS heap_hit_delta,
+       CASE WHEN hh + hr > 0 THEN {pct_sql('hh', 'hh + hr', 2)} END AS heap_hit_pct,
+       ir AS idx_read_delta, ih AS idx_hit_delta,
+       CASE WHEN ih + ir > 0 THEN {pct_sql('ih', 'ih + ir', 2)} END AS idx_hit_pct, reset
+FROM d
+"""
+
+INDEX_SCAN_DELTAS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM index_stats),
+p AS (SELECT *, lag(snapshot_ts) OVER w AS prev_ts, lag(idx_scan) OVER w AS ps, lag(idx_tup_read) OVER w AS pr,
+             lag(idx_tup_fetch) OVER w AS pf
+      FROM s WINDOW w AS (PARTITION BY instance_id, schemaname, relname, indexrelname ORDER BY snapshot_ts)),
+r AS (SELECT *, coalesce(idx_scan < ps, false) AS reset FROM p WHERE prev_ts IS NOT NULL)
+SELECT instance_id, snapshot_ts, schemaname, relname, indexrelname, prev_ts,
+       CASE WHEN idx_scan IS NULL OR ps IS NULL THEN NULL WHEN reset THEN idx_scan ELSE idx_scan - ps END AS scan_delta,
+       CASE WHEN idx_tup_read IS NULL OR pr IS NULL THEN NULL WHEN reset THEN idx_tup_read ELSE idx_tup_read - pr END
+         AS tup_read_delta,
+       CASE WHEN idx_tup_fetch IS NULL OR pf IS NULL THEN NULL WHEN reset THEN idx_tup_fetch ELSE idx_tup_fetch - pf END
+         AS tup_fetch_delta,
+       index_size_bytes, reset
+FROM r
+"""

@@ -19,6 +19,8 @@ CASES = [
     ("statement_catalog_upsert", q.STATEMENT_CATALOG_UPSERT_SQL),
     ("telemetry_row_counts", q.TELEMETRY_ROW_COUNTS_SQL),
     ("approx_top_cached_relations", q.APPROX_TOP_CACHED_RELATIONS_SQL),
+    ("interval_cache_hit", q.INTERVAL_CACHE_HIT_SQL),
+    ("index_scan_deltas", q.INDEX_SCAN_DELTAS_SQL),
 ]
 
 

@@ -175,6 +175,21 @@ def top_statements(statements: DataFrame, n: int = 50, texts: DataFrame | None =
     )
 
 
+def rank_and_share(df: DataFrame, metric: str, partition: list[str] | None = None,
+                   tie_breakers: list | None = None) -> DataFrame:
+    """Add each row's 1-based ``position`` by ``metric`` (largest first) and ``share_pct`` of the largest.
+
+    ``share_pct`` is ``100 * metric / max(metric)`` within the partition (one
+    snapshot by default), rounded to one decimal; NULL when the largest is 0
+    or NULL.  Ties break on ``tie_breakers``.
+    """
+    part = K if partition is None else partition
+    order = Window.partitionBy(*part).orderBy(F.col(metric).desc_nulls_first(), *(tie_breakers or []))
+    largest = F.max(metric).over(Window.partitionBy(*part))
+    return df.withColumn("position", F.row_number().over(order).cast("int")).withColumn(
+        "share_pct", F.when(largest != 0, F.round(F.lit(100.0) * F.col(metric) / largest, 1)))
+
+
 def table_health_report(health: DataFrame, cache: DataFrame) -> DataFrame:
     """:func:`table_health` with both cache hit percentages looked up by schema and table.
 

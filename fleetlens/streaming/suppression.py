@@ -5,7 +5,9 @@ which later events are repeats, so an append-only output could not match the
 suppression over the whole history.  The stream therefore keeps two tables
 in its state folder:
 
-* an event store: every arriving event, stored idempotently per batch id;
+* an event store: every arriving event, in a fresh folder per batch attempt,
+  partitioned by event day so that a batch reads only the days from its
+  earliest affected emission on;
 * the emitted set: a :class:`~fleetlens.streaming.versioned.VersionedTable`.
 
 For each key touched by a batch, emissions before the key's last emission
@@ -17,13 +19,17 @@ suffix is just the last ``repeat`` seconds of the key.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.operators.anomalies import EVENT_COLUMNS, fingerprint
 from fleetlens.operators.suppression import KEY, emitted_times
-from fleetlens.streaming.versioned import VersionedTable, append_batch, read_batches
+from fleetlens.streaming.versioned import VersionedTable
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("instance_id", T.StringType()), T.StructField("snapshot_ts", T.TimestampType()),
@@ -53,8 +59,9 @@ class SuppressionState:
         new = self.keyed(events).dropDuplicates(KEY + ["t"])
         if new.isEmpty():
             return self.current()
-        append_batch(new, f"{self.root}/events", batch_id)
-        new = read_batches(self.spark, f"{self.root}/events/batch={batch_id}", STORED_SCHEMA)
+        path = f"{self.root}/events/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        new.withColumn("day", _day_of("t")).write.partitionBy("day").parquet(path)
+        new = self.spark.read.parquet(path).select(*STORED_SCHEMA.fieldNames())
         prev = self.emitted.previous(batch_id)
         earliest_new = new.groupBy(*KEY).agg(F.min("t").alias("tmin"))
         if prev is None:
@@ -67,18 +74,33 @@ class SuppressionState:
                 .select(*KEY, F.coalesce("lo", F.lit(EARLIEST)).alias("lo"))
             keep = prev.join(bound, KEY, "left").where(F.col("lo").isNull() | (F.col("t") < F.col("lo"))) \
                 .select(*STORED_SCHEMA.fieldNames())
-        store = read_batches(self.spark, f"{self.root}/events", STORED_SCHEMA)
-        suffix = store.join(bound, KEY).where(F.col("t") >= F.col("lo")).drop("lo") \
-            .dropDuplicates(KEY + ["t"]).checkpoint()
+        bound = bound.checkpoint()
+        suffix = self._store_from(bound.agg(F.min("lo")).first()[0]).join(bound, KEY) \
+            .where(F.col("t") >= F.col("lo")).drop("lo").dropDuplicates(KEY + ["t"]).checkpoint()
         chosen = emitted_times(suffix.select(*KEY, "t"), self.repeat_seconds)
         fresh = suffix.join(chosen, KEY + ["t"], "left_semi")
         result = fresh if keep is None else keep.unionByName(fresh)
         return self.emitted.commit(result, batch_id)
 
+    def _store_from(self, lo: int | None) -> DataFrame:
+        """Stored events, pruned to the days from ``lo`` (microseconds) on; the store is partitioned by day."""
+        try:
+            store = self.spark.read.parquet(f"{self.root}/events")
+        except AnalysisException:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        if lo is not None and lo > EARLIEST:
+            first_day = dt.date(1970, 1, 1) + dt.timedelta(days=lo // 86_400_000_000)
+            store = store.where(F.col("day") >= F.lit(first_day))
+        return store.select(*STORED_SCHEMA.fieldNames())
+
     def current(self) -> DataFrame:
         return self.emitted.current().select(*EVENT_COLUMNS)
 
 
+def _day_of(micros: str):
+    return F.date_from_unix_date(F.floor(F.col(micros) / F.lit(86_400_000_000)).cast("int"))
+
+
 def run_suppression_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
                            repeat_seconds: float = 300, files_per_batch: int | None = None,
                            glob: str | None = None):

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import utc_date
 from fleetlens.schemas import TELEMETRY_TABLES, schema_of
-from fleetlens.sources.telemetry import distinct_rows, read_raw
+from fleetlens.sources.telemetry import SNAPSHOT_DATE, distinct_rows, read_raw
 
 K = ["instance_id", "snapshot_ts"]
-DATE_COLUMN = "snapshot_date"
+DATE_COLUMN = SNAPSHOT_DATE
 
 
 def _write(df: DataFrame, path: str) -> None:

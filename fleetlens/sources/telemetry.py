@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.schemas import DEDUP_KEYS, schema_of
 
@@ -18,10 +19,27 @@ def table_path(root: str, table: str) -> str:
     return os.path.join(root, f"{table}.parquet")
 
 
-def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """All rows of one table as uploaded, repeats included, with the declared schema."""
+SNAPSHOT_DATE = "snapshot_date"
+
+
+def read_raw(spark: SparkSession, root: str, table: str, since=None, until=None) -> DataFrame:
+    """All rows of one table as uploaded, repeats included, with the declared schema.
+
+    ``since`` and ``until`` (timestamps, inclusive) restrict ``snapshot_ts``;
+    the bounds reach the Parquet scan, and on tables partitioned by
+    ``snapshot_date`` (as the ingest job writes them) whole days are pruned.
+    """
     schema = schema_of(table)
     df = spark.read.schema(schema).parquet(table_path(root, table))
+    ts = F.col("snapshot_ts")
+    if since is not None:
+        df = df.where(ts >= F.lit(since))
+        if SNAPSHOT_DATE in df.columns:
+            df = df.where(F.col(SNAPSHOT_DATE) >= F.to_date(F.lit(since)))
+    if until is not None:
+        df = df.where(ts <= F.lit(until))
+        if SNAPSHOT_DATE in df.columns:
+            df = df.where(F.col(SNAPSHOT_DATE) <= F.to_date(F.lit(until)))
     return df.select(*schema.fieldNames())
 
 
@@ -51,18 +69,20 @@ def read_telemetry(spark: SparkSession, root: str, table: str, deduplicate: bool
 
 
 class Telemetry:
-    """Lazy accessor for the telemetry tables stored below one folder."""
+    """Lazy accessor for the telemetry tables stored below one folder, optionally within a time window."""
 
-    def __init__(self, spark: SparkSession, root: str, deduplicate: bool = True):
+    def __init__(self, spark: SparkSession, root: str, deduplicate: bool = True, since=None, until=None):
         self.spark = spark
         self.root = root
         self.deduplicate = deduplicate
+        self.since, self.until = since, until
 
     def __getitem__(self, table: str) -> DataFrame:
-        return read_telemetry(self.spark, self.root, table, self.deduplicate)
+        df = self.raw(table)
+        return distinct_rows(df, table) if self.deduplicate else df
 
     def raw(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.root, table)
+        return read_raw(self.spark, self.root, table, self.since, self.until)
 
     def columns(self, table: str, *cols: str) -> DataFrame:
         """Distinct rows of only the key columns and ``cols``.
@@ -73,4 +93,4 @@ class Telemetry:
         """
         keys = [k for k in DEDUP_KEYS[table]] or schema_of(table).fieldNames()
         wanted = keys + [c for c in cols if c not in keys]
-        return read_raw(self.spark, self.root, table).select(*wanted).distinct()
+        return self.raw(table).select(*wanted).distinct()

@@ -43,13 +43,11 @@ class KeyedTelemetry(Telemetry):
     """Telemetry tables restricted to a set of snapshot keys within a time range."""
 
     def __init__(self, spark: SparkSession, root: str, keys: DataFrame, lo, hi):
-        super().__init__(spark, root)
+        super().__init__(spark, root, since=lo, until=hi)
         self.keys = keys
-        self.lo, self.hi = lo, hi
 
     def __getitem__(self, table: str) -> DataFrame:
-        df = self.raw(table).where(F.col("snapshot_ts").between(F.lit(self.lo), F.lit(self.hi)))
-        return distinct_rows(df.join(self.keys, K, "left_semi"), table)
+        return distinct_rows(self.raw(table).join(self.keys, K, "left_semi"), table)
 
 
 def batch_events(spark: SparkSession, root: str, snapshots: DataFrame,

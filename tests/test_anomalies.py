@@ -129,6 +129,20 @@ def test_suppression_equals_a_plain_fold(spark, series, repeat, fold_limit):
     assert got == want
 
 
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["m1", "m2"]), st.integers(min_value=0, max_value=3000)),
+                min_size=1, max_size=40),
+       st.lists(st.tuples(st.sampled_from(["m1", "m2"]), st.integers(min_value=0, max_value=3000)),
+                min_size=1, max_size=40))
+def test_adding_an_instance_never_changes_another(spark, mine, theirs):
+    alone = [("a", m, s) for m, s in mine]
+    together = alone + [("b", m, s) for m, s in theirs]
+    a_alone = {(r.message, r.snapshot_ts) for r in suppression.suppress_repeats(_events(spark, alone), 300).collect()}
+    a_together = {(r.message, r.snapshot_ts) for r in
+                  suppression.suppress_repeats(_events(spark, together), 300).where("instance_id = 'a'").collect()}
+    assert a_alone == a_together
+
+
 def test_suppression_on_a_busy_key(spark):
     rnd = random.Random(7)
     times = sorted(rnd.sample(range(0, 200_000), 3000))

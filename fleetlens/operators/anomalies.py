@@ -236,7 +236,7 @@ def anomaly_log(suppressed: DataFrame, errors: DataFrame) -> DataFrame:
                         "details")
 
 
-def log_line_json(log: DataFrame) -> DataFrame:
+def log_line_json(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One JSON text per log line: ISO-8601 UTC timestamp with microseconds, details nested as an object.
 
     The details text of a rule is spliced in unchanged, so its key order and
@@ -251,7 +251,7 @@ def log_line_json(log: DataFrame) -> DataFrame:
                               r'^\{"v":(.*)\}$', 1)
     body = F.when(is_object, F.col("details")).otherwise(quoted)
     line = F.concat(F.expr("substring(_head, 1, length(_head) - 1)"), F.lit(',"details":'), body, F.lit("}"))
-    return log.withColumn("_head", head).select(line.alias("value"))
+    return log.withColumn("_head", head).select(line.alias("value"), *keep)
 
 
 def daily_counts(log: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ has arrived.  Each micro-batch
 3. folds the events into the repeat-suppression state
    (:class:`~fleetlens.streaming.suppression.SuppressionState`),
 4. stores the batch's poll errors, which bypass gate and suppression, and
-5. writes the resulting anomaly log as UTF-8 JSON lines into a new folder
-   ``log/v=<batch id>/attempt=<uuid>`` and records it as the current log, so
-   a replayed batch writes a fresh copy instead of appending twice and a late
-   snapshot can correct the lines it affects.
+5. writes the anomaly log as UTF-8 JSON lines, one folder per UTC day
+   (:class:`~fleetlens.streaming.versioned.DayVersionedTable`): only the days
+   from the earliest line the batch can change are written again, into a
+   fresh attempt folder, and the earlier days are carried over.  A replayed
+   batch writes a fresh copy instead of appending twice, and a late snapshot
+   corrects the lines it affects.
 
 Progress and all state live below the checkpoint and state folders, so the
 query can be stopped and restarted without lost or repeated lines.
@@ -22,21 +24,18 @@ query can be stopped and restarted without lost or repeated lines.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
+from fleetlens.functions.expressions import utc_date
 from fleetlens.operators import anomalies, locks, reports
 from fleetlens.schemas import schema_of
 from fleetlens.sources import sinks
 from fleetlens.sources.telemetry import Telemetry, distinct_rows
-from fleetlens.streaming.suppression import EVENT_SCHEMA, SuppressionState
-from fleetlens.streaming.versioned import VersionedTable, append_batch, read_batches
+from fleetlens.streaming.suppression import EVENT_SCHEMA, UNCHANGED, SuppressionState
+from fleetlens.streaming.versioned import DayVersionedTable, append_batch, read_batches
 
 K = ["instance_id", "snapshot_ts"]
-LOG_INDEX_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
 
 
 class KeyedTelemetry(Telemetry):
@@ -78,7 +77,7 @@ class Monitor:
         self.thresholds = thresholds
         self.minimum = minimum
         self.suppression = SuppressionState(spark, f"{self.state_dir}/suppression", repeat_seconds)
-        self.log_versions = VersionedTable(spark, f"{self.state_dir}/log_index", LOG_INDEX_SCHEMA)
+        self.log = DayVersionedTable(spark, self.log_dir, sinks.LOG_SCHEMA, fmt="text")
 
     def _errors(self) -> DataFrame:
         return read_batches(self.spark, f"{self.state_dir}/errors", EVENT_SCHEMA).dropDuplicates(K)
@@ -87,22 +86,28 @@ class Monitor:
         if snapshots.isEmpty():
             return
         events, errors = batch_events(self.spark, self.root, snapshots, self.thresholds, self.minimum)
+        errors = errors.checkpoint()
+        first_error = errors.agg(F.min(utc_date("snapshot_ts"))).first()[0]
         append_batch(errors, f"{self.state_dir}/errors", batch_id)
-        emitted = self.suppression.apply(events, batch_id)
-        log = anomalies.anomaly_log(emitted, self._errors())
-        path = f"{self.log_dir}/v={batch_id}/attempt={uuid.uuid4().hex}"
-        sinks.write_anomaly_log(log, path)
-        self.log_versions.commit(self.spark.createDataFrame([(path,)], LOG_INDEX_SCHEMA), batch_id)
-
-    def current_log_path(self) -> str | None:
-        version = self.log_versions.read(self.log_versions.latest())
-        return None if version is None else version.first()["path"]
+        changed = self.suppression.apply(events, batch_id)
+        starts = ([] if changed is UNCHANGED else [changed]) + ([] if first_error is None else [first_error])
+        if not starts:
+            return
+        previous = self.log.latest(before=batch_id)
+        first = None if previous is None or None in starts else min(starts)
+        emitted = self.suppression.rows_from(first).select(*EVENT_SCHEMA.fieldNames())
+        stored_errors = self._errors()
+        if first is not None:
+            stored_errors = stored_errors.where(utc_date("snapshot_ts") >= F.lit(first))
+        log = anomalies.anomaly_log(emitted, stored_errors).withColumn("day", utc_date("timestamp"))
+        self.log.commit(anomalies.log_line_json(log, ("day",)).checkpoint(), "day", batch_id, first, previous)
+
+    def current_log_paths(self) -> list[str]:
+        """The day folders of JSON lines that make up the current log."""
+        return [p for _, p in self.log.segments(self.log.latest())]
 
     def current_log(self) -> DataFrame:
-        path = self.current_log_path()
-        if path is None:
-            return self.spark.createDataFrame([], sinks.LOG_SCHEMA)
-        return sinks.read_anomaly_log(self.spark, path)
+        return self.log.read(self.log.latest())
 
 
 def run_monitor(spark: SparkSession, telemetry_root: str, snapshot_source: str, monitor: Monitor,

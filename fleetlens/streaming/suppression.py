@@ -8,7 +8,9 @@ in its state folder:
 * an event store: every arriving event, in a fresh folder per batch attempt,
   partitioned by event day so that a batch reads only the days from its
   earliest affected emission on;
-* the emitted set: a :class:`~fleetlens.streaming.versioned.VersionedTable`.
+* the emitted set: a :class:`~fleetlens.streaming.versioned.DayVersionedTable`,
+  whose versions rewrite only the days from a batch's earliest affected
+  emission on.
 
 For each key touched by a batch, emissions before the key's last emission
 that precedes the batch's earliest new time are final.  Only the suffix from
@@ -29,7 +31,7 @@ from pyspark.sql import types as T
 
 from fleetlens.operators.anomalies import EVENT_COLUMNS, fingerprint
 from fleetlens.operators.suppression import KEY, emitted_times
-from fleetlens.streaming.versioned import VersionedTable
+from fleetlens.streaming.versioned import DayVersionedTable
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("instance_id", T.StringType()), T.StructField("snapshot_ts", T.TimestampType()),
@@ -38,7 +40,6 @@ EVENT_SCHEMA = T.StructType([
 ])
 STORED_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [
     T.StructField("fingerprint", T.StringType()), T.StructField("t", T.LongType())])
-EARLIEST = -(2 ** 62)
 
 
 class SuppressionState:
@@ -48,39 +49,51 @@ class SuppressionState:
         self.spark = spark
         self.root = root.rstrip("/")
         self.repeat_seconds = repeat_seconds
-        self.emitted = VersionedTable(spark, f"{self.root}/emitted", STORED_SCHEMA)
+        self.emitted = DayVersionedTable(spark, f"{self.root}/emitted", STORED_SCHEMA)
 
     def keyed(self, events: DataFrame) -> DataFrame:
         return events.select(*EVENT_COLUMNS).withColumn("fingerprint", fingerprint()) \
             .withColumn("t", F.unix_micros("snapshot_ts"))
 
-    def apply(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Fold one micro-batch of events into the state; returns the emitted set after it."""
+    def apply(self, events: DataFrame, batch_id: int):
+        """Fold one micro-batch of events into the state.
+
+        Returns :data:`UNCHANGED` for an empty batch, else the first day whose
+        emitted rows were rewritten (None when all of them were).
+
+        Per touched key the recomputation starts at ``lo``: its last emission
+        before the batch's earliest new time, or that earliest time itself
+        when nothing was emitted before it (then all of the key's events are
+        later).  Emissions before ``lo`` cannot change.
+        """
         new = self.keyed(events).dropDuplicates(KEY + ["t"])
         if new.isEmpty():
-            return self.current()
+            return UNCHANGED
         path = f"{self.root}/events/batch={batch_id}/attempt={uuid.uuid4().hex}"
         new.withColumn("day", _day_of("t")).write.partitionBy("day").parquet(path)
         new = self.spark.read.parquet(path).select(*STORED_SCHEMA.fieldNames())
-        prev = self.emitted.previous(batch_id)
+        previous = self.emitted.latest(before=batch_id)
         earliest_new = new.groupBy(*KEY).agg(F.min("t").alias("tmin"))
-        if prev is None:
-            bound = earliest_new.select(*KEY, F.lit(EARLIEST).alias("lo"))
-            keep = None
-        else:
-            last_final = prev.join(earliest_new, KEY).where(F.col("t") < F.col("tmin")) \
-                .groupBy(*KEY).agg(F.max("t").alias("lo"))
-            bound = earliest_new.join(last_final, KEY, "left") \
-                .select(*KEY, F.coalesce("lo", F.lit(EARLIEST)).alias("lo"))
-            keep = prev.join(bound, KEY, "left").where(F.col("lo").isNull() | (F.col("t") < F.col("lo"))) \
-                .select(*STORED_SCHEMA.fieldNames())
-        bound = bound.checkpoint()
-        suffix = self._store_from(bound.agg(F.min("lo")).first()[0]).join(bound, KEY) \
+        prev = self.emitted.read(previous)
+        last_final = prev.join(earliest_new, KEY).where(F.col("t") < F.col("tmin")) \
+            .groupBy(*KEY).agg(F.max("t").alias("lo"))
+        bound = earliest_new.join(last_final, KEY, "left") \
+            .select(*KEY, F.coalesce("lo", "tmin").alias("lo")).checkpoint()
+        lo_min = bound.agg(F.min("lo")).first()[0]
+        from_day = None if previous is None else _date_of(lo_min)
+        keep = self.emitted.read(previous, from_day).join(bound, KEY, "left") \
+            .where(F.col("lo").isNull() | (F.col("t") < F.col("lo"))).select(*STORED_SCHEMA.fieldNames())
+        suffix = self._store_from(lo_min).join(bound, KEY) \
             .where(F.col("t") >= F.col("lo")).drop("lo").dropDuplicates(KEY + ["t"]).checkpoint()
         chosen = emitted_times(suffix.select(*KEY, "t"), self.repeat_seconds)
         fresh = suffix.join(chosen, KEY + ["t"], "left_semi")
-        result = fresh if keep is None else keep.unionByName(fresh)
-        return self.emitted.commit(result, batch_id)
+        result = keep.unionByName(fresh).withColumn("day", _day_of("t")).checkpoint()
+        self.emitted.commit(result, "day", batch_id, from_day, previous)
+        return from_day
+
+    def rows_from(self, from_day=None) -> DataFrame:
+        """Current emitted events (all stored columns) of the days from ``from_day`` on."""
+        return self.emitted.read(self.emitted.latest(), from_day)
 
     def _store_from(self, lo: int | None) -> DataFrame:
         """Stored events, pruned to the days from ``lo`` (microseconds) on; the store is partitioned by day."""
@@ -88,19 +101,26 @@ class SuppressionState:
             store = self.spark.read.parquet(f"{self.root}/events")
         except AnalysisException:
             return self.spark.createDataFrame([], STORED_SCHEMA)
-        if lo is not None and lo > EARLIEST:
-            first_day = dt.date(1970, 1, 1) + dt.timedelta(days=lo // 86_400_000_000)
-            store = store.where(F.col("day") >= F.lit(first_day))
+        if lo is not None:
+            store = store.where(F.col("day") >= F.lit(_date_of(lo)))
         return store.select(*STORED_SCHEMA.fieldNames())
 
     def current(self) -> DataFrame:
-        return self.emitted.current().select(*EVENT_COLUMNS)
+        return self.rows_from(None).select(*EVENT_COLUMNS)
+
+
+# Returned by SuppressionState.apply when a batch holds no events.
+UNCHANGED = object()
 
 
 def _day_of(micros: str):
     return F.date_from_unix_date(F.floor(F.col(micros) / F.lit(86_400_000_000)).cast("int"))
 
 
+def _date_of(micros: int) -> dt.date:
+    return dt.date(1970, 1, 1) + dt.timedelta(days=micros // 86_400_000_000)
+
+
 def run_suppression_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
                            repeat_seconds: float = 300, files_per_batch: int | None = None,
                            glob: str | None = None):

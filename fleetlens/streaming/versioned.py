@@ -64,6 +64,78 @@ class VersionedTable:
         return self.read(batch_id)
 
 
+SEGMENT_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
+    T.StructField("day", T.DateType()), T.StructField("path", T.StringType()),
+])
+
+
+class DayVersionedTable:
+    """A versioned table stored as one folder per day, rewritten copy-on-write from a given day on.
+
+    A version lists its day folders in a manifest.  Committing a batch writes
+    new folders only for the days from ``from_day`` on and carries the
+    earlier days' folders over by reference, so data that arrives in time
+    order rewrites only its latest day, while a late row rewrites the days
+    from its own on.  Nothing is removed or overwritten.  ``fmt`` is
+    ``"parquet"`` (rows with ``schema``) or ``"text"`` (one JSON line per row,
+    read back with ``schema``).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.fmt = fmt
+
+    def _manifest(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(SEGMENT_SCHEMA).parquet(f"{self.root}/_manifest") \
+                .select(*SEGMENT_SCHEMA.fieldNames())
+        except AnalysisException:
+            return None
+
+    def latest(self, before: int | None = None) -> int | None:
+        m = self._manifest()
+        if m is None:
+            return None
+        if before is not None:
+            m = m.where(F.col("batch_id") < before)
+        row = m.agg(F.max("batch_id").alias("b")).first()
+        return None if row is None or row["b"] is None else int(row["b"])
+
+    def segments(self, batch_id: int | None) -> list[tuple]:
+        """(day, path) of every day folder of a version; one row per stored day, so a short list."""
+        if batch_id is None:
+            return []
+        m = self._manifest().where(F.col("batch_id") == batch_id)
+        attempt = m.agg(F.max("attempt")).first()[0]
+        rows = m.where((F.col("attempt") == attempt) & F.col("path").isNotNull()).select("day", "path").collect()
+        return [(r["day"], r["path"]) for r in rows]
+
+    def read(self, batch_id: int | None, from_day=None) -> DataFrame:
+        paths = [p for d, p in self.segments(batch_id) if from_day is None or d >= from_day]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema)
+        df = reader.parquet(*paths) if self.fmt == "parquet" else \
+            reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(paths)
+        return df.select(*self.schema.fieldNames())
+
+    def commit(self, df: DataFrame, day_col: str, batch_id: int, from_day, previous: int | None) -> None:
+        """Store ``df`` (rows of the days from ``from_day`` on) as the new version's days from there on."""
+        attempt = uuid.uuid4().hex
+        base = f"{self.root}/v={batch_id}/attempt={attempt}"
+        writer = df.write.partitionBy(day_col)
+        writer.parquet(base) if self.fmt == "parquet" else writer.text(base)
+        days = [r[0] for r in df.select(day_col).distinct().collect()]
+        carried = [(d, p) for d, p in self.segments(previous) if from_day is not None and d < from_day]
+        written = [(d, f"{base}/{day_col}={d.isoformat()}") for d in days]
+        rows = [(batch_id, attempt, d, p) for d, p in carried + written] or [(batch_id, attempt, None, None)]
+        self.spark.createDataFrame(rows, SEGMENT_SCHEMA).write \
+            .parquet(f"{self.root}/_manifest/batch={batch_id}/attempt={attempt}")
+
+
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Store one micro-batch's rows below ``root`` in a fresh attempt folder.
 

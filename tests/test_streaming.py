@@ -27,9 +27,11 @@ def test_monitor_over_arriving_snapshots_equals_backfill(spark, odd, tmp_path):
     got = monitor.current_log()
     want = jobs.anomaly_log_frame(spark, odd)
     assert sorted(rows_of(got), key=repr) == sorted(rows_of(want), key=repr)
-    path = monitor.current_log_path()
-    for name in os.listdir(path):
-        if name.startswith("part-"):
-            with open(os.path.join(path, name), encoding="utf-8") as f:
-                for line in f:
-                    assert isinstance(json.loads(line)["details"], dict)
+    paths = monitor.current_log_paths()
+    assert paths
+    for path in paths:
+        for name in os.listdir(path):
+            if name.startswith("part-"):
+                with open(os.path.join(path, name), encoding="utf-8") as f:
+                    for line in f:
+                        assert isinstance(json.loads(line)["details"], dict)

@@ -113,6 +113,12 @@ def trigger_inventory(spark: SparkSession, root: str) -> DataFrame:
     return reports.trigger_inventory(t["triggers"], t["relations"])
 
 
+def extension_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Installed extensions per snapshot; needs ``extensions`` and ``namespaces`` captures below ``root``."""
+    t = _t(spark, root)
+    return reports.extension_inventory(t["extensions"], t["namespaces"])
+
+
 # --- lock blocking ---------------------------------------------------------------------------
 
 def _pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -33,3 +33,18 @@ def test_report_matches_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, odd), odd, sql)
+
+
+def test_extension_inventory_from_captures(spark, tmp_path):
+    import datetime as dt
+
+    ts = dt.datetime(2026, 3, 2, 12)
+    ext = spark.createDataFrame([("pg-1", ts, "pg_stat_statements", "1.10", 2200), ("pg-1", ts, "orphan", "1", 9)],
+                                "instance_id string, snapshot_ts timestamp, extname string, extversion string, "
+                                "extnamespace bigint")
+    ns = spark.createDataFrame([("pg-1", ts, 2200, "public")],
+                               "instance_id string, snapshot_ts timestamp, oid bigint, nspname string")
+    ext.write.parquet(str(tmp_path / "extensions.parquet"))
+    ns.write.parquet(str(tmp_path / "namespaces.parquet"))
+    rows = jobs.extension_inventory(spark, str(tmp_path)).collect()
+    assert [(r.name, r.version, r.schema) for r in rows] == [("pg_stat_statements", "1.10", "public")]

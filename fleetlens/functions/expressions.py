@@ -98,9 +98,14 @@ def age_text(seconds: Column | str) -> Column:
 def compact_number(n: Column | str) -> Column:
     """Counts for display: millions as ``'1.2M'``, thousands as ``'3.4K'``, NULL as a dash."""
     v = col(n)
+
+    def one_decimal(x: Column) -> Column:
+        # half up, as fixed-decimal display rounds; no thousands separators
+        return F.format_string("%.1f", F.round(x, 1))
+
     return (F.when(v.isNull(), F.lit("-"))
-            .when(v >= 1_000_000, F.concat(F.format_number(v / 1_000_000, 1), F.lit("M")))
-            .when(v >= 1_000, F.concat(F.format_number(v / 1_000, 1), F.lit("K")))
+            .when(v >= 1_000_000, F.concat(one_decimal(v / 1_000_000), F.lit("M")))
+            .when(v >= 1_000, F.concat(one_decimal(v / 1_000), F.lit("K")))
             .otherwise(v.cast("string")))
 
 
@@ -120,8 +125,9 @@ def trigger_status(code: Column | str) -> Column:
 def highest_placeholder(query: Column | str) -> Column:
     """Largest n among ``$n`` placeholders in a statement text, 0 when there is none."""
     nums = F.regexp_extract_all(col(query), F.lit(r"\$([0-9]+)"), 1)
-    as_long = F.transform(nums, lambda x: x.cast("decimal(38,0)"))
-    return F.coalesce(F.array_max(as_long).cast("int"), F.lit(0))
+    # try_cast: a number too long for 38 digits or for an int gives NULL instead of failing the job
+    as_num = F.transform(nums, lambda x: x.try_cast("decimal(38,0)"))
+    return F.coalesce(F.array_max(as_num).try_cast("int"), F.lit(0))
 
 
 def starts_with_select(query: Column | str) -> Column:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.expressions import size_pretty, utc_date
+from fleetlens.functions.expressions import short_decimal_text, size_pretty, utc_date
 
 K = ["instance_id", "snapshot_ts"]
 EVENT_COLUMNS = K + ["type", "severity", "message", "details"]
@@ -49,9 +49,7 @@ def iso_utc(ts: Column | str) -> Column:
 
 def num_text(x: Column | str) -> Column:
     """A percentage as printed in messages: shortest decimal with at least one fractional digit."""
-    c = F.col(x) if isinstance(x, str) else x
-    s = c.cast("double").cast("string")
-    return F.when(s.rlike(r"^-?[0-9]+$"), F.concat(s, F.lit(".0"))).otherwise(s)
+    return short_decimal_text(x)
 
 
 def details_json(*fields: tuple[str, Column | str]) -> Column:

@@ -57,6 +57,18 @@ def test_placeholders_and_select_label(spark):
     assert _one(spark, E.starts_with_select("q"), rows, "q string") == [True, True, False, False, False]
 
 
+def test_huge_placeholder_does_not_fail(spark):
+    rows = [("select $" + "9" * 45,), ("select $3000000000, $7",)]
+    assert _one(spark, E.highest_placeholder("q"), rows, "q string") == [0, 0]
+
+
+def test_compact_numbers_and_message_numbers(spark):
+    rows = [(999,), (1000,), (1_250_000,), (None,)]
+    assert _one(spark, E.compact_number("n"), rows, "n bigint") == ["999", "1.0K", "1.3M", "-"]
+    assert _one(spark, E.short_decimal_text("x"), [(20.0,), (33.33,), (0.01,)], "x double") == ["20.0", "33.33",
+                                                                                                "0.01"]
+
+
 def test_trigger_status_is_case_sensitive(spark):
     rows = [("O",), ("D",), ("R",), ("A",), ("o",), ("X",)]
     assert _one(spark, E.trigger_status("c"), rows, "c string") == ["ENABLED", "DISABLED", "REPLICA", "ALWAYS",

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, exact_dedup, main_text, mixing, near_dedup, secret_scan, url_filter
+from fleetlens.llm import (bpe, exact_dedup, line_dedup, main_text, mixing, near_dedup, passage_dedup, secret_scan,
+                           url_filter)
 from fleetlens.llm import quality as rules
 from fleetlens.sources.telemetry import table_path
 
@@ -97,3 +98,13 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each of the ``pages``."""
     return main_text.extract_main_text(_table(spark, root, "pages"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All ``documents`` with each line, or one that differs in a word, only where it came first."""
+    return line_dedup.drop_repeated_lines(_table(spark, root, "documents"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that ``documents`` nearly repeat from an earlier one."""
+    return passage_dedup.shared_passages(_table(spark, root, "documents"))

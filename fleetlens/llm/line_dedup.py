@@ -21,7 +21,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``doc_id, text, n_lines, n_dropped`` for every row, with each line only where it came first.
 
     The order is that of ids, then of lines.  A line is dropped if an earlier
-    one has the same words, or, for ``least_words`` or more, becomes equal when
+    one has the same words, or, if both have ``least_words`` or more, becomes equal when
     one word is replaced, left out or added.  The earlier one may itself have
     been dropped.  Lines without words stay.
 
@@ -104,7 +104,7 @@ def _lines(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.R
                 ids.append(doc_id)
                 numbers.append(number)
                 keys.append(_named(sums[-1:], n)[0])
-                halves.append(_halves(sums, n) if n >= least_words - 1 else [])
+                halves.append(_halves(sums, n) if n >= least_words else [])
         yield pa.RecordBatch.from_arrays([
             pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(np.array(keys, np.uint64).view(np.int64)),
             pa.array(halves, pa.list_(pa.int64()))], ["doc_id", "line", "words", "halves"])

@@ -125,9 +125,8 @@ def trigger_status(code: Column | str) -> Column:
 def highest_placeholder(query: Column | str) -> Column:
     """Largest n among ``$n`` placeholders in a statement text, 0 when there is none."""
     nums = F.regexp_extract_all(col(query), F.lit(r"\$([0-9]+)"), 1)
-    # try_cast: a number too long for 38 digits or for an int gives NULL instead of failing the job
-    as_num = F.transform(nums, lambda x: x.try_cast("decimal(38,0)"))
-    return F.coalesce(F.array_max(as_num).try_cast("int"), F.lit(0))
+    # a number that no int holds is no placeholder; try_cast makes it NULL, which the maximum skips
+    return F.coalesce(F.array_max(F.transform(nums, lambda x: x.try_cast("int"))), F.lit(0))
 
 
 def starts_with_select(query: Column | str) -> Column:

@@ -16,7 +16,7 @@ from fleetlens.plans import analysis
 from fleetlens.schemas import TELEMETRY_TABLES
 from fleetlens.session import checkpoint_root, scratch_path
 from fleetlens.sources import ingest, sinks
-from fleetlens.sources.telemetry import Telemetry
+from fleetlens.sources.telemetry import Telemetry, table_path
 
 
 def _t(spark: SparkSession, root: str) -> Telemetry:
@@ -357,8 +357,8 @@ def anomaly_monitor_stream(spark: SparkSession, root: str, state_dir: str | None
 
     monitor = Monitor(spark, root, state_dir or scratch_path(spark, "monitor_state"),
                       log_dir or scratch_path(spark, "anomaly_log"))
-    query = run_monitor(spark, root, root, monitor, checkpoint_dir or scratch_path(spark, "monitor_checkpoint"),
-                        glob="snapshots.parquet")
+    query = run_monitor(spark, root, table_path(root, "snapshots"), monitor,
+                        checkpoint_dir or scratch_path(spark, "monitor_checkpoint"))
     try:
         query.processAllAvailable()
     finally:

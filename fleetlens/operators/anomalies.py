@@ -20,7 +20,6 @@ from fleetlens.functions.expressions import short_decimal_text, size_pretty, utc
 K = ["instance_id", "snapshot_ts"]
 EVENT_COLUMNS = K + ["type", "severity", "message", "details"]
 LOG_COLUMNS = ["timestamp", "instance_id", "type", "severity", "message", "details"]
-ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 @dataclass(frozen=True)
@@ -42,9 +41,12 @@ SEVERITY_LEVELS = {"debug": 10, "info": 20, "warning": 30, "error": 40, "critica
 
 
 def iso_utc(ts: Column | str) -> Column:
-    """ISO-8601 text of a timestamp with microseconds and the UTC offset."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(c, ISO_MICROS)
+    """ISO-8601 text of a timestamp in UTC with microseconds, whatever the session time zone."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    second = F.pmod(F.floor(micros / F.lit(1_000_000)), F.lit(86_400)).cast("int")
+    time = F.format_string("%02d:%02d:%02d.%06dZ", F.floor(second / 3600).cast("int"), F.floor(second / 60).cast("int") % 60,
+                           second % 60, F.pmod(micros, F.lit(1_000_000)))
+    return F.when(micros.isNotNull(), F.concat(utc_date(ts).cast("string"), F.lit("T"), time))
 
 
 def num_text(x: Column | str) -> Column:
@@ -73,7 +75,7 @@ def rule_blocked_query(pairs: DataFrame, lock_wait_seconds: int = 2) -> DataFram
         ("blocking_pid", "blocking_pid"), ("blocking_user", "blocking_user"), ("blocking_query", "blocking_query"),
         ("locktype", "locktype"), ("relation", "relation"), ("wait_seconds", "wait_seconds"))
     sev = F.when(F.col("wait_seconds") >= 5, "critical").otherwise("warning")
-    return _event(hits, "blocked_query", sev, msg, details)
+    return _event(hits, "blocked_query", sev, msg, details).distinct()
 
 
 def rule_long_running_query(active: DataFrame, long_query_seconds: int = 30) -> DataFrame:

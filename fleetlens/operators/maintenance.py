@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.numbering import number_in_order
@@ -63,9 +63,10 @@ def update_where(df: DataFrame, predicate: Column, assignments: dict[str, Column
                            for c, e in assignments.items()})
 
 
-def insert_missing(target: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
-    """``INSERT ... ON CONFLICT DO NOTHING``: add rows whose key is not in the target (first per key)."""
-    fresh = rows.dropDuplicates(key).join(target.select(*key), key, "left_anti")
+def insert_missing(target: DataFrame, rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """``INSERT ... ON CONFLICT DO NOTHING``: add rows whose key is not in the target, the first per key by ``order``."""
+    first = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    fresh = rows.withColumn("_place", first).where("_place = 1").join(target.select(*key), key, "left_anti")
     return target.unionByName(fresh.select(*target.columns))
 
 

@@ -67,16 +67,16 @@ def table_sizes(table_stats: DataFrame) -> DataFrame:
     """Table, index and total bytes as numbers and text, with the index overhead.
 
     The overhead guards on the table's own bytes but divides by the total,
-    which also holds TOAST and maps.
+    which also holds TOAST and maps; an unknown total leaves it unknown.
     """
     t = table_stats
-    guarded = (F.col("table_size_bytes") > 0) & (F.col("total_size_bytes") > 0)
+    overhead = pct("indexes_size_bytes", F.nullif(F.col("total_size_bytes"), F.lit(0)), 1)
     return t.select(
         *TABLE_KEY,
         size_pretty("table_size_bytes").alias("table_size"), "table_size_bytes",
         size_pretty("indexes_size_bytes").alias("indexes_size"), "indexes_size_bytes",
         size_pretty("total_size_bytes").alias("total_size"), "total_size_bytes",
-        F.when(guarded, pct("indexes_size_bytes", "total_size_bytes", 1)).otherwise(0.0).alias("index_overhead_pct"),
+        F.when(F.col("table_size_bytes") > 0, overhead).otherwise(0.0).alias("index_overhead_pct"),
     )
 
 

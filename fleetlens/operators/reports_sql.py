@@ -36,8 +36,8 @@ SELECT instance_id, snapshot_ts, schemaname, relname,
        {pretty_sql('table_size_bytes')} AS table_size, table_size_bytes,
        {pretty_sql('indexes_size_bytes')} AS indexes_size, indexes_size_bytes,
        {pretty_sql('total_size_bytes')} AS total_size, total_size_bytes,
-       CASE WHEN table_size_bytes > 0 AND total_size_bytes > 0
-            THEN {pct_sql('indexes_size_bytes', 'total_size_bytes', 1)} ELSE 0.0 END AS index_overhead_pct
+       CASE WHEN table_size_bytes > 0
+            THEN {pct_sql('indexes_size_bytes', 'nullif(total_size_bytes, 0)', 1)} ELSE 0.0 END AS index_overhead_pct
 FROM (SELECT DISTINCT * FROM table_stats)
 """
 

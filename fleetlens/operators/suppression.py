@@ -23,11 +23,6 @@ every second) can hold a large share of all events.  Instead:
    ``J_{k+1} = J_k ∘ J_k``.  Every step is an equi-join on ``(key, time)``,
    spread over the cluster by time, and the number of rounds is the
    logarithm of the longest chain.
-
-Most keys hold few events, and for them one pass is cheaper than log-many
-rounds: keys with at most ``fold_limit`` times (a bound checked by a count
-per key) are folded by a JVM-side ``aggregate`` over their sorted times, and
-only the busier keys take the doubling path.
 """
 
 from __future__ import annotations
@@ -64,57 +59,36 @@ def next_emission_links(times: DataFrame, repeat_micros: int) -> DataFrame:
         .select(*KEY, "t", F.coalesce(F.col("cand"), fallback).alias("nxt"))
 
 
-def folded_times(times: DataFrame, repeat_micros: int) -> DataFrame:
-    """The rule as a JVM-side fold over each key's sorted times; only for keys of bounded size."""
-    r = F.lit(repeat_micros)
-    start = F.struct(F.lit(None).cast("bigint").alias("last"), F.array().cast("array<bigint>").alias("out"))
-
-    def step(acc, t):
-        take = acc["last"].isNull() | (t - acc["last"] >= r)
-        return F.when(take, F.struct(t.alias("last"), F.array_append(acc["out"], t).alias("out"))).otherwise(acc)
-
-    per_key = times.groupBy(*KEY).agg(F.sort_array(F.collect_list("t")).alias("ts"))
-    return per_key.select(*KEY, F.explode(F.aggregate("ts", start, step, lambda acc: acc["out"])).alias("t"))
-
-
-def emitted_times(times: DataFrame, repeat_seconds: float, fold_limit: int = 4096) -> DataFrame:
-    """Distinct ``(instance_id, fingerprint, t)`` rows that the rule emits (``t`` in microseconds).
-
-    Keys with at most ``fold_limit`` distinct times (counted first, so every
-    collected list is bounded) are folded in one pass; busier keys take the
-    pointer-doubling path, which spreads each of them over the cluster.
-    """
+def emitted_times(times: DataFrame, repeat_seconds: float) -> DataFrame:
+    """Distinct ``(instance_id, fingerprint, t)`` rows that the rule emits (``t`` in microseconds)."""
     repeat_micros = int(round(repeat_seconds * 1_000_000))
     if repeat_micros <= 0:
         return times.select(*KEY, "t").distinct()
-    sizes = times.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
-    small = folded_times(times.join(sizes.where(F.col("_n") <= fold_limit), KEY, "left_semi"), repeat_micros)
-    busy_keys = sizes.where(F.col("_n") > fold_limit)
-    if busy_keys.isEmpty():
-        return small
-    busy = times.join(busy_keys, KEY, "left_semi").checkpoint()
-    return small.unionByName(doubled_times(busy, repeat_micros))
+    return doubled_times(times, repeat_micros)
 
 
 def doubled_times(times: DataFrame, repeat_micros: int) -> DataFrame:
-    """The rule by pointer doubling over ``next()`` links; rounds = log2 of the longest chain."""
-    jump = next_emission_links(times, repeat_micros).checkpoint()
+    """The rule by pointer doubling over ``next()`` links; rounds = log2 of the longest chain.
+
+    Links that end a chain are left out: nothing can be joined to them.
+    """
+    jump = next_emission_links(times, repeat_micros).where(F.col("nxt").isNotNull()).checkpoint()
     chosen = times.groupBy(*KEY).agg(F.min("t").alias("t")).checkpoint()
     while True:
-        step = chosen.join(jump.where(F.col("nxt").isNotNull()), KEY + ["t"]) \
+        step = chosen.join(jump, KEY + ["t"]) \
             .select(*KEY, F.col("nxt").alias("t")).checkpoint()
         if step.isEmpty():
             break
         chosen = chosen.unionByName(step).checkpoint()
         jump = jump.alias("a").join(jump.alias("b"), (F.col("a.instance_id") == F.col("b.instance_id"))
                                     & (F.col("a.fingerprint") == F.col("b.fingerprint"))
-                                    & (F.col("a.nxt") == F.col("b.t")), "left") \
+                                    & (F.col("a.nxt") == F.col("b.t"))) \
             .select(F.col("a.instance_id").alias("instance_id"), F.col("a.fingerprint").alias("fingerprint"),
                     F.col("a.t").alias("t"), F.col("b.nxt").alias("nxt")).checkpoint()
     return chosen
 
 
-def suppress_repeats(events: DataFrame, repeat_seconds: float = 300, fold_limit: int = 4096) -> DataFrame:
+def suppress_repeats(events: DataFrame, repeat_seconds: float = 300) -> DataFrame:
     """Events with repeats of the same content within ``repeat_seconds`` removed, per instance.
 
     Equal events of one snapshot emit once; the emitted rows keep their columns.
@@ -122,5 +96,5 @@ def suppress_repeats(events: DataFrame, repeat_seconds: float = 300, fold_limit:
     keyed = events.select(*EVENT_COLUMNS).withColumn("fingerprint", fingerprint()) \
         .withColumn("t", F.unix_micros("snapshot_ts"))
     one_per_time = keyed.dropDuplicates(KEY + ["t"]).checkpoint()
-    emitted = emitted_times(one_per_time.select(*KEY, "t"), repeat_seconds, fold_limit)
+    emitted = emitted_times(one_per_time.select(*KEY, "t"), repeat_seconds)
     return one_per_time.join(emitted, KEY + ["t"], "left_semi").select(*EVENT_COLUMNS)

@@ -7,9 +7,8 @@ schemas; nothing is inferred.
 
 ``DEDUP_KEYS`` names, per table, the columns whose equality implies an exact
 repeat (the collector re-uploads whole snapshots).  De-duplicating on those
-columns is equivalent to removing exact repeats and hashes fewer bytes; the
-resulting hash partitioning is reused by later joins on the same key.  An empty
-tuple means the whole row is the key.
+columns is equivalent to removing exact repeats.  An empty tuple means the
+whole row is the key.
 """
 
 from __future__ import annotations

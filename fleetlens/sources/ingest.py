@@ -46,17 +46,13 @@ def ingest_table(spark: SparkSession, source_root: str, target_root: str, table:
     try:
         _write(marked.where(~F.col("_orphan")).select(*cols, DATE_COLUMN), good_path)
         _write(marked.where(F.col("_orphan")).select(*cols, DATE_COLUMN), orphan_path)
+        # counted from this run's rows: the folders may hold more from earlier runs
+        days = marked.groupBy(DATE_COLUMN).agg(F.count_if(~F.col("_orphan")), F.count_if("_orphan")).collect()
     finally:
         marked.unpersist()
-
-    def per_day(path: str, name: str) -> DataFrame:
-        return spark.read.schema(f"{DATE_COLUMN} date").parquet(path) \
-            .groupBy(F.col(DATE_COLUMN).alias("day")).agg(F.count(F.lit(1)).alias(name))
-
     read_counts = raw.groupBy(utc_date("snapshot_ts").alias("day")).agg(F.count(F.lit(1)).alias("rows_read"))
-    written = per_day(good_path, "rows_written")
-    orphans = per_day(orphan_path, "orphans")
-    out = read_counts.join(written, "day", "left").join(orphans, "day", "left") \
+    written = spark.createDataFrame([tuple(d) for d in days], "day date, rows_written long, orphans long")
+    out = read_counts.join(written, "day", "left") \
         .withColumn("rows_written", F.coalesce("rows_written", F.lit(0))) \
         .withColumn("orphans", F.coalesce("orphans", F.lit(0)))
     return out.select(F.lit(table).alias("table_name"), "day", "rows_read",

@@ -20,7 +20,7 @@ CAPTURE_QUERIES = {
     "statements": "SELECT userid::bigint, dbid::bigint, toplevel, queryid, query, calls, total_exec_time, "
                   "mean_exec_time, rows FROM pg_stat_statements",
     "table_stats": "SELECT schemaname, relname, n_live_tup, n_dead_tup, seq_scan, idx_scan, n_tup_ins, n_tup_upd, "
-                   "n_tup_del, pg_table_size(relid) AS table_size_bytes, pg_indexes_size(relid) AS indexes_size_bytes, "
+                   "n_tup_del, pg_relation_size(relid) AS table_size_bytes, pg_indexes_size(relid) AS indexes_size_bytes, "
                    "pg_total_relation_size(relid) AS total_size_bytes, last_vacuum, last_autovacuum, last_analyze, "
                    "last_autoanalyze FROM pg_stat_user_tables",
     "table_io": "SELECT schemaname, relname, heap_blks_read, heap_blks_hit, idx_blks_read, idx_blks_hit "

@@ -33,11 +33,17 @@ def write_anomaly_log(log: DataFrame, path: str) -> None:
     """Append log lines as UTF-8 JSON objects, one per line, with ``details`` nested as an object.
 
     Non-ASCII text is written as is; the timestamp is ISO-8601 UTC with
-    microseconds.  Appending adds new files and never rewrites old ones.
+    microseconds.  Appending adds new files and never rewrites old ones; lines
+    that the log already has are left out, so a repeated run adds nothing.
     """
     from fleetlens.operators.anomalies import log_line_json
 
-    log_line_json(log).write.mode("append").text(path)
+    lines = log_line_json(log).toDF("value")
+    spark = log.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        lines = lines.join(spark.read.text(path), "value", "left_anti")
+    lines.write.mode("append").text(path)
 
 
 def read_anomaly_log(spark: SparkSession, path: str) -> DataFrame:

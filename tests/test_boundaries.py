@@ -59,7 +59,7 @@ def test_placeholders_and_select_label(spark):
 
 def test_huge_placeholder_does_not_fail(spark):
     rows = [("select $" + "9" * 45,), ("select $3000000000, $7",)]
-    assert _one(spark, E.highest_placeholder("q"), rows, "q string") == [0, 0]
+    assert _one(spark, E.highest_placeholder("q"), rows, "q string") == [0, 7]
 
 
 def test_compact_numbers_and_message_numbers(spark):

@@ -48,3 +48,13 @@ def test_extension_inventory_from_captures(spark, tmp_path):
     ns.write.parquet(str(tmp_path / "namespaces.parquet"))
     rows = jobs.extension_inventory(spark, str(tmp_path)).collect()
     assert [(r.name, r.version, r.schema) for r in rows] == [("pg_stat_statements", "1.10", "public")]
+
+
+def test_overhead_of_an_unknown_total_is_unknown(spark):
+    from fleetlens.operators import reports
+
+    rows = [("a", None, "public", n, t, 30, total) for n, t, total in (("x", 70, 100), ("y", 70, None), ("z", 0, 100), ("w", 5, 0))]
+    stats = spark.createDataFrame(rows, "instance_id string, snapshot_ts timestamp, schemaname string, relname string, "
+                                        "table_size_bytes long, indexes_size_bytes long, total_size_bytes long")
+    got = {r.relname: r.index_overhead_pct for r in reports.table_sizes(stats).collect()}
+    assert got == {"x": 30.0, "y": None, "z": 0.0, "w": None}

@@ -43,6 +43,7 @@ def test_anomaly_log_sink_nests_details_and_keeps_non_ascii(spark, tmp_path):
         "timestamp timestamp, instance_id string, type string, severity string, message string, details string")
     path = str(tmp_path / "log")
     sinks.write_anomaly_log(log, path)
+    sinks.write_anomaly_log(log, path)  # a rerun adds no lines
     text = "".join(open(os.path.join(path, n), encoding="utf-8").read() for n in os.listdir(path) if n.startswith("part-"))
     assert "zażółć" in text
     lines = sorted((json.loads(x) for x in text.splitlines()), key=lambda r: r["type"])

@@ -119,8 +119,8 @@ def test_update_where_null_predicate_keeps_row(spark):
 def test_insert_missing_and_assign_keys(spark):
     target = spark.createDataFrame([(1, "x"), (3, "y")], "id bigint, value string")
     rows = spark.createDataFrame([(3, "z"), (4, "w"), (4, "w2")], "id bigint, value string")
-    merged = maintenance.insert_missing(target, rows, ["id"])
-    assert sorted(r.id for r in merged.collect()) == [1, 3, 4]
+    merged = maintenance.insert_missing(target, rows, ["id"], ["value"])
+    assert sorted((r.id, r.value) for r in merged.collect()) == [(1, "x"), (3, "y"), (4, "w")]
     new = spark.createDataFrame([("a",), ("b",), ("c",)], "value string")
     keyed = maintenance.assign_keys(new, target, "id", ["value"], step=2)
     assert sorted((r.value, r.id) for r in keyed.collect()) == [("a", 5), ("b", 7), ("c", 9)]

@@ -357,8 +357,12 @@ def anomaly_monitor_stream(spark: SparkSession, root: str, state_dir: str | None
 
     monitor = Monitor(spark, root, state_dir or scratch_path(spark, "monitor_state"),
                       log_dir or scratch_path(spark, "anomaly_log"))
-    query = run_monitor(spark, root, table_path(root, "snapshots"), monitor,
-                        checkpoint_dir or scratch_path(spark, "monitor_checkpoint"))
+    # a stream reads folders only: the table's own if it is one, else its file by name
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, "snapshots"))
+    is_folder = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    query = run_monitor(spark, root, table_path(root, "snapshots") if is_folder else root, monitor,
+                        checkpoint_dir or scratch_path(spark, "monitor_checkpoint"),
+                        glob=None if is_folder else "snapshots.parquet")
     try:
         query.processAllAvailable()
     finally:

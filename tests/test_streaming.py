@@ -35,3 +35,12 @@ def test_monitor_over_arriving_snapshots_equals_backfill(spark, odd, tmp_path):
                 with open(os.path.join(path, name), encoding="utf-8") as f:
                     for line in f:
                         assert isinstance(json.loads(line)["details"], dict)
+
+
+def test_monitor_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    for name in os.listdir(sf0001):
+        if name != "snapshots.parquet":
+            os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    spark.read.parquet(f"{sf0001}/snapshots.parquet").repartition(2).write.parquet(str(tmp_path / "snapshots.parquet"))
+    log = jobs.anomaly_monitor_stream(spark, str(tmp_path))
+    assert log.count() == jobs.anomaly_log_frame(spark, sf0001).count() > 0

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import anomalies, history, locks, numbering, reports, sketches, suppression
+from fleetlens.operators import anomalies, history, incidents, locks, numbering, reports, sketches, suppression
 from fleetlens.plans import analysis
-from fleetlens.schemas import TELEMETRY_TABLES
+from fleetlens.schemas import DEDUP_KEYS, TELEMETRY_TABLES, schema_of
 from fleetlens.session import checkpoint_root, scratch_path
 from fleetlens.sources import ingest, sinks
 from fleetlens.sources.telemetry import Telemetry, table_path
@@ -98,9 +98,8 @@ def statement_triage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_statements(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    ranked_on = t.columns("statements", "calls", "rows", "mean_exec_time", "total_exec_time")
-    return reports.top_statements(ranked_on, texts=t.raw("statements"))
+    # repeats are dropped after the ranking: read the upload as is
+    return reports.top_statements(_t(spark, root).raw("statements"))
 
 
 def buffer_cache_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -205,6 +204,11 @@ def monitoring_errors(spark: SparkSession, root: str) -> DataFrame:
     return anomalies.monitoring_errors(_t(spark, root)["snapshots"])
 
 
+def anomaly_incidents(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return incidents.anomaly_incidents(gated_anomalies(spark, root), _t(spark, root).raw("snapshots"))
+
+
 def suppress_repeats(spark: SparkSession, root: str, repeat_seconds: float = 300) -> DataFrame:
     checkpoint_root(spark)
     return suppression.suppress_repeats(gated_anomalies(spark, root), repeat_seconds)
@@ -283,7 +287,8 @@ def statement_catalog_upsert(spark: SparkSession, root: str, catalog: DataFrame
 
 def telemetry_row_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    parts = [history.telemetry_row_counts(t.raw(name), t.columns(name), name) for name in TELEMETRY_TABLES]
+    parts = [history.telemetry_row_counts(t.raw(name), list(DEDUP_KEYS[name]) or schema_of(name).fieldNames(), name)
+             for name in TELEMETRY_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -317,7 +322,7 @@ def _plan_details(spark: SparkSession, root: str, quarantine: str | None) -> Dat
     good, bad = analysis.split_readable(_t(spark, root)["plans"])
     if quarantine:
         bad.write.mode("append").parquet(quarantine)
-    return analysis.node_details(analysis.walk_nodes(good)).checkpoint()
+    return analysis.node_details(good)
 
 
 def plan_nodes(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
@@ -340,8 +345,11 @@ def compare_plans(spark: SparkSession, root: str) -> DataFrame:
 def plan_report(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Per-capture plan summary; unreadable captures go to ``quarantine`` (a fresh folder by default)."""
     details = _plan_details(spark, root, quarantine or scratch_path(spark, "plan_quarantine"))
-    return analysis.plan_report(_t(spark, root)["plans"], details, analysis.graded_plan_nodes(details),
-                                analysis.misestimated_nodes(details))
+    return analysis.plan_report(_t(spark, root).columns("plans"), details)
+
+
+def plan_changes(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.plan_changes(_plan_details(spark, root, None))
 
 
 # --- streaming monitor -----------------------------------------------------------------------
@@ -374,5 +382,14 @@ def interval_cache_hit(spark: SparkSession, root: str) -> DataFrame:
     return history.interval_cache_hit(_t(spark, root)["table_io"])
 
 
+def statement_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    return history.statement_daily_trend(statement_counter_deltas(spark, root), _t(spark, root).raw("statements"))
+
+
+def storage_growth(spark: SparkSession, root: str) -> DataFrame:
+    # the latest row of a day is the same with repeats: read the upload as is
+    return history.storage_growth(_t(spark, root).raw("table_stats"))
+
+
 def index_scan_deltas(spark: SparkSession, root: str) -> DataFrame:
     return history.index_scan_deltas(_t(spark, root)["index_stats"])

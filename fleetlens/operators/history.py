@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.expressions import pct, seconds_between
+from fleetlens.functions.expressions import pct, seconds_between, utc_date
 
 STATEMENT_SERIES = ["instance_id", "userid", "dbid", "toplevel", "queryid"]
 TABLE_SERIES = ["instance_id", "schemaname", "relname"]
@@ -142,15 +142,19 @@ def statement_catalog_upsert(statements: DataFrame, catalog: DataFrame | None =
     return existing.unionByName(new.join(existing, ["instance_id", "queryid"], "left_anti"))
 
 
-def telemetry_row_counts(raw: DataFrame, distinct: DataFrame, table_name: str) -> DataFrame:
-    """Rows, distinct rows and distinct snapshots per instance for one telemetry table."""
-    all_rows = raw.groupBy("instance_id").agg(F.count(F.lit(1)).alias("rows"))
-    uniq = distinct.groupBy("instance_id").agg(F.count(F.lit(1)).alias("distinct_rows"),
-                                               F.countDistinct("snapshot_ts").alias("snapshots"))
-    return all_rows.join(uniq, "instance_id", "full").select(
-        F.lit(table_name).alias("table_name"), "instance_id",
-        F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("distinct_rows", F.lit(0)).alias("distinct_rows"),
-        F.coalesce("snapshots", F.lit(0)).alias("snapshots"))
+def telemetry_row_counts(raw: DataFrame, row_key: list[str], table_name: str) -> DataFrame:
+    """Rows, distinct rows and distinct snapshots per instance for one telemetry table.
+
+    Rows that are equal in ``row_key`` are copies.  The counts are added up from
+    copies to snapshots to instances, so the table is scanned once.
+    """
+    per_row = raw.groupBy(*row_key).agg(F.count(F.lit(1)).alias("rows"))
+    per_snapshot = per_row.groupBy("instance_id", "snapshot_ts").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    return per_snapshot.groupBy("instance_id").agg(
+        F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"),
+        F.count("snapshot_ts").alias("snapshots")) \
+        .select(F.lit(table_name).alias("table_name"), "instance_id", "rows", "distinct_rows", "snapshots")
 
 
 def interval_cache_hit(table_io: DataFrame) -> DataFrame:
@@ -197,3 +201,36 @@ def index_scan_deltas(index_stats: DataFrame) -> DataFrame:
         _delta("idx_tup_fetch", reset).cast("bigint").alias("tup_fetch_delta"),
         "index_size_bytes", reset.alias("reset"),
     )
+
+
+def statement_daily_trend(deltas: DataFrame, texts: DataFrame) -> DataFrame:
+    """Calls and mean execution time per statement and UTC day, against the statement's previous active day.
+
+    ``deltas`` are the rows of :func:`statement_counter_deltas`; users, databases
+    and nesting levels are added up.  Days without calls give no row.  The text
+    is the smallest one that the instance reported for the statement.
+    """
+    key = ["instance_id", "queryid"]
+    days = deltas.groupBy(*key, utc_date("snapshot_ts").alias("day")).agg(
+        F.sum("calls_delta").alias("calls"), F.sum("total_exec_time_delta").alias("total_ms")) \
+        .where(F.col("calls") > 0).withColumn("mean_ms", F.col("total_ms") / F.col("calls"))
+    w = Window.partitionBy(*key).orderBy("day")
+    days = days.withColumn("prev_day", F.lag("day").over(w)).withColumn("prev_mean_ms", F.lag("mean_ms").over(w))
+    names = texts.where(F.col("queryid").isNotNull() & F.col("query").isNotNull()) \
+        .groupBy(*key).agg(F.min("query").alias("query"))
+    return days.join(names, key, "left").select(
+        "instance_id", "day", "queryid", "query", "calls", "total_ms", "mean_ms", "prev_day", "prev_mean_ms",
+        F.when(F.col("prev_mean_ms") != 0, F.col("mean_ms") / F.col("prev_mean_ms")).alias("ratio"))
+
+
+def storage_growth(table_stats: DataFrame) -> DataFrame:
+    """Closing size of every table and UTC day, and its growth since the table's previous captured day.
+
+    Exact repeated rows do not change the result.
+    """
+    sizes = ["total_size_bytes", "indexes_size_bytes", "n_live_tup"]
+    days = table_stats.groupBy(*TABLE_SERIES, utc_date("snapshot_ts").alias("day")) \
+        .agg(F.max_by(F.struct(*sizes), "snapshot_ts").alias("close")).select(*TABLE_SERIES, "day", "close.*")
+    w = Window.partitionBy(*TABLE_SERIES).orderBy("day")
+    return days.select(*TABLE_SERIES, "day", *sizes, F.lag("day").over(w).alias("prev_day"),
+                       (F.col("total_size_bytes") - F.lag("total_size_bytes").over(w)).alias("growth_bytes"))

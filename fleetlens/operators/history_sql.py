@@ -157,3 +157,27 @@ SELECT instance_id, snapshot_ts, schemaname, relname, indexrelname, prev_ts,
        index_size_bytes, reset
 FROM r
 """
+
+STATEMENT_DAILY_TREND_SQL = f"""
+WITH d AS (
+  SELECT instance_id, queryid, {utc_day_sql('snapshot_ts')} AS day, sum(calls_delta)::BIGINT AS calls,
+         sum(total_exec_time_delta) AS total_ms
+  FROM ({STATEMENT_COUNTER_DELTAS_SQL}) GROUP BY ALL HAVING sum(calls_delta) > 0),
+p AS (
+  SELECT *, total_ms / calls AS mean_ms, lag(day) OVER w AS prev_day, lag(total_ms / calls) OVER w AS prev_mean_ms
+  FROM d WINDOW w AS (PARTITION BY instance_id, queryid ORDER BY day)),
+t AS (SELECT instance_id, queryid, min(query) AS query FROM statements GROUP BY ALL)
+SELECT instance_id, day, queryid, query, calls, total_ms, mean_ms, prev_day, prev_mean_ms,
+       mean_ms / nullif(prev_mean_ms, 0) AS ratio
+FROM p LEFT JOIN t USING (instance_id, queryid)
+"""
+
+STORAGE_GROWTH_SQL = f"""
+WITH s AS (
+  SELECT *, {utc_day_sql('snapshot_ts')} AS day FROM (SELECT DISTINCT * FROM table_stats)
+  QUALIFY row_number() OVER (PARTITION BY instance_id, schemaname, relname, {utc_day_sql('snapshot_ts')}
+                             ORDER BY snapshot_ts DESC) = 1)
+SELECT instance_id, schemaname, relname, day, total_size_bytes, indexes_size_bytes, n_live_tup,
+       lag(day) OVER w AS prev_day, total_size_bytes - lag(total_size_bytes) OVER w AS growth_bytes
+FROM s WINDOW w AS (PARTITION BY instance_id, schemaname, relname ORDER BY day)
+"""

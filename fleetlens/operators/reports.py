@@ -133,38 +133,20 @@ def statement_triage(statements: DataFrame) -> DataFrame:
     )
 
 
-STATEMENT_KEY = K + ["userid", "dbid", "toplevel", "queryid"]
-
-
-def top_statements(statements: DataFrame, n: int = 50, texts: DataFrame | None = None) -> DataFrame:
+def top_statements(statements: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` statements with the largest total execution time in each snapshot.
 
     Ties break on queryid, userid and dbid ascending (NULL last), then top-level
-    statements first, so positions are deterministic.  ``row_number() <= n`` is
-    planned as a WindowGroupLimit, which trims each partition before the shuffle.
-
-    When ``statements`` has no ``query`` column, the texts are looked up in
-    ``texts`` for the winners only: the ranking then shuffles numbers, and the
-    long texts of the other statements never leave their scan (the semi join
-    lets Spark prune the text scan with a runtime filter).
+    statements first, so positions are deterministic.  Exact repeated rows share
+    their ``dense_rank`` and are dropped after it.  The rank is planned as a
+    WindowGroupLimit, so only the leading rows of each task are shuffled, once.
     """
     order = Window.partitionBy(*K).orderBy(
         F.col("total_exec_time").desc_nulls_first(),
         F.col("queryid").asc_nulls_last(), F.col("userid").asc_nulls_last(),
         F.col("dbid").asc_nulls_last(), F.col("toplevel").desc_nulls_last(),
     )
-    with_text = "query" in statements.columns
-    ranked = statements.select(*K, "queryid", *(["query"] if with_text else []), "calls", "rows",
-                               "mean_exec_time", "total_exec_time", "userid", "dbid", "toplevel") \
-        .withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
-    if not with_text:
-        winners = ranked.select(*STATEMENT_KEY)
-        same = [texts[c].eqNullSafe(winners[c]) for c in STATEMENT_KEY]
-        found = texts.select(*STATEMENT_KEY, "query").join(winners, same, "left_semi") \
-            .dropDuplicates(STATEMENT_KEY).alias("x")
-        r = ranked.alias("r")
-        ranked = r.join(found, [F.col(f"r.{c}").eqNullSafe(F.col(f"x.{c}")) for c in STATEMENT_KEY], "left") \
-            .select("r.*", F.col("x.query").alias("query"))
+    ranked = statements.withColumn("position", F.dense_rank().over(order)).where(F.col("position") <= n).distinct()
     # The largest non-NULL total of a snapshot is always among its top rows.
     largest = F.max("total_exec_time").over(Window.partitionBy(*K))
     return ranked.select(
@@ -270,8 +252,7 @@ def index_report(usage: DataFrame, duplicates: DataFrame) -> DataFrame:
     Membership is matched on snapshot, schema, table and index name, so an
     index of the same name in another schema is not a match.
     """
-    members = duplicates.select(*TABLE_KEY, F.explode("indexes").alias("indexrelname")) \
-        .distinct().withColumn("_dup", F.lit(True))
+    members = duplicates.select(*TABLE_KEY, F.explode("indexes").alias("indexrelname"), F.lit(True).alias("_dup"))
     return usage.join(members, INDEX_KEY, "left").select(
         *[c for c in usage.columns], F.coalesce(F.col("_dup"), F.lit(False)).alias("is_duplicate"))
 

@@ -1,33 +1,49 @@
 """Analysis of captured query plans (EXPLAIN output in JSON), many plans at a time.
 
-A capture's ``plan_json`` is parsed once into a VARIANT; text that is not
-valid JSON as a whole, or that has no ``Plan`` object at ``[0].Plan`` or
-``.Plan``, is unreadable and set aside.  Trees are flattened level by
-level: each iteration ``posexplode``s the ``Plans`` arrays of the previous
-level, for all captures at once, and is checkpointed.  Iterations equal the
-depth of the deepest tree, not the number of plans.
+A ``plan_json`` that is not valid JSON as a whole, or that has no ``Plan``
+object at ``[0].Plan`` or ``.Plan``, is unreadable and set aside.  Trees are
+flattened level by level, for all captures at once: a node's fields are read
+when it is reached, and only the texts of its ``Plans`` go on to the next,
+checkpointed level.  Iterations equal the depth of the deepest tree, not the
+number of plans.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PLAN_KEY = ["instance_id", "snapshot_ts", "queryid", "variant"]
 NODE_KEY = PLAN_KEY + ["node_path"]
 CONDITION_KEYS = ("Filter", "Join Filter", "Hash Cond", "Index Cond")
+TEXT_KEYS = {"Relation Name": "relation_name", "Alias": "alias", "Index Name": "index_name"}
+COST_KEYS = {"Startup Cost": "startup_cost", "Total Cost": "total_cost", "Plan Rows": "plan_rows"}
+ACTUAL_KEYS = {"Actual Rows": "actual_rows", "Actual Total Time": "actual_total_time"}
+_NODE_SCHEMA = ", ".join(f"`{k}` string" for k in ("Node Type", *COST_KEYS, *ACTUAL_KEYS, *TEXT_KEYS, *CONDITION_KEYS)) \
+    + ", `Plans` array<string>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def _only_value(text: Column) -> Column:
+    """``text`` if it is one JSON value with nothing after it, else NULL.
+
+    The parser stops at the end of a value.  Text that closes an array early
+    does not close an object, so what is valid inside both is a single value.
+    """
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    in_object = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string", _STRICT)["value"]
+    return F.when((F.size(in_array) == 1) & in_object.isNotNull(), F.ltrim(in_object))
+
+
+def _object(text: Column) -> Column:
+    return F.when(text.startswith("{"), text)
 
 
 def plan_roots(plans: DataFrame) -> DataFrame:
-    """Every capture with its root node (a VARIANT), NULL when the capture is unreadable."""
-    doc = F.try_parse_json("plan_json")
-    first = F.try_variant_get(doc, "$[0].Plan", "variant")
-    bare = F.try_variant_get(doc, "$.Plan", "variant")
-    root = F.when(_is_object(first), first).when(_is_object(bare), bare)
+    """Every capture with the JSON text of its root node, NULL when the capture is unreadable."""
+    doc = _only_value(F.col("plan_json"))
+    holder = F.when(doc.startswith("["), F.get(F.from_json(doc, "array<string>", _STRICT), F.lit(0))).otherwise(doc)
+    root = _object(F.from_json(_object(holder), "Plan string", _STRICT)["Plan"])
     return plans.select(*PLAN_KEY, "plan_json", root.alias("node"))
 
 
@@ -37,51 +53,31 @@ def split_readable(plans: DataFrame) -> tuple[DataFrame, DataFrame]:
     return roots.where(F.col("node").isNotNull()), roots.where(F.col("node").isNull()).drop("node")
 
 
-def _field(node: Column, key: str, type_: str) -> Column:
-    return F.try_variant_get(node, f"$['{key}']", type_)
+def _read_nodes(level: DataFrame) -> DataFrame:
+    """Typed fields of the nodes of one level, and the texts of their children."""
+    n = F.col("_n")
+    condition = F.coalesce(*[F.when(n[k] != "", n[k]) for k in CONDITION_KEYS])
+    return level.withColumn("_n", F.from_json("node", _NODE_SCHEMA, _STRICT)).select(
+        *NODE_KEY, "depth", F.coalesce(n["Node Type"], F.lit("?")).alias("node_type"),
+        *[F.coalesce(n[k].try_cast("double"), F.lit(0.0)).alias(c) for k, c in COST_KEYS.items()],
+        *[n[k].try_cast("double").alias(c) for k, c in ACTUAL_KEYS.items()],
+        *[n[k].alias(c) for k, c in TEXT_KEYS.items()],
+        condition.alias("condition_text"), n["Plans"].alias("children")).checkpoint()
 
 
-def walk_nodes(roots: DataFrame) -> DataFrame:
-    """One row per plan node with its raw VARIANT, path and depth (pre-order paths ``0``, ``0.1``, ...)."""
-    level = roots.select(*PLAN_KEY, F.lit("0").alias("node_path"), F.lit(0).alias("depth"),
-                         F.to_json("node").alias("node")).checkpoint()
-    levels = [level]
+def node_details(roots: DataFrame) -> DataFrame:
+    """One row per plan node: pre-order path (``0``, ``0.1``, ...), depth, typed fields and condition text."""
+    level = _read_nodes(roots.select(*PLAN_KEY, F.lit("0").alias("node_path"), F.lit(0).alias("depth"), "node"))
+    out = level.drop("children")
     while True:
-        kids = F.try_variant_get(F.parse_json("node"), "$.Plans", "array<variant>")
-        nxt = level.select(*PLAN_KEY, "node_path", "depth", F.posexplode(kids).alias("pos", "child")) \
-            .where(_is_object(F.col("child"))) \
+        level = _read_nodes(
+            level.select(*NODE_KEY, "depth", F.posexplode("children").alias("pos", "node"))
+            .where(F.col("node").startswith("{"))
             .select(*PLAN_KEY, F.concat_ws(".", "node_path", F.col("pos").cast("string")).alias("node_path"),
-                    (F.col("depth") + 1).alias("depth"), F.to_json("child").alias("node")).checkpoint()
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        level = nxt
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
-
-
-def node_details(nodes: DataFrame) -> DataFrame:
-    """Typed fields of every node, including the condition texts used for display."""
-    v = F.parse_json("node")
-    cond = None
-    for key in CONDITION_KEYS:
-        text = _field(v, key, "string")
-        cond = F.when(text != "", text) if cond is None else cond.when(text != "", text)
-    return nodes.select(
-        *NODE_KEY, F.col("depth").cast("int").alias("depth"),
-        F.coalesce(_field(v, "Node Type", "string"), F.lit("?")).alias("node_type"),
-        F.coalesce(_field(v, "Startup Cost", "double"), F.lit(0.0)).alias("startup_cost"),
-        F.coalesce(_field(v, "Total Cost", "double"), F.lit(0.0)).alias("total_cost"),
-        F.coalesce(_field(v, "Plan Rows", "double"), F.lit(0.0)).alias("plan_rows"),
-        _field(v, "Actual Rows", "double").alias("actual_rows"),
-        _field(v, "Actual Total Time", "double").alias("actual_total_time"),
-        _field(v, "Relation Name", "string").alias("relation_name"),
-        _field(v, "Alias", "string").alias("alias"),
-        _field(v, "Index Name", "string").alias("index_name"),
-        cond.alias("condition_text"),
-    )
+                    (F.col("depth") + 1).alias("depth"), "node"))
+        if level.isEmpty():
+            return out
+        out = out.unionByName(level.drop("children"))
 
 
 NODE_COLUMNS = NODE_KEY + ["depth", "node_type", "startup_cost", "total_cost", "plan_rows", "actual_rows",
@@ -93,10 +89,19 @@ def plan_nodes(details: DataFrame) -> DataFrame:
     return details.select(*NODE_COLUMNS)
 
 
+def _severity() -> Column:
+    return F.when(F.col("total_cost") > 10000, "critical").when(F.col("total_cost") > 1000, "warn")
+
+
+def _misestimate() -> Column:
+    """Relative error of the row estimate; NULL without an actual count."""
+    estimate = F.when(F.col("plan_rows") == 0, F.lit(1.0)).otherwise(F.col("plan_rows"))
+    return F.abs(F.col("actual_rows") - F.col("plan_rows")) / estimate
+
+
 def graded_plan_nodes(details: DataFrame, condition_width: int = 60) -> DataFrame:
     """Cost grade, operator class, display label and shortened condition of every node."""
     t = F.col("node_type")
-    severity = F.when(F.col("total_cost") > 10000, "critical").when(F.col("total_cost") > 1000, "warn")
     node_class = (F.when(t.contains("Join") | t.contains("Loop"), "join").when(t.contains("Scan"), "scan")
                   .when(t.contains("Sort") | t.contains("Aggregate"), "sort"))
     rel, alias, idx = F.col("relation_name"), F.col("alias"), F.col("index_name")
@@ -109,15 +114,13 @@ def graded_plan_nodes(details: DataFrame, condition_width: int = 60) -> DataFram
     c = F.col("condition_text")
     condition = F.when(F.length(c) > condition_width,
                        F.concat(F.substring(c, 1, condition_width), F.lit("…"))).otherwise(c)
-    return details.select(*NODE_KEY, severity.alias("severity"), node_class.alias("node_class"),
+    return details.select(*NODE_KEY, _severity().alias("severity"), node_class.alias("node_class"),
                           label.alias("label"), condition.alias("condition"))
 
 
 def misestimated_nodes(details: DataFrame, factor: float = 2.0) -> DataFrame:
     """Nodes whose actual row count is more than ``factor`` times off the estimate (relative error)."""
-    d = F.when(F.col("plan_rows") == 0, F.lit(1.0)).otherwise(F.col("plan_rows"))
-    mis = F.abs(F.col("actual_rows") - F.col("plan_rows")) / d
-    return details.where(F.col("actual_rows").isNotNull()).withColumn("misestimate", mis) \
+    return details.withColumn("misestimate", _misestimate()) \
         .where(F.col("misestimate") > factor) \
         .select(*NODE_KEY, "node_type", "plan_rows", "actual_rows", "misestimate")
 
@@ -150,19 +153,33 @@ def compare_plans(details: DataFrame) -> DataFrame:
                                  F.col("o_root_cost").alias("without_cost"))
 
 
-def plan_report(plans: DataFrame, details: DataFrame, graded: DataFrame, misestimated: DataFrame) -> DataFrame:
+def plan_report(plans: DataFrame, details: DataFrame, factor: float = 2.0) -> DataFrame:
     """One row per capture: readable or not, and for readable ones size, depth, root cost and counts."""
-    sizes = details.groupBy(*PLAN_KEY).agg(
-        F.count(F.lit(1)).alias("nodes"), F.max("depth").cast("int").alias("max_depth"),
-        F.max(F.when(F.col("node_path") == "0", F.col("total_cost"))).alias("root_cost"))
-    grades = graded.groupBy(*PLAN_KEY).agg(F.count_if(F.col("severity") == "critical").alias("critical_nodes"),
-                                          F.count_if(F.col("severity") == "warn").alias("warn_nodes"))
-    mis = misestimated.groupBy(*PLAN_KEY).agg(F.count(F.lit(1)).alias("misestimated"))
-    out = plans.select(*PLAN_KEY).join(sizes, PLAN_KEY, "left").join(grades, PLAN_KEY, "left") \
-        .join(mis, PLAN_KEY, "left")
-    readable = F.col("nodes").isNotNull()
-    return out.select(
-        *PLAN_KEY, readable.alias("readable"), "nodes", "max_depth", "root_cost",
-        F.when(readable, F.coalesce("critical_nodes", F.lit(0))).cast("bigint").alias("critical_nodes"),
-        F.when(readable, F.coalesce("warn_nodes", F.lit(0))).cast("bigint").alias("warn_nodes"),
-        F.when(readable, F.coalesce("misestimated", F.lit(0))).cast("bigint").alias("misestimated"))
+    nodes = details.groupBy(*PLAN_KEY).agg(
+        F.count(F.lit(1)).alias("nodes"), F.max("depth").alias("max_depth"),
+        F.max(F.when(F.col("node_path") == "0", F.col("total_cost"))).alias("root_cost"),
+        F.count_if(_severity() == "critical").alias("critical_nodes"),
+        F.count_if(_severity() == "warn").alias("warn_nodes"),
+        F.count_if(_misestimate() > factor).alias("misestimated"))
+    return plans.select(*PLAN_KEY).join(nodes, PLAN_KEY, "left").select(
+        *PLAN_KEY, F.col("nodes").isNotNull().alias("readable"), "nodes", "max_depth", "root_cost", "critical_nodes",
+        "warn_nodes", "misestimated")
+
+
+def plan_changes(details: DataFrame) -> DataFrame:
+    """Captures whose plan has another shape than the statement's previous readable capture of that variant.
+
+    The shape is the set of nodes with their place, type, relation and index;
+    costs, row counts and conditions do not matter.
+    """
+    node = F.struct("node_path", "node_type", "relation_name", "index_name")
+    captures = details.groupBy(*PLAN_KEY).agg(
+        F.sort_array(F.collect_set(node)).alias("shape"), F.sort_array(F.collect_set("index_name")).alias("indexes"),
+        F.max(F.when(F.col("node_path") == "0", F.col("total_cost"))).alias("new_cost"))
+    before = F.lag(F.struct("snapshot_ts", "shape", "indexes", "new_cost")).over(
+        Window.partitionBy("instance_id", "queryid", "variant").orderBy("snapshot_ts"))
+    changed = captures.withColumn("prev", before).where(F.col("prev.shape") != F.col("shape"))
+    return changed.select(
+        *PLAN_KEY, F.col("prev.snapshot_ts").alias("prev_ts"), F.col("prev.new_cost").alias("old_cost"), "new_cost",
+        F.array_except("prev.indexes", "indexes").alias("lost_indexes"),
+        F.array_except("indexes", "prev.indexes").alias("gained_indexes"))

@@ -101,3 +101,21 @@ LEFT JOIN s USING (instance_id, snapshot_ts, queryid, variant)
 LEFT JOIN gc USING (instance_id, snapshot_ts, queryid, variant)
 LEFT JOIN mc USING (instance_id, snapshot_ts, queryid, variant)
 """
+
+PLAN_CHANGES_SQL = f"""
+WITH c AS (
+  SELECT instance_id, snapshot_ts, queryid, variant,
+         list_sort(list(concat_ws('|', node_path, coalesce(node_type, '-'), coalesce(relation_name, '-'),
+                                  coalesce(index_name, '-')))) AS shape,
+         list_sort(coalesce(list(DISTINCT index_name) FILTER (WHERE index_name IS NOT NULL), [])) AS indexes,
+         max(total_cost) FILTER (WHERE node_path = '0') AS cost
+  FROM ({PLAN_NODES_SQL}) GROUP BY ALL),
+p AS (
+  SELECT *, lag(snapshot_ts) OVER w AS prev_ts, lag(shape) OVER w AS prev_shape, lag(indexes) OVER w AS prev_indexes,
+         lag(cost) OVER w AS old_cost
+  FROM c WINDOW w AS (PARTITION BY instance_id, queryid, variant ORDER BY snapshot_ts))
+SELECT instance_id, snapshot_ts, queryid, variant, prev_ts, old_cost, cost AS new_cost,
+       list_filter(prev_indexes, lambda x: NOT list_contains(indexes, x)) AS lost_indexes,
+       list_filter(indexes, lambda x: NOT list_contains(prev_indexes, x)) AS gained_indexes
+FROM p WHERE prev_ts IS NOT NULL AND shape <> prev_shape
+"""

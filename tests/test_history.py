@@ -7,6 +7,7 @@ import pytest
 from fleetlens import jobs
 from fleetlens.operators import history
 from fleetlens.operators import history_sql as q
+from fleetlens.operators.incidents_sql import ANOMALY_INCIDENTS_SQL
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -21,6 +22,9 @@ CASES = [
     ("approx_top_cached_relations", q.APPROX_TOP_CACHED_RELATIONS_SQL),
     ("interval_cache_hit", q.INTERVAL_CACHE_HIT_SQL),
     ("index_scan_deltas", q.INDEX_SCAN_DELTAS_SQL),
+    ("statement_daily_trend", q.STATEMENT_DAILY_TREND_SQL),
+    ("storage_growth", q.STORAGE_GROWTH_SQL),
+    ("anomaly_incidents", ANOMALY_INCIDENTS_SQL),
 ]
 
 

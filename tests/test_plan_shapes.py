@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import jobs
 from fleetlens.operators import reports, university
+from fleetlens.schemas import TELEMETRY_TABLES
 
 BATCH_JOBS = [
     "table_health", "cache_hit", "table_sizes", "size_composition", "index_usage", "duplicate_indexes",
@@ -18,7 +19,7 @@ BATCH_JOBS = [
     "statement_counter_deltas", "table_activity_deltas", "fleet_top_statements", "persistently_unused_indexes",
     "session_lifetimes", "trigger_status_changes", "statement_catalog_upsert", "telemetry_row_counts",
     "approx_distinct_statements", "exec_time_quantiles", "approx_top_cached_relations", "interval_cache_hit",
-    "index_scan_deltas",
+    "index_scan_deltas", "statement_daily_trend", "storage_growth",
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
              "BroadcastNestedLoopJoin", "CartesianProduct")
@@ -34,6 +35,12 @@ def test_plan_stays_in_the_jvm_without_nested_loops(spark, sf0001, name):
 def test_top_statements_trims_before_the_shuffle(spark, sf0001):
     plan = jobs.top_statements(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_row_counts_scan_each_table_once(spark, sf0001):
+    plan = jobs.telemetry_row_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == len(TELEMETRY_TABLES) and "Join" not in plan
 
 
 def test_filters_reach_the_scan(spark, sf0001):

@@ -16,6 +16,7 @@ CASES = [
     ("misestimated_nodes", q.MISESTIMATED_NODES_SQL),
     ("compare_plans", q.COMPARE_PLANS_SQL),
     ("plan_report", q.PLAN_REPORT_SQL),
+    ("plan_changes", q.PLAN_CHANGES_SQL),
 ]
 
 
@@ -38,7 +39,7 @@ def _plans(spark, docs):
 
 def _details(spark, docs):
     good, bad = analysis.split_readable(_plans(spark, docs))
-    return analysis.node_details(analysis.walk_nodes(good)), bad
+    return analysis.node_details(good), bad
 
 
 def test_uneven_trees_flatten_in_pre_order(spark):
@@ -76,3 +77,26 @@ def test_compare_plans_verdicts(spark):
     details, _ = _details(spark, docs)
     got = {r.queryid: r.verdict for r in analysis.compare_plans(details).collect()}
     assert got == {1: "index_enables_join", 2: "range_access", 3: "index_helps", 4: "no_useful_index", 5: "other"}
+
+
+def test_only_whole_json_values_are_readable(spark):
+    root = '{"Plan": {"Node Type": "Sort", "Node Type": "Limit", "Total Cost": 2}}'
+    docs = [(1, "v", root), (2, "v", f" [{root}] "), (3, "v", f"[{root}] trailing"), (4, "v", f"{root}, {root}"),
+            (5, "v", f"{root}], [{root}"), (6, "v", root + "}"), (7, "v", ""), (8, "v", "[]"), (9, "v", '{"Plan": 5}'),
+            (10, "v", "{'Plan': {}}"), (11, "v", f"[{root}, 7]")]
+    details, bad = _details(spark, docs)
+    assert sorted((r.queryid, r.node_type, r.total_cost) for r in details.collect()) == [
+        (1, "Limit", 2.0), (2, "Limit", 2.0), (11, "Limit", 2.0)]
+    assert sorted(r.queryid for r in bad.collect()) == [3, 4, 5, 6, 7, 8, 9, 10]
+
+
+def test_plan_changes_compare_with_the_last_readable_capture(spark):
+    def doc(cost, index):
+        return json.dumps({"Plan": {"Node Type": "Index Scan", "Index Name": index, "Total Cost": cost}})
+
+    docs = [doc(1, "a"), doc(2, "a"), "broken", doc(3, "b"), doc(4, None)]
+    rows = [("i", dt.datetime(2026, 3, 2, hour), 1, "v", d) for hour, d in enumerate(docs)]
+    good, _ = analysis.split_readable(spark.createDataFrame(rows, _plans(spark, [(1, "v", "")]).schema))
+    got = [(r.snapshot_ts.hour, r.prev_ts.hour, r.old_cost, r.new_cost, r.lost_indexes, r.gained_indexes)
+           for r in analysis.plan_changes(analysis.node_details(good)).orderBy("snapshot_ts").collect()]
+    assert got == [(3, 1, 2.0, 3.0, ["a"], ["b"]), (4, 3, 3.0, 4.0, ["b"], [])]

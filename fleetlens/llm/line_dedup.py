@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -77,11 +78,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 REPLACED, SHORTENED, WHOLE = range(3)
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers)
+
+
 def _sums(hashes: np.ndarray) -> np.ndarray:
     """Running sums of the words' hashes times the powers of the base."""
-    powers = np.full(len(hashes), BASE, np.uint64)
-    powers[:1] = 1
-    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(powers), dtype=np.uint64)])
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(BASE, len(hashes)), dtype=np.uint64)])
 
 
 def _named(value, length, tag: int = 0):
@@ -90,34 +95,47 @@ def _named(value, length, tag: int = 0):
 
 def _lines(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, numbers, keys, halves = [], [], [], []
+        ids, numbers, keys, halves, sizes = ([np.empty(0, kind)] for kind in (np.int64, np.int32, np.uint64, np.uint64, np.int32))
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
             split = [line.split() for line in text.as_py().split(b"\n")]
-            hashes = word_hashes((w for line in split for w in line), sum(map(len, split)))
-            at = 0
-            for number, line in enumerate(split):
-                n = len(line)
-                if not n:
-                    continue
-                sums = _sums(hashes[at:at + n])
-                at += n
-                ids.append(doc_id)
-                numbers.append(number)
-                keys.append(_named(sums[-1:], n)[0])
-                halves.append(_halves(sums, n) if n >= least_words else [])
+            lengths = np.fromiter(map(len, split), np.int64, len(split))
+            with_words = np.nonzero(lengths)[0]
+            lengths = lengths[with_words]
+            stops = np.cumsum(lengths)
+            line_keys, line_halves = _line_hashes(
+                word_hashes(chain.from_iterable(split), int(lengths.sum())), stops - lengths, stops, least_words)
+            ids.append(np.full(len(lengths), doc_id, np.int64))
+            numbers.append(with_words.astype(np.int32))
+            keys.append(line_keys)
+            halves.append(line_halves.ravel())
+            sizes.append(np.where(lengths >= least_words, line_halves.shape[1], 0).astype(np.int32))
+        offsets = np.concatenate([np.zeros(1, np.int32), np.cumsum(np.concatenate(sizes), dtype=np.int32)])
         yield pa.RecordBatch.from_arrays([
-            pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(np.array(keys, np.uint64).view(np.int64)),
-            pa.array(halves, pa.list_(pa.int64()))], ["doc_id", "line", "words", "halves"])
-
-
-def _halves(sums: np.ndarray, n: int) -> np.ndarray:
-    """Hashes of the first and the second half, as this line and a partner with a word less or more see them."""
-    lengths = np.array([n, n - 1])
-    first = lengths // 2
-    second = lengths - first
-    # the second half is moved to the place that it has in the shorter of two lines
-    moved = (sums[n] - sums[n - second]) * np.array([pow(INVERSE, int(n - s), 2**64) for s in second], np.uint64)
-    return np.concatenate([_named(sums[first], lengths, 1), _named(moved, lengths, 2)]).view(np.int64)
+            pa.array(np.concatenate(ids)), pa.array(np.concatenate(numbers)), pa.array(np.concatenate(keys).view(np.int64)),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(halves).view(np.int64)))],
+            ["doc_id", "line", "words", "halves"])
+
+
+def _line_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each line of a text, and four more of each line of ``least_words`` or more.
+
+    These are of its first and its second half, as the line itself and a
+    partner with a word less or more see them.
+    """
+    sums, back = _sums(hashes), _powers(INVERSE, len(hashes) + 1)
+
+    def stretch(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return (sums[high] - sums[low]) * back[low]  # as if the text began there
+
+    whole = _named(stretch(starts, stops), stops - starts)
+    long = stops - starts >= least_words
+    starts, stops = starts[long], stops[long]
+    halves = []
+    for length in (stops - starts, stops - starts - 1):
+        middle = length // 2
+        halves += [_named(stretch(starts, starts + middle), length, 1),
+                   _named(stretch(stops - (length - middle), stops), length, 2)]
+    return whole, np.stack(halves, axis=1)
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

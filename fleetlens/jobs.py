@@ -10,8 +10,11 @@ live in :mod:`fleetlens.operators`, :mod:`fleetlens.plans` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.operators import anomalies, history, incidents, locks, numbering, reports, sketches, suppression
+from fleetlens.functions.expressions import compact_number
+from fleetlens.operators import (anomalies, dashboard, history, incidents, locks, numbering, registry, reports, sketches,
+                                 suppression)
 from fleetlens.plans import analysis
 from fleetlens.schemas import DEDUP_KEYS, TELEMETRY_TABLES, schema_of
 from fleetlens.session import checkpoint_root, scratch_path
@@ -118,6 +121,56 @@ def extension_inventory(spark: SparkSession, root: str) -> DataFrame:
     return reports.extension_inventory(t["extensions"], t["namespaces"])
 
 
+def dashboard_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every report of each instance at its latest successful poll, one JSON document each below ``out``.
+
+    Only the rows of those polls are read into the reports.
+    """
+    checkpoint_root(spark)
+    polls = dashboard.latest_polls(_t(spark, root).raw("snapshots")).checkpoint()
+    t = Telemetry(spark, root, polls=polls)
+    duplicates = reports.duplicate_indexes(t.raw("index_defs"))
+    by_size = [-F.col("total_size_bytes")]
+    documents = dashboard.report_documents(polls, {
+        "queries": (reports.top_statements(t.raw("statements")).withColumn("calls_text", compact_number("calls")),
+                    [F.col("position")]),
+        "indexes": (reports.index_report(reports.index_usage(t["index_stats"]), duplicates), [F.col("idx_scan")]),
+        "duplicates": (duplicates, [F.col("schemaname"), F.col("relname"), F.col("indexes")]),
+        "tables": (reports.table_health_report(reports.table_health(t["table_stats"]), reports.cache_hit(t["table_io"])),
+                   by_size),
+        "locks": (locks.blocking_pairs(t["locks"], t["activity"]), [-F.col("wait_seconds")]),
+        "active": (reports.active_queries(t["activity"], t["snapshots"]), [F.col("query_start")]),
+        "sizes": (reports.table_sizes(t["table_stats"]), by_size),
+        "triggers": (reports.trigger_inventory(t["triggers"], t["relations"]),
+                     [F.col("schema_name"), F.col("table_name"), F.col("trigger_name")]),
+        "extensions": (reports.extension_inventory(t["extensions"], t["namespaces"]), [F.col("name")]),
+        "cache": (reports.buffer_cache_usage(t["buffers"], t["relations"], t["snapshots"]), [F.col("position")]),
+    }).checkpoint()
+    sinks.write_documents(documents, out or scratch_path(spark, "dashboard"), ["instance_id", "report"])
+    return documents
+
+
+# --- university registry ---------------------------------------------------------------------
+
+def university_bulk_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append the sound rows of ``registry_uploads`` to the tables below ``target`` (a fresh folder by default).
+
+    Rows that break a rule go to ``<target>/_quarantine`` with the reason.
+    Returns the old and the new key of every uploaded row.
+    """
+    target = target or scratch_path(spark, "registry")
+    checkpoint_root(spark)
+    tables = registry.uploaded_tables(spark.read.parquet(table_path(root, "registry_uploads")))
+    largest = {name: spark.read.parquet(f"{target}/{name}").agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+               for name in tables if sinks.table_exists(spark, f"{target}/{name}")}
+    rejected = registry.rejected_rows(tables)
+    keys = registry.new_keys(tables, rejected, largest).checkpoint()
+    for name, rows in registry.rekeyed_tables(tables, keys).items():
+        sinks.append_rows(rows, f"{target}/{name}")
+    sinks.append_rows(rejected, f"{target}/_quarantine")
+    return keys
+
+
 # --- lock blocking ---------------------------------------------------------------------------
 
 def _pairs(spark: SparkSession, root: str) -> DataFrame:

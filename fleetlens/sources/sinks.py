@@ -40,8 +40,7 @@ def write_anomaly_log(log: DataFrame, path: str) -> None:
 
     lines = log_line_json(log).toDF("value")
     spark = log.sparkSession
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+    if table_exists(spark, path):
         lines = lines.join(spark.read.text(path), "value", "left_anti")
     lines.write.mode("append").text(path)
 
@@ -51,9 +50,19 @@ def read_anomaly_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).options(timestampFormat=ISO_MICROS).json(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Bulk-append rows to a Parquet table."""
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_documents(df: DataFrame, path: str, names: list[str], text: str = "document") -> None:
+    """Write one UTF-8 text file for each row, in a folder named by its ``names``."""
+    df.select(*names, text).write.partitionBy(*names).text(path)

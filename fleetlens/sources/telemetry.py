@@ -69,20 +69,26 @@ def read_telemetry(spark: SparkSession, root: str, table: str, deduplicate: bool
 
 
 class Telemetry:
-    """Lazy accessor for the telemetry tables stored below one folder, optionally within a time window."""
+    """Lazy accessor for the telemetry tables stored below one folder.
 
-    def __init__(self, spark: SparkSession, root: str, deduplicate: bool = True, since=None, until=None):
+    Optionally only rows within a time window, or of the snapshots in ``polls``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, deduplicate: bool = True, since=None, until=None,
+                 polls: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.deduplicate = deduplicate
         self.since, self.until = since, until
+        self.polls = polls
 
     def __getitem__(self, table: str) -> DataFrame:
         df = self.raw(table)
         return distinct_rows(df, table) if self.deduplicate else df
 
     def raw(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.root, table, self.since, self.until)
+        rows = read_raw(self.spark, self.root, table, self.since, self.until)
+        return rows if self.polls is None else rows.join(self.polls, ["instance_id", "snapshot_ts"], "left_semi")
 
     def columns(self, table: str, *cols: str) -> DataFrame:
         """Distinct rows of only the key columns and ``cols``.

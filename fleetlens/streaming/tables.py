@@ -3,7 +3,8 @@
 Both apply :mod:`fleetlens.operators.maintenance` to each micro-batch of a
 change stream and commit the new table state as one version per batch id
 (:class:`~fleetlens.streaming.versioned.VersionedTable`), so every change is
-applied exactly once across restarts.
+applied exactly once across restarts.  Each change has a ``change_id``; one
+that arrives again, in the same or in a later micro-batch, is not applied again.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 from fleetlens.operators import maintenance
 from fleetlens.operators.numbering import number_in_order
-from fleetlens.streaming.versioned import VersionedTable
+from fleetlens.streaming.versioned import VersionedTable, append_batch, read_batches
 
 
 def _sort_key(order: list[str]):
@@ -36,10 +37,10 @@ class AuditTrail:
     def __init__(self, spark: SparkSession, root: str, order: list[str], change_schema: T.StructType,
                  key: str = "id", subject: str = "employee_id"):
         self.spark = spark
-        self.order = order
+        self.order = [*order, "change_id"]
         self.key = key
         self.subject = subject
-        self.extra = [c for c in order if c != "changed_at"]
+        self.extra = [c for c in self.order if c != "changed_at"]
         fields = [T.StructField("id", T.LongType()), T.StructField(subject, T.LongType()),
                   T.StructField("operation", T.StringType()), change_schema["changed_at"]]
         fields += [change_schema[c] for c in self.extra]
@@ -48,7 +49,7 @@ class AuditTrail:
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         rows = maintenance.audit_rows(changes, self.key).select(
             F.col("_changed").cast("bigint").alias(self.subject), F.col("op").alias("operation"), "changed_at",
-            *self.extra)
+            *self.extra).distinct()
         if rows.isEmpty():
             return
         prev = self.table.previous(batch_id)
@@ -59,7 +60,8 @@ class AuditTrail:
         settled = prev.where(_sort_key(self.order) < first_new)
         moved = prev.where(_sort_key(self.order) >= first_new).drop("id")
         start = settled.agg(F.count(F.lit(1)) + 1).scalar()
-        renumbered = number_in_order(moved.unionByName(rows), self.order, start)
+        # a repeated change has the place of its first arrival, so that one is among the moved rows
+        renumbered = number_in_order(moved.unionByName(rows).distinct(), self.order, start)
         self.table.commit(settled.unionByName(renumbered.select(*settled.columns)), batch_id)
 
     def current(self) -> DataFrame:
@@ -74,12 +76,16 @@ class CountTable:
         self.spark = spark
         self.initial = initial
         self.key, self.count_col, self.group_key = key, count_col, group_key
-        self.table = VersionedTable(spark, root, initial.schema)
+        self.table = VersionedTable(spark, f"{root}/counts", initial.schema)
+        self.applied = f"{root}/applied"
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         prev = self.table.previous(batch_id)
         base = self.initial if prev is None else prev
-        deltas = maintenance.count_deltas(changes, self.group_key)
+        append_batch(changes.select("change_id").distinct(), self.applied, batch_id)
+        earlier = read_batches(self.spark, self.applied, changes.select("change_id").schema, before=batch_id)
+        fresh = changes.dropDuplicates(["change_id"]).join(earlier, "change_id", "left_anti")
+        deltas = maintenance.count_deltas(fresh, self.group_key)
         self.table.commit(maintenance.apply_count_deltas(base, deltas, self.key, self.count_col, self.group_key),
                           batch_id)
 

@@ -145,9 +145,10 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.parquet(f"{root.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All rows stored by :func:`append_batch` so far (completed attempts only)."""
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """All rows stored by :func:`append_batch` so far, or by the batches ``before`` one (completed attempts only)."""
     try:
-        return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+        rows = spark.read.schema(schema).parquet(root)
+        return (rows if before is None else rows.where(F.col("batch") < before)).select(*schema.fieldNames())
     except AnalysisException:
         return spark.createDataFrame([], schema)

@@ -25,7 +25,8 @@ DATE_COLUMN = SNAPSHOT_DATE
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    """Overwrite the days in ``df``; its rows are gathered by day first, so that a day has few files."""
+    df.hint("rebalance", DATE_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(DATE_COLUMN).parquet(path)
 
 

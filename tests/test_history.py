@@ -44,6 +44,8 @@ def test_snapshot_ingest_counts_and_rerun(spark, odd, tmp_path):
     assert_same_rows(first, odd, q.SNAPSHOT_INGEST_SQL)
     again = jobs.snapshot_ingest(spark, odd, target)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+    for table in (tmp_path / "clean").glob("*.parquet"):
+        assert all(len(list(day.glob("*.parquet"))) == 1 for day in table.glob("snapshot_date=*")), table
     # the cleaned tables read back without repeats or orphans and with unchanged columns
     clean = jobs.table_health(spark, target)
     raw = jobs.table_health(spark, odd)

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import atexit
+import os
 import re
+import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.shingles import mix, rolling_shingles, word_hashes
+from fleetlens.llm.staging import staged
 
 #: Words, and runs of other marks, as the terms of the language model.
 TERM = re.compile(r"\w+|[^\w\s]+")
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-#: Hashed n-grams (of one and two terms) are counted in so many buckets.
-BUCKETS = 1 << 16
+#: Hashed n-grams (of one and two terms) are counted in buckets, and so many of these form one row of the model.
+BLOCK = 1 << 16
+#: N-grams that a task gathers before it adds them up.
+GATHERED = 1 << 22
 #: Length of the windows in which repeated words are counted.
 WINDOW = 8
 
@@ -49,58 +56,116 @@ def _repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(covered) > 0).sum())
 
 
-def ngram_buckets(text: str) -> np.ndarray:
+def ngram_buckets(text: str, buckets: int) -> np.ndarray:
     """The bucket of every term and of every two neighbouring terms, in lower case."""
     terms = TERM.findall(text.lower())
     single = np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms))
     pairs = mix(single[:-1] * np.uint64(3) + single[1:])
-    return (np.concatenate([single, pairs]) % np.uint64(BUCKETS)).astype(np.int64)
+    return (np.concatenate([single, pairs]) % np.uint64(buckets)).astype(np.int64)
+
+
+def bucket_count(trusted_ngrams: int) -> int:
+    """A power of two with a bucket or more for each n-gram of the trusted text.
+
+    The raw counts are scaled to as many n-grams as the trusted text has.  So
+    this number, not the size of the raw text, says how much strangers in the
+    same bucket weigh.
+    """
+    return max(BLOCK, 1 << max(0, trusted_ngrams - 1).bit_length())
 
 
 def likelihood_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     most_trusted: int = 20_000) -> np.ndarray:
+                     most_trusted: int = 20_000) -> str:
     """Per bucket: how much likelier its n-grams are in trusted text than in raw text, as a logarithm.
 
     Both are multinomials over the hashed n-grams, smoothed by one n-gram more
     in each bucket of the trusted text and as much in proportion in the raw
     one.  The raw one counts all of ``docs``.  The trusted one counts the
     documents named by ``trusted(doc_id)``, but for ``most_trusted`` of them at
-    most: those whose hashed ids are smallest.  Each task adds up its own rows,
-    and what reaches the driver is one pair of sums for each bucket.
+    most: those whose hashed ids are smallest.
+
+    The counts are a table with one row for each :data:`BLOCK` of buckets.  The
+    result is the name of a file of 32-bit numbers that all executors get.  The
+    driver writes it block by block and never holds the whole.
     """
     chosen = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct() \
         .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(most_trusted)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text is not null") \
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left") \
         .select("text", F.col("trusted_id").isNotNull().alias("is_trusted"))
-    sums = rows.mapInArrow(_count, "bucket int, raw long, target long").groupBy("bucket") \
-        .agg(F.sum("raw"), F.sum("target")).collect()
-    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for bucket, *counts in sums:
-        raw[bucket], target[bucket] = counts
-    return log_ratio(raw, target)
+    buckets = bucket_count(rows.where("is_trusted").mapInArrow(_sizes, "n long").agg(F.sum("n")).first()[0] or 0)
+    counts = staged(rows.mapInArrow(lambda b: _count(b, buckets), "block int, at array<int>, raw array<int>, target array<int>")
+                    .repartition("block").mapInArrow(_add_up, "block int, raw binary, target binary, n_raw long, n_target long"),
+                    "ngram_counts")
+    n_raw, n_target = counts.agg(F.sum("n_raw"), F.sum("n_target")).first()
+    scale = (n_target or 0) / max(1, n_raw or 0)
+    ratios = counts.select("block", F.arrow_udf(lambda raw, target: pa.array(
+        [log_ratio(_numbers(r), _numbers(t), scale).astype(np.float32).tobytes() for r, t in zip(raw, target)]), "binary")("raw", "target"))
+    handle, path = tempfile.mkstemp(prefix="ngram-ratios-")
+    atexit.register(os.remove, path)
+    with os.fdopen(handle, "wb") as file:
+        file.truncate(4 * buckets)
+        for block, values in ratios.toLocalIterator():
+            file.seek(4 * BLOCK * block)
+            file.write(values)
+    docs.sparkSession.sparkContext.addFile(path)
+    return os.path.basename(path)
+
+
+def log_ratio(raw: np.ndarray, target: np.ndarray, scale: float) -> np.ndarray:
+    """Log ratio of the two rates of each bucket; a bucket with little evidence comes close to 0."""
+    return np.log((target + 1) / (raw * scale + 1))
 
 
-def log_ratio(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log ratio of the two rates of each bucket; a bucket with little evidence comes close to 0."""
-    expected = raw * (target.sum() / max(1.0, raw.sum()))
-    return np.log((target + 1) / (expected + 1))
+def _numbers(value: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, BUCKETS), np.int64)
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text, is_trusted in zip(batch.column(0), batch.column(1)):
-            found = ngram_buckets(text.as_py())
-            np.add.at(counts[0], found, 1)
-            if is_trusted.as_py():
-                np.add.at(counts[1], found, 1)
-    used = np.nonzero(counts[0])[0]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used.astype(np.int32)), pa.array(counts[0][used]), pa.array(counts[1][used])], ["bucket", "raw", "target"])
+        yield pa.RecordBatch.from_arrays([pa.array([len(ngram_buckets(t.as_py(), BLOCK)) for t in batch.column(0)], pa.int64())], ["n"])
 
 
-def judge(text: Column, ratio: np.ndarray, least_score: float = -0.5, least_words: int = 20,
+def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    gathered, size = [], 0
+    for batch in batches:
+        for text, is_trusted in zip(batch.column(0), batch.column(1)):
+            gathered.append(2 * ngram_buckets(text.as_py(), buckets) + is_trusted.as_py())
+            size += len(gathered[-1])
+            if size >= GATHERED:
+                yield _blocks(np.concatenate(gathered))
+                gathered, size = [], 0
+    if size:
+        yield _blocks(np.concatenate(gathered))
+
+
+def _blocks(found: np.ndarray) -> pa.RecordBatch:
+    """One row for each block: its used buckets, and how often raw and trusted text have them."""
+    found.sort()
+    firsts = np.flatnonzero(np.diff(found >> 1, prepend=-1))
+    used = found[firsts] >> 1
+    raw, target = np.diff(firsts, append=len(found)), np.add.reduceat(found & 1, firsts)
+    starts = np.flatnonzero(np.diff(used // BLOCK, prepend=-1))
+    offsets = pa.array(np.append(starts, len(used)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(c.astype(np.int32))) for c in (used % BLOCK, raw, target)]
+    return pa.RecordBatch.from_arrays([pa.array((used[starts] // BLOCK).astype(np.int32)), *lists], ["block", "at", "raw", "target"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = {}
+    for batch in batches:
+        for block, at, raw, target in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+            total = sums.setdefault(block, np.zeros((2, BLOCK), np.int64))
+            places = at.values.to_numpy()  # each bucket once
+            total[0, places] += raw.values.to_numpy()
+            total[1, places] += target.values.to_numpy()
+    for block, (raw, target) in sums.items():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block], pa.int32()), pa.array([raw.tobytes()]), pa.array([target.tobytes()]),
+             pa.array([int(raw.sum())]), pa.array([int(target.sum())])], ["block", "raw", "target", "n_raw", "n_target"])
+
+
+def judge(text: Column, ratio: str, least_score: float = -0.5, least_words: int = 20,
           most_repeated_percent: int = 30) -> Column:
     """A struct of the :data:`STATISTICS`, ``base_failed``, ``score`` and ``kept`` for a text.
 
@@ -114,7 +179,8 @@ def judge(text: Column, ratio: np.ndarray, least_score: float = -0.5, least_word
     def measure(texts: pa.Array) -> pa.Array:
         rows = [t.as_py() or "" for t in texts]
         counts = np.array([text_statistics(t) for t in rows], np.int64).reshape(-1, len(STATISTICS))
-        scores = np.array([ratio[found].mean() if len(found := ngram_buckets(t)) else 0.0 for t in rows], float)
+        ratios = np.memmap(SparkFiles.get(ratio), np.float32, "r")
+        scores = np.array([ratios[found].mean(dtype=float) if len(found := ngram_buckets(t, len(ratios))) else 0.0 for t in rows], float)
         failed = (counts[:, 0] < least_words) | (100 * counts[:, 4] > most_repeated_percent * counts[:, 0])
         return pa.StructArray.from_arrays(
             [*map(pa.array, counts.T.copy()), pa.array(failed), pa.array(scores), pa.array(~failed & (scores >= least_score))],

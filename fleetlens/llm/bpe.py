@@ -111,7 +111,7 @@ class WordTokenizer:
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"])
         self.labels = {i: t for t, i in [*self.automaton.ids.items(), *self.special.items()]}
-        self.characters = _byte_characters()
+        self.characters = byte_characters()
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -147,7 +147,7 @@ class WordTokenizer:
         return " ".join(map(self.labels.__getitem__, ids))
 
 
-def _byte_characters() -> dict[int, int]:
+def byte_characters() -> dict[int, int]:
     """The printable character that stands for each byte: itself, or one from 256 on for the others in turn."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in plain]

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (bpe, exact_dedup, line_dedup, main_text, mixing, near_dedup, passage_dedup, secret_scan,
-                           url_filter)
+from fleetlens.llm import (bpe, exact_dedup, hard_negatives, language, line_dedup, main_text, mixing, near_dedup,
+                           passage_dedup, secret_scan, token_alignment, url_filter)
 from fleetlens.llm import quality as rules
 from fleetlens.sources.telemetry import table_path
 
@@ -45,9 +45,9 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, root, "documents"))
 
 
-def tokenizer_path() -> str:
-    """The word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer, by default the word-level one, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
@@ -108,3 +108,32 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that ``documents`` nearly repeat from an earlier one."""
     return passage_dedup.shared_passages(_table(spark, root, "documents"))
+
+
+def token_links(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer go together in each of the ``documents``."""
+    return token_alignment.Alignment(_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                     tokenizer_path("piece_bpe_32k.model")).documents()
+
+
+def negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for each hundredth of the ``embeddings`` and its closest rows of the same label.
+
+    Every seventh label is wrong by one on purpose, and components are whole
+    numbers of 1/256, so that scores are exact.
+    """
+    rows = _table(spark, root, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    clean = rows.where(F.col("label").isNotNull() & F.coalesce(finite, F.lit(False))) \
+        .select("vec_id", label.alias("label"), whole.alias("vector"))
+    return hard_negatives.mine(clean, F.col("vec_id") % 100 == 0)
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each of the ``documents``, learned from three quarters of them."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.learn(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")

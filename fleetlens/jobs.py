@@ -407,27 +407,20 @@ def plan_changes(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streaming monitor -----------------------------------------------------------------------
 
-def anomaly_monitor_stream(spark: SparkSession, root: str, state_dir: str | None = None,
-                           log_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+def anomaly_monitor_stream(spark: SparkSession, root: str, work_dir: str | None = None,
+                           log_dir: str | None = None) -> DataFrame:
     """Run the streaming monitor over the snapshot files below ``root`` until they are all processed.
 
     Returns the anomaly log as written.  Pass the same folders again to resume
     a stopped monitor; new snapshot files are picked up where it stopped.
     """
-    from fleetlens.streaming.monitor import Monitor, run_monitor
+    from fleetlens.streaming.monitor import Monitor
 
-    monitor = Monitor(spark, root, state_dir or scratch_path(spark, "monitor_state"),
-                      log_dir or scratch_path(spark, "anomaly_log"))
+    monitor = Monitor(spark, root, work_dir or scratch_path(spark, "monitor"), log_dir or scratch_path(spark, "anomaly_log"))
     # a stream reads folders only: the table's own if it is one, else its file by name
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, "snapshots"))
     is_folder = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
-    query = run_monitor(spark, root, table_path(root, "snapshots") if is_folder else root, monitor,
-                        checkpoint_dir or scratch_path(spark, "monitor_checkpoint"),
-                        glob=None if is_folder else "snapshots.parquet")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    monitor.catch_up(table_path(root, "snapshots") if is_folder else root, glob=None if is_folder else "snapshots.parquet")
     return monitor.current_log()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.anomalies import K, collected_snapshots
+from fleetlens.sources.sinks import JSON_OPTIONS
 
 
 def latest_polls(snapshots: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def report_documents(polls: DataFrame, reports: dict[str, tuple[DataFrame, list[
     """
     parts = []
     for name, (rows, order) in reports.items():
-        row = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+        row = F.to_json(F.struct(*rows.columns), JSON_OPTIONS)
         listed = rows.select(*K, F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)], row.alias("json")).alias("row")) \
             .groupBy(*K).agg(F.sort_array(F.collect_list("row")).alias("rows"))
         parts.append(polls.join(listed, K, "left").select(

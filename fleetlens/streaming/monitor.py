@@ -1,39 +1,35 @@
-"""The continuous anomaly monitor as a Structured Streaming query.
+"""The continuous anomaly monitor, as two streaming queries.
 
 Snapshot rows arrive as files; the collector writes a snapshot's ``snapshots``
 row after the other tables, so a key is analysed once its ``snapshots`` row
-has arrived.  Each micro-batch
-
-1. takes the batch's snapshot keys and reads the other tables' rows for just
-   those keys (the batch's time range is pushed down to the Parquet scan,
-   then a semi join keeps the keys),
-2. runs the eight rules and the severity gate,
-3. folds the events into the repeat-suppression state
-   (:class:`~fleetlens.streaming.suppression.SuppressionState`),
-4. stores the batch's poll errors, which bypass gate and suppression, and
-5. writes the anomaly log as UTF-8 JSON lines, one folder per UTC day
-   (:class:`~fleetlens.streaming.versioned.DayVersionedTable`): only the days
-   from the earliest line the batch can change are written again, into a
-   fresh attempt folder, and the earlier days are carried over.  A replayed
-   batch writes a fresh copy instead of appending twice, and a late snapshot
-   corrects the lines it affects.
-
-Progress and all state live below the checkpoint and state folders, so the
-query can be stopped and restarted without lost or repeated lines.
+has arrived.
+
+1. The *analysis* takes the snapshot keys of a micro-batch, reads the other
+   tables' rows for just those keys (the batch's time range is pushed down to
+   the Parquet scan, then a semi join keeps the keys), runs the eight rules and
+   the severity gate, and appends the events and the poll errors to a folder.
+   A batch that runs again after a failure appends them again.
+2. The *log* reads that folder as a stream, removes repeats of events, also
+   those that were appended twice, with Spark's keyed state, and appends lines
+   of UTF-8 JSON.  Poll errors are never suppressed.
+
+A late snapshot can turn a line into a repeat.  The log then gets one more line,
+equal to the first but with ``"withdrawn": true``; no file is written again.
+:meth:`Monitor.current_log` has the lines that still hold.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.expressions import utc_date
 from fleetlens.operators import anomalies, locks, reports
 from fleetlens.schemas import schema_of
 from fleetlens.sources import sinks
 from fleetlens.sources.telemetry import Telemetry, distinct_rows
-from fleetlens.streaming.suppression import EVENT_SCHEMA, UNCHANGED, SuppressionState
-from fleetlens.streaming.versioned import DayVersionedTable, append_batch, read_batches
+from fleetlens.streaming.suppression import EVENT_SCHEMA, emission_changes, remaining_events, use_keyed_state
 
 K = ["instance_id", "snapshot_ts"]
 
@@ -50,77 +46,79 @@ class KeyedTelemetry(Telemetry):
 
 
 def batch_events(spark: SparkSession, root: str, snapshots: DataFrame,
-                 thresholds: anomalies.Thresholds, minimum: str) -> tuple[DataFrame, DataFrame]:
+                 thresholds: anomalies.Thresholds, minimum: str) -> DataFrame:
     """Gated rule events and poll errors for the snapshot rows of one micro-batch."""
     snaps = distinct_rows(snapshots, "snapshots")
     span = snaps.agg(F.min("snapshot_ts").alias("lo"), F.max("snapshot_ts").alias("hi")).first()
-    keys = snaps.select(*K)
-    t = KeyedTelemetry(spark, root, keys, span["lo"], span["hi"])
+    t = KeyedTelemetry(spark, root, snaps.select(*K), span["lo"], span["hi"])
     events = anomalies.detect_anomalies(
         snaps, locks.blocking_pairs(t["locks"], t["activity"]), reports.active_queries(t["activity"], snaps),
         reports.table_health(t["table_stats"]), reports.cache_hit(t["table_io"]),
         reports.duplicate_indexes(t["index_defs"]), reports.index_usage(t["index_stats"]),
         reports.table_sizes(t["table_stats"]), thresholds)
-    return anomalies.gate_severity(events, minimum), anomalies.monitoring_errors(snaps)
+    return anomalies.gate_severity(events, minimum).unionByName(anomalies.monitoring_errors(snaps))
 
 
 class Monitor:
-    """State of one anomaly monitor: suppression state, stored poll errors and log versions."""
+    """One anomaly monitor: the telemetry it reads, its working folder and its log folder.
 
-    def __init__(self, spark: SparkSession, telemetry_root: str, state_dir: str, log_dir: str,
+    Everything a restart needs lies below ``work_dir`` (checkpoints and found
+    events) and ``log_dir``; start a monitor with the same folders to go on.
+    """
+
+    def __init__(self, spark: SparkSession, telemetry_root: str, work_dir: str, log_dir: str,
                  thresholds: anomalies.Thresholds = anomalies.Thresholds(), minimum: str = "warning",
                  repeat_seconds: float = 300):
         self.spark = spark
         self.root = telemetry_root
-        self.state_dir = state_dir.rstrip("/")
+        self.work_dir = work_dir.rstrip("/")
         self.log_dir = log_dir.rstrip("/")
         self.thresholds = thresholds
         self.minimum = minimum
-        self.suppression = SuppressionState(spark, f"{self.state_dir}/suppression", repeat_seconds)
-        self.log = DayVersionedTable(spark, self.log_dir, sinks.LOG_SCHEMA, fmt="text")
-
-    def _errors(self) -> DataFrame:
-        return read_batches(self.spark, f"{self.state_dir}/errors", EVENT_SCHEMA).dropDuplicates(K)
-
-    def process(self, snapshots: DataFrame, batch_id: int) -> None:
-        if snapshots.isEmpty():
-            return
-        events, errors = batch_events(self.spark, self.root, snapshots, self.thresholds, self.minimum)
-        errors = errors.checkpoint()
-        first_error = errors.agg(F.min(utc_date("snapshot_ts"))).first()[0]
-        append_batch(errors, f"{self.state_dir}/errors", batch_id)
-        changed = self.suppression.apply(events, batch_id)
-        starts = ([] if changed is UNCHANGED else [changed]) + ([] if first_error is None else [first_error])
-        if not starts:
-            return
-        previous = self.log.latest(before=batch_id)
-        first = None if previous is None or None in starts else min(starts)
-        emitted = self.suppression.rows_from(first).select(*EVENT_SCHEMA.fieldNames())
-        stored_errors = self._errors()
-        if first is not None:
-            stored_errors = stored_errors.where(utc_date("snapshot_ts") >= F.lit(first))
-        log = anomalies.anomaly_log(emitted, stored_errors).withColumn("day", utc_date("timestamp"))
-        self.log.commit(anomalies.log_line_json(log, ("day",)).checkpoint(), "day", batch_id, first, previous)
-
-    def current_log_paths(self) -> list[str]:
-        """The day folders of JSON lines that make up the current log."""
-        return [p for _, p in self.log.segments(self.log.latest())]
+        self.repeat_seconds = repeat_seconds
+
+    def _analyse(self, snapshots: DataFrame, _: int) -> None:
+        if not snapshots.isEmpty():
+            batch_events(self.spark, self.root, snapshots, self.thresholds, self.minimum) \
+                .write.mode("append").parquet(f"{self.work_dir}/events")
+
+    def start_analysis(self, snapshot_source: str, files_per_batch: int | None = None, glob: str | None = None,
+                       **trigger) -> StreamingQuery:
+        """Analyse the snapshot files that arrive in ``snapshot_source``; ``trigger`` as in ``DataStreamWriter.trigger``."""
+        reader = self.spark.readStream.schema(schema_of("snapshots"))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if glob:
+            reader = reader.option("pathGlobFilter", glob)
+        writer = reader.parquet(snapshot_source).writeStream.foreachBatch(self._analyse)
+        return _started(writer, f"{self.work_dir}/analysis", trigger)
+
+    def start_log(self, **trigger) -> StreamingQuery:
+        """Write the log lines of the events that the analysis finds."""
+        use_keyed_state(self.spark)
+        sinks.create_folder(self.spark, f"{self.work_dir}/events")
+        events = self.spark.readStream.schema(EVENT_SCHEMA).parquet(f"{self.work_dir}/events")
+        changes = emission_changes(events, self.repeat_seconds, never_suppressed=("monitoring_error",))
+        lines = anomalies.log_line_json(changes.withColumnRenamed("snapshot_ts", "timestamp"), ("change",))
+        withdrawn = F.concat(F.expr("substring(value, 1, length(value) - 1)"), F.lit(',"withdrawn":true}'))
+        writer = lines.select(F.when(F.col("change") > 0, F.col("value")).otherwise(withdrawn).alias("value")) \
+            .writeStream.format("text").option("path", self.log_dir)
+        return _started(writer, f"{self.work_dir}/log", trigger)
+
+    def catch_up(self, snapshot_source: str, **options) -> None:
+        """Analyse and log all snapshots that have arrived so far, then stop."""
+        self.start_analysis(snapshot_source, availableNow=True, **options).awaitTermination()
+        self.start_log(availableNow=True).awaitTermination()
 
     def current_log(self) -> DataFrame:
-        return self.log.read(self.log.latest())
-
-
-def run_monitor(spark: SparkSession, telemetry_root: str, snapshot_source: str, monitor: Monitor,
-                checkpoint_dir: str, files_per_batch: int | None = None, glob: str | None = None,
-                trigger_seconds: float | None = None):
-    """Start the monitor over snapshot files arriving in ``snapshot_source``; returns the StreamingQuery."""
-    reader = spark.readStream.schema(schema_of("snapshots"))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    writer = reader.parquet(snapshot_source).writeStream.option("checkpointLocation", checkpoint_dir) \
-        .foreachBatch(lambda df, batch_id: monitor.process(df, batch_id))
-    if trigger_seconds:
-        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+        """The log lines that are not withdrawn."""
+        schema = T.StructType([*sinks.LOG_SCHEMA.fields, T.StructField("withdrawn", T.BooleanType())])
+        change = F.when(F.col("withdrawn"), -1).otherwise(1)
+        lines = sinks.read_report(self.spark, self.log_dir, schema)
+        return remaining_events(lines.withColumnRenamed("timestamp", "snapshot_ts").withColumn("change", change)) \
+            .withColumnRenamed("snapshot_ts", "timestamp").select(*sinks.LOG_SCHEMA.fieldNames())
+
+
+def _started(writer, checkpoint: str, trigger: dict) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()

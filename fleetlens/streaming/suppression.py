@@ -1,139 +1,157 @@
 """Repeat suppression kept across micro-batches, with arrival in any order.
 
-Late rows can arrive days after newer ones, and a late event can change
-which later events are repeats, so an append-only output could not match the
-suppression over the whole history.  The stream therefore keeps two tables
-in its state folder:
-
-* an event store: every arriving event, in a fresh folder per batch attempt,
-  partitioned by event day so that a batch reads only the days from its
-  earliest affected emission on;
-* the emitted set: a :class:`~fleetlens.streaming.versioned.DayVersionedTable`,
-  whose versions rewrite only the days from a batch's earliest affected
-  emission on.
-
-For each key touched by a batch, emissions before the key's last emission
-that precedes the batch's earliest new time are final.  Only the suffix from
-that emission on is recomputed with the parallel chain search of
-:mod:`fleetlens.operators.suppression`; for data that arrives in order the
-suffix is just the last ``repeat`` seconds of the key.
+Late events can arrive days after newer ones, and a late event can change
+which later events are repeats.  So the stream does not write the events that
+remain, but changes to them: a row with ``change`` 1 adds an event and one with
+-1 withdraws it again.  Rows are only ever appended; :func:`remaining_events`
+sums them up.
+
+Spark's keyed state holds the times of each event (instance and content) by
+day, with a mark for those that were emitted.  New times are put in place, and
+the rule (see :mod:`fleetlens.operators.suppression`) runs again from the last
+emission before them until it meets an emission that it also made before: from
+there on nothing changes.  Events that come in order touch their latest day
+alone.  A time that arrives again changes nothing, so a source may deliver rows
+twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
+from bisect import bisect_left, insort
+from collections.abc import Iterable, Iterator
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from fleetlens.operators.anomalies import EVENT_COLUMNS, fingerprint
-from fleetlens.operators.suppression import KEY, emitted_times
-from fleetlens.streaming.versioned import DayVersionedTable
+from fleetlens.operators.suppression import KEY
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("instance_id", T.StringType()), T.StructField("snapshot_ts", T.TimestampType()),
     T.StructField("type", T.StringType()), T.StructField("severity", T.StringType()),
     T.StructField("message", T.StringType()), T.StructField("details", T.StringType()),
 ])
-STORED_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [
-    T.StructField("fingerprint", T.StringType()), T.StructField("t", T.LongType())])
-
-
-class SuppressionState:
-    """Event store plus versioned emitted set below one state folder."""
-
-    def __init__(self, spark: SparkSession, root: str, repeat_seconds: float = 300):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.repeat_seconds = repeat_seconds
-        self.emitted = DayVersionedTable(spark, f"{self.root}/emitted", STORED_SCHEMA)
-
-    def keyed(self, events: DataFrame) -> DataFrame:
-        return events.select(*EVENT_COLUMNS).withColumn("fingerprint", fingerprint()) \
-            .withColumn("t", F.unix_micros("snapshot_ts"))
-
-    def apply(self, events: DataFrame, batch_id: int):
-        """Fold one micro-batch of events into the state.
-
-        Returns :data:`UNCHANGED` for an empty batch, else the first day whose
-        emitted rows were rewritten (None when all of them were).
-
-        Per touched key the recomputation starts at ``lo``: its last emission
-        before the batch's earliest new time, or that earliest time itself
-        when nothing was emitted before it (then all of the key's events are
-        later).  Emissions before ``lo`` cannot change.
-        """
-        new = self.keyed(events).dropDuplicates(KEY + ["t"])
-        if new.isEmpty():
-            return UNCHANGED
-        path = f"{self.root}/events/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        new.withColumn("day", _day_of("t")).write.partitionBy("day").parquet(path)
-        new = self.spark.read.parquet(path).select(*STORED_SCHEMA.fieldNames())
-        previous = self.emitted.latest(before=batch_id)
-        earliest_new = new.groupBy(*KEY).agg(F.min("t").alias("tmin"))
-        prev = self.emitted.read(previous)
-        last_final = prev.join(earliest_new, KEY).where(F.col("t") < F.col("tmin")) \
-            .groupBy(*KEY).agg(F.max("t").alias("lo"))
-        bound = earliest_new.join(last_final, KEY, "left") \
-            .select(*KEY, F.coalesce("lo", "tmin").alias("lo")).checkpoint()
-        lo_min = bound.agg(F.min("lo")).first()[0]
-        from_day = None if previous is None else _date_of(lo_min)
-        keep = self.emitted.read(previous, from_day).join(bound, KEY, "left") \
-            .where(F.col("lo").isNull() | (F.col("t") < F.col("lo"))).select(*STORED_SCHEMA.fieldNames())
-        suffix = self._store_from(lo_min).join(bound, KEY) \
-            .where(F.col("t") >= F.col("lo")).drop("lo").dropDuplicates(KEY + ["t"]).checkpoint()
-        chosen = emitted_times(suffix.select(*KEY, "t"), self.repeat_seconds)
-        fresh = suffix.join(chosen, KEY + ["t"], "left_semi")
-        result = keep.unionByName(fresh).withColumn("day", _day_of("t")).checkpoint()
-        self.emitted.commit(result, "day", batch_id, from_day, previous)
-        return from_day
-
-    def rows_from(self, from_day=None) -> DataFrame:
-        """Current emitted events (all stored columns) of the days from ``from_day`` on."""
-        return self.emitted.read(self.emitted.latest(), from_day)
-
-    def _store_from(self, lo: int | None) -> DataFrame:
-        """Stored events, pruned to the days from ``lo`` (microseconds) on; the store is partitioned by day."""
-        try:
-            store = self.spark.read.parquet(f"{self.root}/events")
-        except AnalysisException:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        if lo is not None:
-            store = store.where(F.col("day") >= F.lit(_date_of(lo)))
-        return store.select(*STORED_SCHEMA.fieldNames())
-
-    def current(self) -> DataFrame:
-        return self.rows_from(None).select(*EVENT_COLUMNS)
-
-
-# Returned by SuppressionState.apply when a batch holds no events.
-UNCHANGED = object()
-
-
-def _day_of(micros: str):
-    return F.date_from_unix_date(F.floor(F.col(micros) / F.lit(86_400_000_000)).cast("int"))
-
-
-def _date_of(micros: int) -> dt.date:
-    return dt.date(1970, 1, 1) + dt.timedelta(days=micros // 86_400_000_000)
-
-
-def run_suppression_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
-                           repeat_seconds: float = 300, files_per_batch: int | None = None,
-                           glob: str | None = None):
-    """Start a query that suppresses repeats of event files arriving in ``source_dir``.
-
-    Returns the running :class:`~pyspark.sql.streaming.StreamingQuery`; the
-    emitted events are ``SuppressionState(spark, state_dir).current()``.
+CHANGE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("change", T.IntegerType())])
+CONTENT = ["type", "severity", "message", "details"]
+DAY = 86_400_000_000
+
+
+class History:
+    """Times of one event by day, each with a mark for an emission, read from and written to a store of bytes.
+
+    ``read(day)`` gives a day's bytes, and :attr:`changed` names the days to write back.
+    """
+
+    def __init__(self, days: Iterable[int], read):
+        self.days = sorted(days)
+        self.read = read
+        self.times: dict[int, list[int]] = {}
+        self.emitted: dict[int, set[int]] = {}
+        self.changed: set[int] = set()
+
+    def load(self, day: int) -> tuple[list[int], set[int]]:
+        if day not in self.times:
+            known = np.frombuffer(self.read(day), np.int64) if day in self.days else np.empty(0, np.int64)
+            self.times[day] = (known >> 1).tolist()
+            self.emitted[day] = set((known[known & 1 == 1] >> 1).tolist())
+        return self.times[day], self.emitted[day]
+
+    def packed(self, day: int) -> bytes:
+        times, emitted = self.load(day)
+        return np.array([t << 1 | (t in emitted) for t in times], np.int64).tobytes()
+
+    def add(self, times: Iterable[int], repeat: int) -> list[tuple[int, int]]:
+        """Put new times in place; returns ``(time, change)`` for every emission that this adds or withdraws."""
+        fresh = []
+        for t in sorted(set(times)):
+            known, _ = self.load(t // DAY)
+            at = bisect_left(known, t)
+            if at == len(known) or known[at] != t:
+                known.insert(at, t)
+                fresh.append(t)
+                self.changed.add(t // DAY)
+                if t // DAY not in self.days:
+                    insort(self.days, t // DAY)
+        return self._emit_again(fresh[0], fresh[-1], repeat) if fresh else []
+
+    def _emit_again(self, first: int, last_new: int, repeat: int) -> list[tuple[int, int]]:
+        last, changes = self._last_emission(first), []
+        for day in self.days[bisect_left(self.days, first // DAY):]:
+            times, emitted = self.load(day)
+            for t in times[bisect_left(times, first):]:
+                emits = last is None or t - last >= repeat
+                if emits != (t in emitted):
+                    changes.append((t, 1 if emits else -1))
+                    emitted.symmetric_difference_update([t])
+                    self.changed.add(day)
+                elif emits and t > last_new:
+                    return changes
+                if emits:
+                    last = t
+        return changes
+
+    def _last_emission(self, before: int) -> int | None:
+        for day in reversed(self.days[:bisect_left(self.days, before // DAY + 1)]):
+            earlier = [t for t in self.load(day)[1] if t < before]
+            if earlier:
+                return max(earlier)
+        return None
+
+
+class RepeatFilter(StatefulProcessor):
+    """The changes to the remaining events of one instance and content."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getMapState("times", "day long", "times binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        rows = list(rows)
+        days = [d[0] for d in self.state.keys()] if self.state.exists() else []
+        history = History(days, lambda day: self.state.getValue((day,))[0])
+        for t, change in history.add((r.t for r in rows), rows[0].repeat):
+            yield Row(instance_id=key[0], t=t, **{c: rows[0][c] for c in CONTENT}, change=change)
+        for day in history.changed:
+            self.state.updateValue((day,), (history.packed(day),))
+
+    def close(self) -> None:
+        pass
+
+
+def emission_changes(events: DataFrame, repeat_seconds: float = 300, never_suppressed: tuple[str, ...] = ()) -> DataFrame:
+    """Changes to the remaining events of a stream of ``events``; types in ``never_suppressed`` always remain."""
+    repeat = F.when(F.col("type").isin(*never_suppressed), 0).otherwise(int(round(repeat_seconds * 1_000_000)))
+    keyed = events.select(*EVENT_COLUMNS, fingerprint().alias("fingerprint"), F.unix_micros("snapshot_ts").alias("t"),
+                          repeat.cast("long").alias("repeat")).drop("snapshot_ts")
+    fields = "instance_id string, t long, type string, severity string, message string, details string, change int"
+    return keyed.groupBy(*KEY).transformWithState(RepeatFilter(), fields, "Append", "None") \
+        .select("instance_id", F.timestamp_micros("t").alias("snapshot_ts"), *CONTENT, "change")
+
+
+def remaining_events(changes: DataFrame) -> DataFrame:
+    """The events that are not withdrawn."""
+    added = F.max(F.when(F.col("change") > 0, F.struct(*CONTENT))).alias("content")
+    return changes.withColumn("fingerprint", fingerprint()).groupBy(*KEY, "snapshot_ts") \
+        .agg(added, F.sum("change").alias("n")).where("n > 0").select("instance_id", "snapshot_ts", "content.*")
+
+
+def use_keyed_state(spark: SparkSession) -> None:
+    """Keep the state of streams in RocksDB, as Spark's keyed state needs."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def run_suppression_stream(spark: SparkSession, source_dir: str, changes_dir: str, checkpoint_dir: str,
+                           repeat_seconds: float = 300, files_per_batch: int | None = None) -> StreamingQuery:
+    """Start a query that writes the :func:`emission_changes` of event files arriving in ``source_dir``.
+
+    The remaining events are ``remaining_events(spark.read.schema(CHANGE_SCHEMA).parquet(changes_dir))``.
     """
+    use_keyed_state(spark)
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    state = SuppressionState(spark, state_dir, repeat_seconds)
-    return reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint_dir) \
-        .foreachBatch(lambda df, batch_id: state.apply(df, batch_id)).start()
+    return emission_changes(reader.parquet(source_dir), repeat_seconds).writeStream \
+        .option("checkpointLocation", checkpoint_dir).format("parquet").start(changes_dir)

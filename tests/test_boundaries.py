@@ -162,7 +162,7 @@ def test_plan_cost_grades(spark):
                                   "plan_json string")
     good, _ = analysis.split_readable(plans)
     graded = {r.node_path: (r.severity, r.node_class) for r in
-              analysis.graded_plan_nodes(analysis.node_details(analysis.walk_nodes(good))).collect()}
+              analysis.graded_plan_nodes(analysis.node_details(good)).collect()}
     assert graded == {"0": ("critical", "join"), "0.0": (None, "scan"), "0.1": ("warn", "sort")}
 
 

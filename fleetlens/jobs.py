@@ -204,45 +204,40 @@ def wait_for_cycles(spark: SparkSession, root: str) -> DataFrame:
 # --- anomaly rules and the anomaly log ------------------------------------------------------
 
 def rule_blocked_query(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.rule_blocked_query(_pairs(spark, root))
+    return anomalies.events_of(_pairs(spark, root), anomalies.blocked_query())
 
 
 def rule_long_running_query(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.rule_long_running_query(active_queries(spark, root))
+    return anomalies.events_of(active_queries(spark, root), anomalies.long_running_query())
 
 
 def rule_dead_tuples(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.rule_dead_tuples(table_health(spark, root))
+    return anomalies.events_of(table_health(spark, root), anomalies.dead_tuples())
 
 
 def rule_low_table_cache_hit(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.rule_low_table_cache_hit(cache_hit(spark, root))
+    return anomalies.events_of(cache_hit(spark, root), anomalies.low_table_cache_hit())
 
 
 def rule_low_index_cache_hit(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.rule_low_index_cache_hit(cache_hit(spark, root))
+    return anomalies.events_of(cache_hit(spark, root), anomalies.low_index_cache_hit())
 
 
 def rule_duplicate_indexes(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.rule_duplicate_indexes(duplicate_indexes(spark, root))
+    return anomalies.events_of(duplicate_indexes(spark, root), anomalies.duplicate_indexes())
 
 
 def rule_unused_large_index(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.rule_unused_large_index(index_usage(spark, root))
+    return anomalies.events_of(index_usage(spark, root), anomalies.unused_large_index())
 
 
 def rule_high_index_overhead(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.rule_high_index_overhead(table_sizes(spark, root))
+    return anomalies.events_of(table_sizes(spark, root), anomalies.high_index_overhead())
 
 
 def detect_anomalies(spark: SparkSession, root: str,
                      thresholds: anomalies.Thresholds = anomalies.Thresholds()) -> DataFrame:
-    t = _t(spark, root)
-    return anomalies.detect_anomalies(
-        t["snapshots"], locks.blocking_pairs(t["locks"], t["activity"]),
-        reports.active_queries(t["activity"], t["snapshots"]), reports.table_health(t["table_stats"]),
-        reports.cache_hit(t["table_io"]), reports.duplicate_indexes(t.raw("index_defs")),
-        reports.index_usage(t["index_stats"]), reports.table_sizes(t["table_stats"]), thresholds)
+    return anomalies.detect_anomalies(_t(spark, root).raw, thresholds)
 
 
 def gated_anomalies(spark: SparkSession, root: str, minimum: str = "warning") -> DataFrame:

@@ -1,21 +1,26 @@
 """Anomaly rules, the severity gate, event fingerprints and the anomaly log.
 
-Every rule maps one report to events ``(instance_id, snapshot_ts, type,
-severity, message, details)`` where ``details`` is a JSON object string
-with a fixed key order per type.  :func:`detect_anomalies` unions the eight
-rules for snapshots that were collected without error; the gate, the
+Every rule says which rows of a report are anomalies and what event each gives:
+``(instance_id, snapshot_ts, type, severity, message, details)``, where
+``details`` is a JSON object string with a fixed key order per type.
+:func:`detect_anomalies` finds the events of the eight rules for snapshots that
+were collected without error; the gate, the
 fingerprint and repeat suppression (:mod:`fleetlens.operators.suppression`)
 turn them into the log that :func:`anomaly_log` assembles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import short_decimal_text, size_pretty, utc_date
+from fleetlens.operators import locks, reports
 
 K = ["instance_id", "snapshot_ts"]
 EVENT_COLUMNS = K + ["type", "severity", "message", "details"]
@@ -60,40 +65,59 @@ def details_json(*fields: tuple[str, Column | str]) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
-def _event(df: DataFrame, type_: str, severity: Column | str, message: Column, details: Column) -> DataFrame:
+@dataclass(frozen=True)
+class Rule:
+    """When a row of a report is an anomaly, and the event that it then gives."""
+
+    condition: Column
+    event: Column
+
+
+def _rule(type_: str, condition: Column, severity: Column | str, message: Column, details: Column) -> Rule:
     sev = F.lit(severity) if isinstance(severity, str) else severity
-    return df.select(*K, F.lit(type_).alias("type"), sev.alias("severity"), message.alias("message"),
-                     details.alias("details"))
+    return Rule(condition, F.struct(F.lit(type_).alias("type"), sev.alias("severity"), message.alias("message"),
+                                    details.alias("details")))
+
+
+def events_of(rows: DataFrame, *rules: Rule) -> DataFrame:
+    """The events that all ``rules`` find in one pass over ``rows``.
+
+    Exact repeats are removed after the rules have chosen the few rows that are
+    anomalies, so the rows need no de-duplication before.
+    """
+    hits = rows.where(reduce(or_, (r.condition for r in rules))).distinct()
+    found = F.filter(F.array(*[F.when(r.condition, r.event) for r in rules]), lambda e: e.isNotNull())
+    return hits.select(*K, F.inline(found))
 
 
-def rule_blocked_query(pairs: DataFrame, lock_wait_seconds: int = 2) -> DataFrame:
+def blocked_query(lock_wait_seconds: int = 2) -> Rule:
     """Sessions blocked at least ``lock_wait_seconds``; critical from 5 s.  A NULL wait gives no event."""
-    hits = pairs.where(F.col("wait_seconds") >= lock_wait_seconds)
+    hits = F.col("wait_seconds") >= lock_wait_seconds
     msg = F.format_string("Query PID %d is blocked by PID %d for %ds", "blocked_pid", "blocking_pid", "wait_seconds")
     details = details_json(
         ("blocked_pid", "blocked_pid"), ("blocked_user", "blocked_user"), ("blocked_query", "blocked_query"),
         ("blocking_pid", "blocking_pid"), ("blocking_user", "blocking_user"), ("blocking_query", "blocking_query"),
         ("locktype", "locktype"), ("relation", "relation"), ("wait_seconds", "wait_seconds"))
     sev = F.when(F.col("wait_seconds") >= 5, "critical").otherwise("warning")
-    return _event(hits, "blocked_query", sev, msg, details).distinct()
+    return _rule("blocked_query", hits, sev, msg, details)
 
 
-def rule_long_running_query(active: DataFrame, long_query_seconds: int = 30) -> DataFrame:
+def long_running_query(long_query_seconds: int = 30) -> Rule:
     """Non-idle sessions running at least ``long_query_seconds`` (NULL duration counts as 0)."""
     d = F.coalesce(F.col("duration_seconds"), F.lit(0)).cast("bigint")
-    hits = active.withColumn("_d", d).where(F.col("_d") >= long_query_seconds)
-    msg = F.format_string("Query PID %d has been running for %ds", "pid", "_d")
+    hits = d >= long_query_seconds
+    msg = F.format_string("Query PID %d has been running for %ds", F.col("pid"), d)
     details = details_json(
         ("pid", "pid"), ("user", "usename"), ("application", "application_name"), ("state", "state"),
         ("wait_event_type", "wait_event_type"), ("wait_event", "wait_event"), ("query", "query"),
-        ("query_start", iso_utc("query_start")), ("duration_seconds", "_d"), ("client", "client_addr"))
-    sev = F.when(F.col("_d") >= 1, "critical").otherwise("warning")
-    return _event(hits, "long_running_query", sev, msg, details)
+        ("query_start", iso_utc("query_start")), ("duration_seconds", d), ("client", "client_addr"))
+    sev = F.when(d >= 1, "critical").otherwise("warning")
+    return _rule("long_running_query", hits, sev, msg, details)
 
 
-def rule_dead_tuples(health: DataFrame, dead_tuple_ratio_pct: float = 20.0, min_dead_tuples: int = 100) -> DataFrame:
+def dead_tuples(dead_tuple_ratio_pct: float = 20.0, min_dead_tuples: int = 100) -> Rule:
     """Tables whose rounded dead-tuple ratio and dead count both reach their thresholds."""
-    hits = health.where((F.col("dead_ratio_pct") >= dead_tuple_ratio_pct) & (F.col("n_dead_tup") >= min_dead_tuples))
+    hits = (F.col("dead_ratio_pct") >= dead_tuple_ratio_pct) & (F.col("n_dead_tup") >= min_dead_tuples)
     msg = F.concat(F.lit("Table "), F.col("schemaname"), F.lit("."), F.col("relname"), F.lit(" has "),
                    num_text("dead_ratio_pct"), F.lit("% dead tuples"))
     details = details_json(
@@ -102,54 +126,52 @@ def rule_dead_tuples(health: DataFrame, dead_tuple_ratio_pct: float = 20.0, min_
         ("last_vacuum", iso_utc("last_vacuum")), ("last_autovacuum", iso_utc("last_autovacuum")),
         ("last_analyze", iso_utc("last_analyze")), ("last_autoanalyze", iso_utc("last_autoanalyze")),
         ("total_size", size_pretty("total_size_bytes")), ("total_size_bytes", "total_size_bytes"))
-    return _event(hits, "dead_tuples", "warning", msg, details)
+    return _rule("dead_tuples", hits, "warning", msg, details)
 
 
-def rule_low_table_cache_hit(cache: DataFrame, low_cache_hit_pct: float = 90.0, min_cache_reads: int = 100) -> DataFrame:
+def low_table_cache_hit(low_cache_hit_pct: float = 90.0, min_cache_reads: int = 100) -> Rule:
     """Tables with enough heap reads and a heap hit below the threshold; a 0 % hit fires."""
     reads = F.coalesce(F.col("heap_blks_read"), F.lit(0))
-    hits = cache.where(F.col("cache_hit_pct").isNotNull() & (reads >= min_cache_reads)
-                       & (F.col("cache_hit_pct") < low_cache_hit_pct))
+    hits = (reads >= min_cache_reads) & (F.col("cache_hit_pct") < low_cache_hit_pct)
     msg = F.concat(F.lit("Table "), F.col("relname"), F.lit(" heap cache hit is "), num_text("cache_hit_pct"),
                    F.lit("%"))
     details = details_json(("table", "relname"), ("heap_blocks_read", reads), ("heap_blocks_hit", "heap_blks_hit"),
                            ("cache_hit_pct", "cache_hit_pct"))
-    return _event(hits, "low_table_cache_hit", "warning", msg, details)
+    return _rule("low_table_cache_hit", hits, "warning", msg, details)
 
 
-def rule_low_index_cache_hit(cache: DataFrame, low_cache_hit_pct: float = 90.0, min_cache_reads: int = 100) -> DataFrame:
+def low_index_cache_hit(low_cache_hit_pct: float = 90.0, min_cache_reads: int = 100) -> Rule:
     """Tables with enough index reads and an index hit below the threshold."""
     reads = F.coalesce(F.col("idx_blks_read"), F.lit(0))
-    hits = cache.where(F.col("idx_cache_hit_pct").isNotNull() & (reads >= min_cache_reads)
-                       & (F.col("idx_cache_hit_pct") < low_cache_hit_pct))
+    hits = (reads >= min_cache_reads) & (F.col("idx_cache_hit_pct") < low_cache_hit_pct)
     msg = F.concat(F.lit("Table "), F.col("relname"), F.lit(" index cache hit is "), num_text("idx_cache_hit_pct"),
                    F.lit("%"))
     details = details_json(("table", "relname"), ("index_blocks_read", reads), ("index_blocks_hit", "idx_blks_hit"),
                            ("index_cache_hit_pct", "idx_cache_hit_pct"))
-    return _event(hits, "low_index_cache_hit", "warning", msg, details)
+    return _rule("low_index_cache_hit", hits, "warning", msg, details)
 
 
-def rule_duplicate_indexes(duplicates: DataFrame) -> DataFrame:
+def duplicate_indexes() -> Rule:
     """One warning per group of duplicate indexes."""
     msg = F.concat(F.lit("Table "), F.col("table_label"), F.lit(" has duplicate indexes"))
     details = details_json(("table", "table_label"), ("indexes", "indexes"), ("sizes", "sizes"),
                            ("size_bytes", "size_bytes"))
-    return _event(duplicates, "duplicate_indexes", "warning", msg, details)
+    return _rule("duplicate_indexes", F.lit(True), "warning", msg, details)
 
 
-def rule_unused_large_index(usage: DataFrame, unused_index_min_bytes: int = 10 * 1024 * 1024) -> DataFrame:
+def unused_large_index(unused_index_min_bytes: int = 10 * 1024 * 1024) -> Rule:
     """Indexes never scanned and at least ``unused_index_min_bytes`` large (info)."""
-    hits = usage.where((F.col("idx_scan") == 0) & (F.col("index_size_bytes") >= unused_index_min_bytes))
+    hits = (F.col("idx_scan") == 0) & (F.col("index_size_bytes") >= unused_index_min_bytes)
     msg = F.concat(F.lit("Index "), F.col("indexrelname"), F.lit(" on "), F.col("schemaname"), F.lit("."),
                    F.col("relname"), F.lit(" has no scans"))
     details = details_json(("schema", "schemaname"), ("table", "relname"), ("index", "indexrelname"),
                            ("scans", "idx_scan"), ("size", "index_size"), ("size_bytes", "index_size_bytes"))
-    return _event(hits, "unused_large_index", "info", msg, details)
+    return _rule("unused_large_index", hits, "info", msg, details)
 
 
-def rule_high_index_overhead(sizes: DataFrame, high_index_overhead_pct: float = 50.0) -> DataFrame:
+def high_index_overhead(high_index_overhead_pct: float = 50.0) -> Rule:
     """Tables whose index overhead (rounded to one decimal) reaches the threshold (info)."""
-    hits = sizes.where(F.col("index_overhead_pct") >= high_index_overhead_pct)
+    hits = F.col("index_overhead_pct") >= high_index_overhead_pct
     msg = F.concat(F.lit("Table "), F.col("schemaname"), F.lit("."), F.col("relname"), F.lit(" has "),
                    num_text("index_overhead_pct"), F.lit("% index overhead"))
     details = details_json(
@@ -157,7 +179,7 @@ def rule_high_index_overhead(sizes: DataFrame, high_index_overhead_pct: float =
         ("table_size_bytes", "table_size_bytes"), ("indexes_size", "indexes_size"),
         ("indexes_size_bytes", "indexes_size_bytes"), ("total_size", "total_size"),
         ("total_size_bytes", "total_size_bytes"), ("index_overhead_pct", "index_overhead_pct"))
-    return _event(hits, "high_index_overhead", "info", msg, details)
+    return _rule("high_index_overhead", hits, "info", msg, details)
 
 
 def collected_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -165,24 +187,27 @@ def collected_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("error").isNull()).select(*K)
 
 
-def detect_anomalies(snapshots: DataFrame, pairs: DataFrame, active: DataFrame, health: DataFrame,
-                     cache: DataFrame, duplicates: DataFrame, usage: DataFrame, sizes: DataFrame,
-                     thresholds: Thresholds = Thresholds()) -> DataFrame:
+def detect_anomalies(table: Callable[[str], DataFrame], thresholds: Thresholds = Thresholds()) -> DataFrame:
     """All events of the eight rules, restricted to successfully collected snapshots.
 
-    The events are far fewer than the captures they come from, so the
-    restriction is a single semi-join applied after the union.
+    ``table`` gives the telemetry tables by name; they may hold exact repeats.
+    Rules over the same table share one scan.  The events are far fewer than
+    the captures they come from, so the restriction is a single semi-join
+    applied after the union.
     """
     th = thresholds
-    events = (rule_blocked_query(pairs, th.lock_wait_seconds)
-              .unionByName(rule_long_running_query(active, th.long_query_seconds))
-              .unionByName(rule_dead_tuples(health, th.dead_tuple_ratio_pct, th.min_dead_tuples))
-              .unionByName(rule_low_table_cache_hit(cache, th.low_cache_hit_pct, th.min_cache_reads))
-              .unionByName(rule_low_index_cache_hit(cache, th.low_cache_hit_pct, th.min_cache_reads))
-              .unionByName(rule_duplicate_indexes(duplicates))
-              .unionByName(rule_unused_large_index(usage, th.unused_index_min_bytes))
-              .unionByName(rule_high_index_overhead(sizes, th.high_index_overhead_pct)))
-    return events.join(collected_snapshots(snapshots), K, "left_semi")
+    snapshots, activity = table("snapshots"), table("activity")
+    events = [
+        events_of(locks.blocking_pairs(table("locks"), activity), blocked_query(th.lock_wait_seconds)),
+        events_of(reports.active_queries(activity, snapshots), long_running_query(th.long_query_seconds)),
+        events_of(reports.table_state(table("table_stats")), dead_tuples(th.dead_tuple_ratio_pct, th.min_dead_tuples),
+                  high_index_overhead(th.high_index_overhead_pct)),
+        events_of(reports.cache_hit(table("table_io")), low_table_cache_hit(th.low_cache_hit_pct, th.min_cache_reads),
+                  low_index_cache_hit(th.low_cache_hit_pct, th.min_cache_reads)),
+        events_of(reports.duplicate_indexes(table("index_defs")), duplicate_indexes()),
+        events_of(reports.index_usage(table("index_stats")), unused_large_index(th.unused_index_min_bytes)),
+    ]
+    return reduce(DataFrame.unionByName, events).join(collected_snapshots(snapshots), K, "left_semi")
 
 
 def severity_level(severity: Column | str) -> Column:

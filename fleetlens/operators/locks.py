@@ -39,7 +39,8 @@ def blocking_pairs(locks: DataFrame, activity: DataFrame) -> DataFrame:
     waiting = locks.where(~F.col("granted")).select(*K, F.col("pid").alias("blocked_pid"), "locktype", "relation")
     blocked = activity.select(*K, F.col("pid").alias("blocked_pid"), F.col("usename").alias("blocked_user"),
                               F.col("query").alias("blocked_query"),
-                              F.col("query_start").alias("blocked_query_start"), "blocking_pids")
+                              F.col("query_start").alias("blocked_query_start"), "blocking_pids") \
+        .where(F.size("blocking_pids") > 0)
     edges = waiting.join(blocked, K + ["blocked_pid"]) \
         .withColumn("blocking_pid", F.explode(F.array_distinct("blocking_pids")))
     pairs = edges.join(_side(activity, "blocking"), K + ["blocking_pid"])

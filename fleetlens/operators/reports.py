@@ -9,7 +9,7 @@ the sink, so composed reports do not pay for sorts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import (
@@ -37,18 +37,21 @@ def table_health(table_stats: DataFrame) -> DataFrame:
     ``idx_ratio_pct`` is 0 when there were no scans or the table has no index
     (NULL ``idx_scan``).
     """
-    t = table_stats
+    return table_stats.select(*TABLE_KEY, *_health_columns())
+
+
+def _health_columns() -> list[Column | str]:
     live_dead = F.col("n_live_tup") + F.col("n_dead_tup")
     scans = F.col("seq_scan") + F.col("idx_scan")
-    return t.select(
-        *TABLE_KEY, "n_live_tup", "n_dead_tup",
+    return [
+        "n_live_tup", "n_dead_tup",
         F.when(F.col("n_live_tup") > 0, pct("n_dead_tup", live_dead, 2)).otherwise(0.0).alias("dead_ratio_pct"),
         "seq_scan", "idx_scan",
         F.when(scans > 0, pct("idx_scan", scans, 2)).otherwise(0.0).alias("idx_ratio_pct"),
         "n_tup_ins", "n_tup_upd", "n_tup_del",
         "last_vacuum", "last_autovacuum", "last_analyze", "last_autoanalyze",
         "total_size_bytes",
-    )
+    ]
 
 
 def cache_hit(table_io: DataFrame) -> DataFrame:
@@ -69,15 +72,22 @@ def table_sizes(table_stats: DataFrame) -> DataFrame:
     The overhead guards on the table's own bytes but divides by the total,
     which also holds TOAST and maps; an unknown total leaves it unknown.
     """
-    t = table_stats
+    return table_stats.select(*TABLE_KEY, *_size_columns())
+
+
+def _size_columns() -> list[Column | str]:
     overhead = pct("indexes_size_bytes", F.nullif(F.col("total_size_bytes"), F.lit(0)), 1)
-    return t.select(
-        *TABLE_KEY,
+    return [
         size_pretty("table_size_bytes").alias("table_size"), "table_size_bytes",
         size_pretty("indexes_size_bytes").alias("indexes_size"), "indexes_size_bytes",
         size_pretty("total_size_bytes").alias("total_size"), "total_size_bytes",
         F.when(F.col("table_size_bytes") > 0, overhead).otherwise(0.0).alias("index_overhead_pct"),
-    )
+    ]
+
+
+def table_state(table_stats: DataFrame) -> DataFrame:
+    """The columns of :func:`table_health` and :func:`table_sizes` side by side, from one pass over the captures."""
+    return table_stats.select(*TABLE_KEY, *_health_columns(), *[c for c in _size_columns() if not isinstance(c, str) or c != "total_size_bytes"])
 
 
 def size_composition(table_stats: DataFrame) -> DataFrame:

@@ -25,38 +25,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.operators import anomalies, locks, reports
+from fleetlens.operators import anomalies
 from fleetlens.schemas import schema_of
 from fleetlens.sources import sinks
-from fleetlens.sources.telemetry import Telemetry, distinct_rows
+from fleetlens.sources.telemetry import Telemetry
 from fleetlens.streaming.suppression import EVENT_SCHEMA, emission_changes, remaining_events, use_keyed_state
 
 K = ["instance_id", "snapshot_ts"]
 
 
-class KeyedTelemetry(Telemetry):
-    """Telemetry tables restricted to a set of snapshot keys within a time range."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: DataFrame, lo, hi):
-        super().__init__(spark, root, since=lo, until=hi)
-        self.keys = keys
-
-    def __getitem__(self, table: str) -> DataFrame:
-        return distinct_rows(self.raw(table).join(self.keys, K, "left_semi"), table)
-
-
 def batch_events(spark: SparkSession, root: str, snapshots: DataFrame,
                  thresholds: anomalies.Thresholds, minimum: str) -> DataFrame:
     """Gated rule events and poll errors for the snapshot rows of one micro-batch."""
-    snaps = distinct_rows(snapshots, "snapshots")
-    span = snaps.agg(F.min("snapshot_ts").alias("lo"), F.max("snapshot_ts").alias("hi")).first()
-    t = KeyedTelemetry(spark, root, snaps.select(*K), span["lo"], span["hi"])
-    events = anomalies.detect_anomalies(
-        snaps, locks.blocking_pairs(t["locks"], t["activity"]), reports.active_queries(t["activity"], snaps),
-        reports.table_health(t["table_stats"]), reports.cache_hit(t["table_io"]),
-        reports.duplicate_indexes(t["index_defs"]), reports.index_usage(t["index_stats"]),
-        reports.table_sizes(t["table_stats"]), thresholds)
-    return anomalies.gate_severity(events, minimum).unionByName(anomalies.monitoring_errors(snaps))
+    span = snapshots.agg(F.min("snapshot_ts").alias("lo"), F.max("snapshot_ts").alias("hi")).first()
+    arrived = Telemetry(spark, root, since=span["lo"], until=span["hi"], polls=snapshots.select(*K))
+    events = anomalies.detect_anomalies(lambda name: snapshots if name == "snapshots" else arrived.raw(name), thresholds)
+    return anomalies.gate_severity(events, minimum).unionByName(anomalies.monitoring_errors(snapshots))
 
 
 class Monitor:

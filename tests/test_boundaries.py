@@ -86,7 +86,7 @@ def _pairs(spark, waits):
 
 
 def test_blocked_query_thresholds(spark):
-    ev = anomalies.rule_blocked_query(_pairs(spark, [1.4, 1.5, 4.4, 4.5, None])).collect()
+    ev = anomalies.events_of(_pairs(spark, [1.4, 1.5, 4.4, 4.5, None]), anomalies.blocked_query()).collect()
     assert sorted((json.loads(r.details)["wait_seconds"], r.severity) for r in ev) == [
         (2, "warning"), (4, "warning"), (5, "critical")]
 
@@ -98,7 +98,7 @@ def test_long_running_query_threshold(spark):
                                          "application_name string, state string, wait_event_type string, "
                                          "wait_event string, query string, query_start timestamp, client_addr string")
     active = active.withColumn("duration_seconds", E.seconds_between("query_start", "snapshot_ts"))
-    ev = anomalies.rule_long_running_query(active).collect()
+    ev = anomalies.events_of(active, anomalies.long_running_query()).collect()
     assert [(r.message, r.severity) for r in ev] == [("Query PID 2 has been running for 30s", "critical")]
 
 
@@ -112,7 +112,7 @@ def test_dead_tuple_thresholds_and_message(spark):
                                      "last_analyze timestamp, last_autoanalyze timestamp, total_size_bytes bigint")
     health = reports.table_health(ts)
     assert {r.relname: r.dead_ratio_pct for r in health.collect()} == {"a": 20.0, "b": 20.0, "c": 0.0}
-    ev = anomalies.rule_dead_tuples(health).collect()
+    ev = anomalies.events_of(health, anomalies.dead_tuples()).collect()
     assert [r.message for r in ev] == ["Table public.a has 20.0% dead tuples"]
 
 
@@ -122,7 +122,7 @@ def test_cache_hit_thresholds(spark):
                                      "heap_blks_read bigint, heap_blks_hit bigint, idx_blks_read bigint, "
                                      "idx_blks_hit bigint")
     cache = reports.cache_hit(io)
-    ev = anomalies.rule_low_table_cache_hit(cache).collect()
+    ev = anomalies.events_of(cache, anomalies.low_table_cache_hit()).collect()
     assert sorted(r.message for r in ev) == ["Table b heap cache hit is 89.99%", "Table c heap cache hit is 0.0%"]
     health = reports.table_health(spark.createDataFrame(
         [("i", TS, "public", "c", 1, 0, 0, None, 0, 0, 0, None, None, None, None, None, None, 1)],
@@ -139,9 +139,9 @@ def test_unused_index_threshold(spark):
     stats = spark.createDataFrame(rows, "instance_id string, snapshot_ts timestamp, schemaname string, relname string, "
                                         "indexrelname string, idx_scan bigint, idx_tup_read bigint, "
                                         "idx_tup_fetch bigint, index_size_bytes bigint")
-    ev = anomalies.rule_unused_large_index(reports.index_usage(stats)).collect()
+    ev = anomalies.events_of(reports.index_usage(stats), anomalies.unused_large_index()).collect()
     assert [(r.message, r.severity) for r in ev] == [("Index y on public.t has no scans", "info")]
-    assert anomalies.gate_severity(anomalies.rule_unused_large_index(reports.index_usage(stats))).count() == 0
+    assert anomalies.gate_severity(anomalies.events_of(reports.index_usage(stats), anomalies.unused_large_index())).count() == 0
 
 
 def test_duplicate_index_keys_are_ordered_lists(spark):

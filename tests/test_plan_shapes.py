@@ -43,6 +43,13 @@ def test_row_counts_scan_each_table_once(spark, sf0001):
     assert plan.count("FileScan") == len(TELEMETRY_TABLES) and "Join" not in plan
 
 
+def test_anomaly_rules_scan_each_table_once(spark, sf0001):
+    """Both sides of a blocking pair and the long-running queries each need the sessions."""
+    plan = jobs.detect_anomalies(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = {name: plan.count(f"/{name}.parquet") for name in ("table_stats", "table_io", "index_stats", "index_defs", "locks", "activity")}
+    assert scans == {"table_stats": 1, "table_io": 1, "index_stats": 1, "index_defs": 1, "locks": 1, "activity": 3}
+
+
 def test_filters_reach_the_scan(spark, sf0001):
     plan = jobs.rule_unused_large_index(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(idx_scan,0)" in plan

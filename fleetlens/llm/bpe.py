@@ -8,6 +8,7 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 #: Rows handed on at a time; bounds the memory of a task.
 ROWS = 256
 #: Entries of a worker's memory of chunks and of automaton arcs; it starts anew when full.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+#: Stands for the end of a word in the table of transitions; no byte has this character.
+WORD_END = "\ue000"
 
 
 class BpeAutomaton:
@@ -29,16 +32,19 @@ class BpeAutomaton:
     things: it takes the arc ``b`` away from the state after ``a``, and it adds
     an arc ``ab`` wherever ``a`` could be read; the state that it leads to is the
     one after ``b`` as it was at that moment.  So each token has one state, and an
-    arc depends on older arcs only.  A full table of them would have the square
-    of the vocabulary's size; the merges are kept in compiled form instead, and
-    an arc is worked out when it is first needed, and then looked up.
+    arc depends on older arcs only.
 
     Of all ways to cut a word into tokens, the automaton accepts exactly one.
+    To read a word character by character, the labels of all arcs are compiled
+    into a table of transitions, whose states tell which tokens end at the
+    character just read.  Whether one of these is an arc of the state where it
+    begins is worked out from the merges once, and then looked up: a full table
+    of that would have the square of the vocabulary's size.
     """
 
     def __init__(self, model: dict):
         self.ids: dict[str, int] = model["vocab"]
-        self.suffix: str = model.get("end_of_word_suffix") or ""
+        suffix: str = model.get("end_of_word_suffix") or ""
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.parts = {}
         self.removed: dict[tuple[int, int], int] = {}
@@ -46,8 +52,15 @@ class BpeAutomaton:
             left, right = self.ids[a], self.ids[b]
             self.removed[left, right] = time
             self.parts[self.ids[a + b]] = (time, left, right)
-        self.longest = max(map(len, self.ids), default=1)
         self.arcs: dict[tuple[int, int], bool] = {}
+        self.table = ahocorasick.Automaton()
+        self.end = WORD_END if suffix else ""
+        labels = {t[:-len(suffix)] + WORD_END if suffix and t.endswith(suffix) else t: i for t, i in self.ids.items()}
+        for label, token in labels.items():
+            if label not in ("", WORD_END):
+                self.table.add_word(label, (token, len(label)))
+        self.table.make_automaton()
+        self.symbols = set(labels)
 
     def follows(self, state: int, token: int) -> bool:
         """Whether the state after ``state`` has an arc ``token``."""
@@ -75,25 +88,28 @@ class BpeAutomaton:
 
     def encode(self, word: str) -> list[int]:
         """The tokens of one pre-split word; characters without a token are left out."""
-        symbols = [*word[:-1], word[-1] + self.suffix]
-        if not all(s in self.ids for s in symbols):
-            symbols = [s for s in symbols if s in self.ids]
-            if not symbols:
+        if not (self.symbols.issuperset(word[:-1]) and word[-1] + self.end in self.symbols):
+            kept = [c for c in word[:-1] if c in self.symbols]
+            if word[-1] + self.end in self.symbols:
+                kept.append(word[-1] + self.end)
+            if not kept:
                 return []
-        size, text = len(symbols), "".join(symbols)
-        ends = size - 1 if self.suffix and text.endswith(self.suffix) else size
-        last = [0] * (size + 1)
-        starts = [0] * (size + 1)
-        ids, follows = self.ids, self.follows
-        for end in range(1, size + 1):
-            stop = end if end <= ends else len(text)
-            for start in range(max(0, end - self.longest), end):
-                token = ids.get(text[start:stop])
-                if token is not None and (start == 0 or follows(last[start], token)):
+            text = "".join(kept)
+        else:
+            text = word + self.end
+        size = len(text)
+        last, starts = [0] * (size + 1), [-1] * (size + 1)
+        starts[0] = 0
+        arcs, follows = self.arcs, self.follows
+        for place, (token, length) in self.table.iter(text):
+            end = place + 1
+            if starts[end] < 0:  # the longest token comes first
+                start = end - length
+                if start == 0 or starts[start] >= 0 and (
+                        arcs[arc] if (arc := (last[start], token)) in arcs else follows(*arc)):
                     last[end], starts[end] = token, start
-                    break
         out, end = [], size
-        while end:
+        while end > 0:
             out.append(last[end])
             end = starts[end]
         return out[::-1]
@@ -113,6 +129,7 @@ class WordTokenizer:
         self.labels = {i: t for t, i in [*self.automaton.ids.items(), *self.special.items()]}
         self.characters = byte_characters()
         self.known: dict[str, bytes] = {}
+        self.known_pieces: dict[str, list[int]] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit numbers."""
@@ -139,9 +156,19 @@ class WordTokenizer:
             # letter by letter: the form of a final sigma doesn't depend on its place
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for piece in self.pieces.findall(part):
-                ids += self.automaton.encode(piece.encode().decode("latin-1").translate(self.characters))
+                ids += self._encode_piece(piece)
         return np.array(ids, "<u4").tobytes()
 
+    def _encode_piece(self, piece: str) -> list[int]:
+        ids = self.known_pieces.get(piece)
+        if ids is None:
+            ids = self.automaton.encode(piece.encode().decode("latin-1").translate(self.characters))
+            if len(self.known_pieces) >= REMEMBERED:
+                self.known_pieces.clear()
+            if len(piece) < 64:
+                self.known_pieces[piece] = ids
+        return ids
+
     def decode(self, ids: list[int]) -> str:
         """The labels of the ids, with a space between them."""
         return " ".join(map(self.labels.__getitem__, ids))

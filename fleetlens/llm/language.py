@@ -74,7 +74,7 @@ class LanguageModel:
 
 
 def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          most_per_language: int = 2000) -> LanguageModel:
+          most_per_language: int = 1000) -> LanguageModel:
     """Learn every language that ``labelled`` names.
 
     Reads ``most_per_language`` rows of each language at most: those whose

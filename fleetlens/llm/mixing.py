@@ -77,8 +77,9 @@ def mixing_plan(rows: DataFrame, weights: tuple[float, ...], most_epochs: int) -
     # if none of the range fits, the cut is just below it: nowhere for the lowest range
     below = F.try_subtract(F.shiftleft("last_range", 64 - bits), F.lit(1)) if bits else F.lit(None).cast("long")
     cuts = cuts.select(F.col("plan_source").alias("cut_source"), F.coalesce("cut", below).alias("cut"))
-    return targets.join(cuts, targets["plan_source"].eqNullSafe(cuts["cut_source"]), "left") \
-        .select("plan_source", "source_size", "target", "epochs", "cut")
+    # written, so that Spark knows its size and sends it to all tasks if it is small: a hot source then stays spread
+    return staged(targets.join(cuts, targets["plan_source"].eqNullSafe(cuts["cut_source"]), "left")
+                  .select("plan_source", "source_size", "target", "epochs", "cut"), "mixing_plan")
 
 
 def _targets(sources: DataFrame, weights: tuple[float, ...], most_epochs: int) -> DataFrame:

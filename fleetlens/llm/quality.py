@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import atexit
-import os
 import re
-import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +21,10 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Hashed n-grams (of one and two terms) are counted in buckets, and so many of these form one row of the model.
 BLOCK = 1 << 16
+#: Steps in which a difference of 1 between logarithms is stored.
+STEPS = 16
+#: Of so many distinct n-grams of the trusted text, one is counted.
+ONE_IN = 64
 #: N-grams that a task gathers before it adds them up.
 GATHERED = 1 << 22
 #: Length of the windows in which repeated words are counted.
@@ -65,7 +66,7 @@ def ngram_buckets(text: str, buckets: int) -> np.ndarray:
 
 
 def bucket_count(trusted_ngrams: int) -> int:
-    """A power of two with a bucket or more for each n-gram of the trusted text.
+    """A power of two with a bucket or more for each distinct n-gram of the trusted text.
 
     The raw counts are scaled to as many n-grams as the trusted text has.  So
     this number, not the size of the raw text, says how much strangers in the
@@ -75,7 +76,7 @@ def bucket_count(trusted_ngrams: int) -> int:
 
 
 def likelihood_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     most_trusted: int = 20_000) -> str:
+                     most_trusted: int = 20_000) -> Broadcast:
     """Per bucket: how much likelier its n-grams are in trusted text than in raw text, as a logarithm.
 
     Both are multinomials over the hashed n-grams, smoothed by one n-gram more
@@ -85,31 +86,27 @@ def likelihood_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     most: those whose hashed ids are smallest.
 
     The counts are a table with one row for each :data:`BLOCK` of buckets.  The
-    result is the name of a file of 32-bit numbers that all executors get.  The
-    driver writes it block by block and never holds the whole.
+    result is sent to all executors with one byte for each bucket, in steps of
+    1 / :data:`STEPS`; ``most_trusted`` bounds its size.
     """
     chosen = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct() \
         .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(most_trusted)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text is not null") \
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left") \
         .select("text", F.col("trusted_id").isNotNull().alias("is_trusted"))
-    buckets = bucket_count(rows.where("is_trusted").mapInArrow(_sizes, "n long").agg(F.sum("n")).first()[0] or 0)
+    distinct = rows.where("is_trusted").mapInArrow(_one_in_many, "ngram long").distinct().count() * ONE_IN
+    buckets = bucket_count(distinct)
     counts = staged(rows.mapInArrow(lambda b: _count(b, buckets), "block int, at array<int>, raw array<int>, target array<int>")
-                    .repartition("block").mapInArrow(_add_up, "block int, raw binary, target binary, n_raw long, n_target long"),
+                    .repartition("block").mapInArrow(_add_up, "block int, raw binary, target binary, n_raw double, n_target double"),
                     "ngram_counts")
     n_raw, n_target = counts.agg(F.sum("n_raw"), F.sum("n_target")).first()
     scale = (n_target or 0) / max(1, n_raw or 0)
     ratios = counts.select("block", F.arrow_udf(lambda raw, target: pa.array(
-        [log_ratio(_numbers(r), _numbers(t), scale).astype(np.float32).tobytes() for r, t in zip(raw, target)]), "binary")("raw", "target"))
-    handle, path = tempfile.mkstemp(prefix="ngram-ratios-")
-    atexit.register(os.remove, path)
-    with os.fdopen(handle, "wb") as file:
-        file.truncate(4 * buckets)
-        for block, values in ratios.toLocalIterator():
-            file.seek(4 * BLOCK * block)
-            file.write(values)
-    docs.sparkSession.sparkContext.addFile(path)
-    return os.path.basename(path)
+        [_in_steps(log_ratio(_numbers(r), _numbers(t), scale)).tobytes() for r, t in zip(raw, target)]), "binary")("raw", "target"))
+    table = np.zeros(buckets, np.int8)
+    for block, values in ratios.collect():
+        table[BLOCK * block:BLOCK * (block + 1)] = np.frombuffer(values, np.int8)
+    return docs.sparkSession.sparkContext.broadcast(table)
 
 
 def log_ratio(raw: np.ndarray, target: np.ndarray, scale: float) -> np.ndarray:
@@ -117,13 +114,24 @@ def log_ratio(raw: np.ndarray, target: np.ndarray, scale: float) -> np.ndarray:
     return np.log((target + 1) / (raw * scale + 1))
 
 
+def _in_steps(ratio: np.ndarray) -> np.ndarray:
+    return np.rint(ratio * STEPS).clip(-127, 127).astype(np.int8)
+
+
 def _numbers(value: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), np.int64)
+    return np.frombuffer(value.as_buffer(), np.float32)
 
 
-def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _one_in_many(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct n-grams whose hash is a multiple of :data:`ONE_IN`, by which all distinct ones are counted."""
+    found = np.empty(0, np.int64)
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array([len(ngram_buckets(t.as_py(), BLOCK)) for t in batch.column(0)], pa.int64())], ["n"])
+        hashes = [found]
+        for text in batch.column(0):
+            of_text = ngram_buckets(text.as_py(), 1 << 62)
+            hashes.append(of_text[of_text % ONE_IN == 0])
+        found = np.unique(np.concatenate(hashes))
+    yield pa.RecordBatch.from_arrays([pa.array(found)], ["ngram"])
 
 
 def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -155,17 +163,17 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = {}
     for batch in batches:
         for block, at, raw, target in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
-            total = sums.setdefault(block, np.zeros((2, BLOCK), np.int64))
+            total = sums.setdefault(block, np.zeros((2, BLOCK)))
             places = at.values.to_numpy()  # each bucket once
             total[0, places] += raw.values.to_numpy()
             total[1, places] += target.values.to_numpy()
     for block, (raw, target) in sums.items():
         yield pa.RecordBatch.from_arrays(
-            [pa.array([block], pa.int32()), pa.array([raw.tobytes()]), pa.array([target.tobytes()]),
-             pa.array([int(raw.sum())]), pa.array([int(target.sum())])], ["block", "raw", "target", "n_raw", "n_target"])
+            [pa.array([block], pa.int32()), *(pa.array([c.astype(np.float32).tobytes()]) for c in (raw, target)),
+             pa.array([raw.sum()]), pa.array([target.sum()])], ["block", "raw", "target", "n_raw", "n_target"])
 
 
-def judge(text: Column, ratio: str, least_score: float = -0.5, least_words: int = 20,
+def judge(text: Column, ratio: Broadcast, least_score: float = -0.5, least_words: int = 20,
           most_repeated_percent: int = 30) -> Column:
     """A struct of the :data:`STATISTICS`, ``base_failed``, ``score`` and ``kept`` for a text.
 
@@ -179,8 +187,8 @@ def judge(text: Column, ratio: str, least_score: float = -0.5, least_words: int
     def measure(texts: pa.Array) -> pa.Array:
         rows = [t.as_py() or "" for t in texts]
         counts = np.array([text_statistics(t) for t in rows], np.int64).reshape(-1, len(STATISTICS))
-        ratios = np.memmap(SparkFiles.get(ratio), np.float32, "r")
-        scores = np.array([ratios[found].mean(dtype=float) if len(found := ngram_buckets(t, len(ratios))) else 0.0 for t in rows], float)
+        ratios = ratio.value
+        scores = np.array([ratios[found].mean(dtype=float) if len(found := ngram_buckets(t, len(ratios))) else 0.0 for t in rows], float) / STEPS
         failed = (counts[:, 0] < least_words) | (100 * counts[:, 4] > most_repeated_percent * counts[:, 0])
         return pa.StructArray.from_arrays(
             [*map(pa.array, counts.T.copy()), pa.array(failed), pa.array(scores), pa.array(~failed & (scores >= least_score))],

@@ -109,23 +109,31 @@ def _violations(df: DataFrame, rules: TableRules, kind: str, name: str, detail:
                      F.lit(kind).alias("kind"), key.alias("row_key"), detail.cast("string").alias("detail"))
 
 
+def _broken_row_rules(df: DataFrame, rules: TableRules) -> DataFrame:
+    """NOT NULL, length and CHECK violations of every row."""
+    tests = [(F.col(c).isNull(), f"{c}_not_null", "not_null", F.lit(c)) for c in rules.key + rules.not_null]
+    tests += [(F.length(c) > n, f"{c}_length", "length", F.concat(F.lit(f"{c}: "), F.length(c).cast("string"), F.lit(f" > {n}")))
+              for c, n in rules.max_length.items()]
+    tests += [(~cond, name, "check", F.lit(name)) for name, cond in rules.checks.items()]
+    broken = F.array(*[F.when(test, F.struct(F.lit(name).alias("constraint_name"), F.lit(kind).alias("kind"), detail.alias("detail")))
+                       for test, name, kind, detail in tests])
+    key = F.to_json(F.struct(*rules.key), {"ignoreNullFields": "false"})
+    return df.select(key.alias("row_key"), F.inline(F.filter(broken, lambda b: b.isNotNull()))) \
+        .select(F.lit(rules.name).alias("table_name"), "constraint_name", "kind", "row_key", "detail")
+
+
 def constraint_violations(tables: dict[str, DataFrame], rules: list[TableRules]) -> DataFrame:
     """Every row breaking NOT NULL, length, CHECK, primary/unique key or foreign-key rules.
 
-    A NULL passes CHECK and foreign keys, as in SQL.  Key rules group by the
-    key (partial aggregation); foreign keys are anti joins against the
+    A NULL passes CHECK and foreign keys, as in SQL.  All rules that a single
+    row can break are tested in one pass over its table.  Key rules group by
+    the key (partial aggregation); foreign keys are anti joins against the
     parent's distinct keys.
     """
     parts = []
     for r in rules:
         df = tables[r.name]
-        for c in r.key + r.not_null:
-            parts.append(_violations(df.where(F.col(c).isNull()), r, "not_null", f"{c}_not_null", F.lit(c)))
-        for c, n in r.max_length.items():
-            parts.append(_violations(df.where(F.length(c) > n), r, "length", f"{c}_length",
-                                     F.concat(F.lit(f"{c}: "), F.length(c).cast("string"), F.lit(f" > {n}"))))
-        for name, cond in r.checks.items():
-            parts.append(_violations(df.where(~F.coalesce(cond, F.lit(True))), r, "check", name, F.lit(name)))
+        parts.append(_broken_row_rules(df, r))
         for cols, kind in ((r.key, "primary_key"), (r.unique, "unique")):
             if not cols:
                 continue

@@ -18,11 +18,14 @@ every second) can hold a large share of all events.  Instead:
    first time of a later non-empty bucket.  The first lookup is a running
    window inside one ``(key, bucket)``; the second a ``lead`` over one row
    per non-empty bucket of a key (pre-aggregated, at most span/repeat rows).
-2. The chain is followed by pointer doubling: with ``J_k(t) = next^(2^k)(t)``
-   the emitted set doubles each round, ``S <- S ∪ J_k(S)``, and
-   ``J_{k+1} = J_k ∘ J_k``.  Every step is an equi-join on ``(key, time)``,
-   spread over the cluster by time, and the number of rounds is the
-   logarithm of the longest chain.
+2. An event without another one in the ``repeat`` before it is always emitted,
+   whatever came earlier.  A history is cut there, and most stretches between
+   two cuts are done with that.
+3. Within the longer stretches the chain is followed by pointer doubling: with
+   ``J_k(t) = next^(2^k)(t)`` the emitted set doubles each round,
+   ``S <- S ∪ J_k(S)``, and ``J_{k+1} = J_k ∘ J_k``.  Every step is an equi-join
+   on ``(key, time)``, spread over the cluster by time, and the number of
+   rounds is the logarithm of the longest chain in a stretch.
 """
 
 from __future__ import annotations
@@ -37,7 +40,11 @@ KEY = ["instance_id", "fingerprint"]
 
 
 def next_emission_links(times: DataFrame, repeat_micros: int) -> DataFrame:
-    """For distinct ``(instance_id, fingerprint, t)``: ``nxt`` = first ``t' >= t + repeat`` of the key, or NULL."""
+    """For distinct ``(instance_id, fingerprint, t)``: ``nxt`` and ``starts``.
+
+    ``nxt`` is the first ``t' >= t + repeat`` of the key, or NULL.  ``starts``
+    says that the key has no time in the ``repeat`` before ``t``.
+    """
     r = F.lit(repeat_micros)
     base = times.withColumn("b", idiv(F.col("t"), r))
     reals = base.select(*KEY, F.col("b").alias("bucket"), F.col("t").alias("time"), F.lit(0).alias("probe"),
@@ -50,13 +57,16 @@ def next_emission_links(times: DataFrame, repeat_micros: int) -> DataFrame:
         .withColumn("cand", F.last(F.when(F.col("probe") == 0, F.col("time")), ignorenulls=True).over(w)) \
         .where(F.col("probe") == 1) \
         .select(*KEY, F.col("src").alias("t"), "cand")
-    firsts = base.groupBy(*KEY, "b").agg(F.min("t").alias("first_t"))
+    firsts = base.groupBy(*KEY, "b").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
     wb = Window.partitionBy(*KEY).orderBy("b")
     after = firsts.select(*KEY, "b", F.lead("b", 1).over(wb).alias("b1"),
-                          F.lead("first_t", 1).over(wb).alias("f1"), F.lead("first_t", 2).over(wb).alias("f2"))
+                          F.lead("first_t", 1).over(wb).alias("f1"), F.lead("first_t", 2).over(wb).alias("f2"),
+                          "first_t", F.lag("last_t").over(wb).alias("earlier"))
     fallback = F.when(F.col("b1") == F.col("b") + 1, F.col("f2")).otherwise(F.col("f1"))
     return base.join(inside, KEY + ["t"], "left").join(after, KEY + ["b"], "left") \
-        .select(*KEY, "t", F.coalesce(F.col("cand"), fallback).alias("nxt"))
+        .select(*KEY, "t", F.coalesce(F.col("cand"), fallback).alias("nxt"),
+                ((F.col("t") == F.col("first_t")) & (F.col("earlier").isNull() | (F.col("t") - F.col("earlier") >= r)))
+                .alias("starts"))
 
 
 def emitted_times(times: DataFrame, repeat_seconds: float) -> DataFrame:
@@ -68,24 +78,22 @@ def emitted_times(times: DataFrame, repeat_seconds: float) -> DataFrame:
 
 
 def doubled_times(times: DataFrame, repeat_micros: int) -> DataFrame:
-    """The rule by pointer doubling over ``next()`` links; rounds = log2 of the longest chain.
+    """The rule by cuts and pointer doubling over ``next()`` links.
 
-    Links that end a chain are left out: nothing can be joined to them.
+    Links that end a chain, or lead to a cut, are left out: the first have no
+    target, and that of the second is emitted anyway.
     """
-    jump = next_emission_links(times, repeat_micros).where(F.col("nxt").isNotNull()).checkpoint()
-    chosen = times.groupBy(*KEY).agg(F.min("t").alias("t")).checkpoint()
+    links = next_emission_links(times, repeat_micros).checkpoint()
+    chosen = links.where("starts").select(*KEY, "t")
+    jump = links.where("nxt is not null").select(*KEY, "t", "nxt") \
+        .join(chosen.withColumnRenamed("t", "nxt"), KEY + ["nxt"], "left_anti").select(*KEY, "t", "nxt").checkpoint()
     while True:
-        step = chosen.join(jump, KEY + ["t"]) \
-            .select(*KEY, F.col("nxt").alias("t")).checkpoint()
+        step = chosen.join(jump, KEY + ["t"]).select(*KEY, F.col("nxt").alias("t")).checkpoint()
         if step.isEmpty():
-            break
-        chosen = chosen.unionByName(step).checkpoint()
-        jump = jump.alias("a").join(jump.alias("b"), (F.col("a.instance_id") == F.col("b.instance_id"))
-                                    & (F.col("a.fingerprint") == F.col("b.fingerprint"))
-                                    & (F.col("a.nxt") == F.col("b.t"))) \
-            .select(F.col("a.instance_id").alias("instance_id"), F.col("a.fingerprint").alias("fingerprint"),
-                    F.col("a.t").alias("t"), F.col("b.nxt").alias("nxt")).checkpoint()
-    return chosen
+            return chosen
+        chosen = chosen.unionByName(step)
+        jump = jump.select(*KEY, "t", F.col("nxt").alias("via")) \
+            .join(jump.select(*KEY, F.col("t").alias("via"), "nxt"), KEY + ["via"]).select(*KEY, "t", "nxt").checkpoint()
 
 
 def suppress_repeats(events: DataFrame, repeat_seconds: float = 300) -> DataFrame:

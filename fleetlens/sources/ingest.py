@@ -3,8 +3,8 @@
 For every table: read the upload with its declared schema, drop exact
 repeats (re-uploaded snapshots), set aside orphan rows whose snapshot key
 has no ``snapshots`` row, and write the rest partitioned by the UTC date of
-``snapshot_ts``.  Dates present in a run are overwritten (dynamic partition
-overwrite), so rerunning a day replaces it instead of appending it twice.
+``snapshot_ts``.  A run replaces every day that its upload has, in the table and
+in the quarantine: also a day that keeps no row there any more.
 """
 
 from __future__ import annotations
@@ -18,47 +18,57 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import utc_date
 from fleetlens.schemas import TELEMETRY_TABLES, schema_of
+from fleetlens.sources.sinks import table_exists
 from fleetlens.sources.telemetry import SNAPSHOT_DATE, distinct_rows, read_raw
 
 K = ["instance_id", "snapshot_ts"]
 DATE_COLUMN = SNAPSHOT_DATE
 
 
-def _write(df: DataFrame, path: str) -> None:
-    """Overwrite the days in ``df``; its rows are gathered by day first, so that a day has few files."""
-    df.hint("rebalance", DATE_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(DATE_COLUMN).parquet(path)
-
-
 def ingest_table(spark: SparkSession, source_root: str, target_root: str, table: str,
                  snapshot_keys: DataFrame) -> DataFrame:
-    """Clean one table; returns its per-day counts (rows read, duplicates, orphans, rows written)."""
+    """Clean one table; returns its per-day counts (rows read, duplicates, orphans, rows written).
+
+    Only the snapshot keys of the table are cached; they tell which rows are
+    orphans, and which days have any.
+    """
     raw = read_raw(spark, source_root, table)
-    cols = schema_of(table).fieldNames()
-    uniq = distinct_rows(raw, table)
-    if table == "snapshots":
-        marked = uniq.withColumn("_orphan", F.lit(False))
-    else:
-        marked = uniq.join(snapshot_keys.withColumn("_known", F.lit(True)), K, "left") \
-            .withColumn("_orphan", F.col("_known").isNull()).select(*cols, "_orphan")
-    marked = marked.withColumn(DATE_COLUMN, utc_date("snapshot_ts")).persist(StorageLevel.MEMORY_AND_DISK)
-    good_path = os.path.join(target_root, f"{table}.parquet")
-    orphan_path = os.path.join(target_root, "_quarantine", f"{table}.parquet")
+    known = snapshot_keys.withColumn("known", F.lit(True))
+    keys = raw.select(*K).distinct().join(known, K, "left").persist(StorageLevel.MEMORY_AND_DISK)
+    orphans = keys.where("known is null")
     try:
-        _write(marked.where(~F.col("_orphan")).select(*cols, DATE_COLUMN), good_path)
-        _write(marked.where(F.col("_orphan")).select(*cols, DATE_COLUMN), orphan_path)
-        # counted from this run's rows: the folders may hold more from earlier runs
-        days = marked.groupBy(DATE_COLUMN).agg(F.count_if(~F.col("_orphan")), F.count_if("_orphan")).collect()
+        days = keys.groupBy(utc_date("snapshot_ts").alias("day")).agg(
+            F.count_if("known").alias("known"), F.count_if(F.col("known").isNull()).alias("orphans")).collect()
+        folders = {"rows_written": os.path.join(target_root, f"{table}.parquet"),
+                   "orphans": os.path.join(target_root, "_quarantine", f"{table}.parquet")}
+        _replace_days(distinct_rows(raw.join(orphans, K, "left_anti"), table), folders["rows_written"],
+                      [d.day for d in days if not d.known])
+        _replace_days(distinct_rows(raw.join(orphans, K, "left_semi"), table), folders["orphans"],
+                      [d.day for d in days if not d.orphans])
     finally:
-        marked.unpersist()
-    read_counts = raw.groupBy(utc_date("snapshot_ts").alias("day")).agg(F.count(F.lit(1)).alias("rows_read"))
-    written = spark.createDataFrame([tuple(d) for d in days], "day date, rows_written long, orphans long")
-    out = read_counts.join(written, "day", "left") \
-        .withColumn("rows_written", F.coalesce("rows_written", F.lit(0))) \
-        .withColumn("orphans", F.coalesce("orphans", F.lit(0)))
-    return out.select(F.lit(table).alias("table_name"), "day", "rows_read",
-                      (F.col("rows_read") - F.col("rows_written") - F.col("orphans")).alias("duplicates"),
-                      "orphans", "rows_written")
+        keys.unpersist()
+    counts = raw.groupBy(utc_date("snapshot_ts").alias("day")).agg(F.count(F.lit(1)).alias("rows_read"))
+    for name, path in folders.items():
+        # all days of this upload hold only rows of this run
+        stored = spark.read.schema(f"{DATE_COLUMN} date").parquet(path).groupBy(F.col(DATE_COLUMN).alias("day")).count()
+        counts = counts.join(stored.withColumnRenamed("count", name), "day", "left").withColumn(name, F.coalesce(name, F.lit(0)))
+    return counts.select(F.lit(table).alias("table_name"), "day", "rows_read",
+                         (F.col("rows_read") - F.col("rows_written") - F.col("orphans")).alias("duplicates"),
+                         "orphans", "rows_written")
+
+
+def _replace_days(rows: DataFrame, path: str, emptied: list) -> None:
+    """Overwrite the days in ``rows`` and those in ``emptied``, which have none; other days stay.
+
+    Rows are gathered by day before they are written, so that a day has few files.
+    """
+    spark = rows.sparkSession
+    rows.withColumn(DATE_COLUMN, utc_date("snapshot_ts")).hint("rebalance", DATE_COLUMN).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(DATE_COLUMN).parquet(path)
+    for day in emptied:
+        folder = f"{path}/{DATE_COLUMN}={day.isoformat()}"
+        if table_exists(spark, folder):
+            spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(folder)
 
 
 def ingest_snapshots(spark: SparkSession, source_root: str, target_root: str,

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens import jobs
 from fleetlens.operators import history
 from fleetlens.operators import history_sql as q
 from fleetlens.operators.incidents_sql import ANOMALY_INCIDENTS_SQL
+from fleetlens.sources import ingest
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -56,6 +59,28 @@ def test_snapshot_ingest_counts_and_rerun(spark, odd, tmp_path):
     assert jobs._t(spark, target).raw("table_stats").count() == written
 
 
+def test_snapshot_ingest_replaces_days_that_lose_their_rows(spark, odd, tmp_path):
+    """A second upload lacks the snapshots of one day, so that its rows are orphans now, and brings those of orphans."""
+    changed, target, fresh = (str(tmp_path / x) for x in ("changed", "clean", "fresh"))
+    os.mkdir(changed)
+    for name in os.listdir(odd):
+        if name != "snapshots.parquet":
+            os.symlink(os.path.join(odd, name), os.path.join(changed, name))
+    snapshots = spark.read.parquet(f"{odd}/snapshots.parquet")
+    day = F.to_date("snapshot_ts") == F.lit("2026-03-04")
+    missing = spark.read.parquet(f"{odd}/table_io.parquet").select("instance_id", "snapshot_ts").distinct() \
+        .join(snapshots, ["instance_id", "snapshot_ts"], "left_anti").withColumn("collector_pid", F.lit(1))
+    snapshots.unionByName(missing, allowMissingColumns=True).where(~day).write.parquet(f"{changed}/snapshots.parquet")
+    tables = ("snapshots", "table_io")
+    ingest.ingest_snapshots(spark, odd, target, tables)
+    got = ingest.ingest_snapshots(spark, changed, target, tables).where("table_name = 'table_io'")
+    want = ingest.ingest_snapshots(spark, changed, fresh, tables).where("table_name = 'table_io'")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    for folder in ("table_io.parquet", "_quarantine/table_io.parquet"):
+        rows = [sorted(map(repr, spark.read.parquet(f"{root}/{folder}").collect())) for root in (target, fresh)]
+        assert rows[0] == rows[1] and rows[0]
+
+
 def test_catalog_upsert_keeps_existing_rows(spark, sf001):
     full = jobs.statement_catalog_upsert(spark, sf001)
     picked = [(r.instance_id, r.queryid, (r.query or "")[:3], r.first_seen) for r in full.limit(5).collect()]

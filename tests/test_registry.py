@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from fleetlens import jobs
@@ -44,16 +45,26 @@ def test_bulk_load_rejects_what_hangs_on_bad_rows_and_continues_the_keys(spark,
     assert [(r.id, r.student_id, r.course_id) for r in enrolled] == [(1, 2, 1), (2, 1, None), (3, 4, 2), (4, 3, None)]
 
 
+def _exact(row):
+    """All values of a row as text, times to the microsecond."""
+    times = {c: dt.datetime.fromisoformat(row[c]).replace(tzinfo=None) if isinstance(row[c], str) else row[c]
+             for c in ("snapshot_ts", "query_start")}
+    return str(sorted((row | times).items()))
+
+
 def test_dashboard_holds_each_report_at_the_latest_successful_poll(spark, odd, tmp_path):
     out = str(tmp_path / "dashboard")
     got = jobs.dashboard_export(spark, odd, out).collect()
     latest = {r.instance_id: r.last_ok_ts for r in jobs.latest_snapshot(spark, odd).collect() if r.last_ok_ts}
     assert {(r.instance_id, r.snapshot_ts) for r in got} == set(latest.items()) and len(got) == 10 * len(latest)
-    sizes = jobs.table_sizes(spark, odd).collect()
+    sizes, active = jobs.table_sizes(spark, odd).collect(), jobs.active_queries(spark, odd).collect()
     for r in got:
         document = json.loads(r.document)
         assert len(document) == r.row_count
         if r.report == "sizes":
             expected = [s.total_size_bytes for s in sizes if (s.instance_id, s.snapshot_ts) == (r.instance_id, r.snapshot_ts)]
             assert sorted(expected, key=lambda v: -(v or 0)) == sorted((d["total_size_bytes"] for d in document), key=lambda v: -(v or 0))
+        if r.report == "active":
+            expected = [s.asDict() for s in active if (s.instance_id, s.snapshot_ts) == (r.instance_id, r.snapshot_ts)]
+            assert sorted(map(_exact, expected)) == sorted(map(_exact, document))
     assert spark.read.text(out).count() == len(got)

@@ -6,7 +6,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 #: Rows handed on at a time; bounds the memory of a task.
 ROWS = 256
 #: Entries of a worker's memory of chunks and of automaton arcs; it starts anew when full.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Stands for the end of a word in the table of transitions; no byte has this character.
 WORD_END = "\ue000"
 
@@ -121,16 +121,21 @@ class WordTokenizer:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        self.automaton = BpeAutomaton(spec["model"])
+        self.model = spec["model"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"])
-        self.labels = {i: t for t, i in [*self.automaton.ids.items(), *self.special.items()]}
+        self.labels = {i: t for t, i in [*self.model["vocab"].items(), *self.special.items()]}
         self.characters = byte_characters()
         self.known: dict[str, bytes] = {}
         self.known_pieces: dict[str, list[int]] = {}
 
+    @cached_property
+    def automaton(self) -> BpeAutomaton:
+        """Compiled by the first text to encode: decoding needs the labels only."""
+        return BpeAutomaton(self.model)
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit numbers."""
         # str.split also cuts at four separators that are no white space in the pattern

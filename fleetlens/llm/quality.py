@@ -26,7 +26,7 @@ STEPS = 16
 #: Of so many distinct n-grams of the trusted text, one is counted.
 ONE_IN = 64
 #: N-grams that a task gathers before it adds them up.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 #: Length of the windows in which repeated words are counted.
 WINDOW = 8
 

@@ -231,6 +231,13 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
         lambda batches: decode_batches(batches, name), "doc_id long, ids array<int>, decoded string")
 
 
+def encode_and_decode(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of :func:`decode` for those of :func:`encode`, with one Python worker for both."""
+    name = share_tokenizer(docs, path)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
+        lambda batches: decode_batches(encode_batches(batches, name), name), "doc_id long, ids array<int>, decoded string")
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS):

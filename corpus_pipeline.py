@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, and their text again."""
-    return bpe.decode(bpe.encode(docs, tokenizer_path()), tokenizer_path())
+    return bpe.encode_and_decode(docs, tokenizer_path())
 
 
 STAGES = [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import compact_number
 from fleetlens.operators import (anomalies, dashboard, history, incidents, locks, numbering, registry, reports, sketches,
-                                 suppression)
+                                 suppression, tuning)
 from fleetlens.plans import analysis
 from fleetlens.schemas import DEDUP_KEYS, TELEMETRY_TABLES, schema_of
 from fleetlens.session import checkpoint_root, scratch_path
@@ -400,6 +400,52 @@ def plan_changes(spark: SparkSession, root: str) -> DataFrame:
     return analysis.plan_changes(_plan_details(spark, root, None))
 
 
+# --- what to change on a server --------------------------------------------------------------
+
+def index_benefit(spark: SparkSession, root: str) -> DataFrame:
+    """What each index is worth: the load that depends on it and the planner cost that it saves."""
+    details = _plan_details(spark, root, None)
+    return tuning.index_benefit(details, analysis.compare_plans(details), statement_counter_deltas(spark, root))
+
+
+def missing_index_report(spark: SparkSession, root: str) -> DataFrame:
+    """Statements whose latest plan reads a whole table to filter it."""
+    return tuning.missing_indexes(_plan_details(spark, root, None), statement_counter_deltas(spark, root),
+                                  table_health(spark, root))
+
+
+def _latest_telemetry(spark: SparkSession, root: str) -> Telemetry:
+    """The captures of each instance's latest successful poll."""
+    checkpoint_root(spark)
+    return Telemetry(spark, root, polls=dashboard.latest_polls(_t(spark, root).raw("snapshots")).checkpoint())
+
+
+def index_cleanup_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Indexes to drop to win back disk space: unused ones, and duplicates but for one of each group."""
+    latest = _latest_telemetry(spark, root)
+    # a maximum ignores exact repeats: read the history as is
+    return tuning.index_cleanup(_t(spark, root).raw("index_stats"), latest["index_stats"],
+                                reports.duplicate_indexes(latest.raw("index_defs")))
+
+
+def lock_culprits(spark: SparkSession, root: str) -> DataFrame:
+    """Query executions at the heads of blocking chains, and how much they blocked."""
+    return tuning.lock_culprits(blocking_chain_roots(spark, root), _pairs(spark, root), _t(spark, root)["activity"])
+
+
+def statement_fleet_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each statement's mean time on a server beside that on the other servers."""
+    return tuning.statement_fleet_comparison(statement_counter_deltas(spark, root), _t(spark, root).raw("statements"))
+
+
+def write_overhead(spark: SparkSession, root: str) -> DataFrame:
+    """Each table's write load beside the indexes and triggers that every write has to serve."""
+    latest = _latest_telemetry(spark, root)
+    indexes = reports.index_report(reports.index_usage(latest["index_stats"]), reports.duplicate_indexes(latest.raw("index_defs")))
+    return tuning.write_overhead(latest["table_stats"], table_activity_deltas(spark, root), indexes,
+                                 reports.trigger_inventory(latest["triggers"], latest["relations"]))
+
+
 # --- streaming monitor -----------------------------------------------------------------------
 
 def anomaly_monitor_stream(spark: SparkSession, root: str, work_dir: str | None = None,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 PLAN_KEY = ["instance_id", "snapshot_ts", "queryid", "variant"]
 NODE_KEY = PLAN_KEY + ["node_path"]
 CONDITION_KEYS = ("Filter", "Join Filter", "Hash Cond", "Index Cond")
-TEXT_KEYS = {"Relation Name": "relation_name", "Alias": "alias", "Index Name": "index_name"}
+TEXT_KEYS = {"Schema": "schema_name", "Relation Name": "relation_name", "Alias": "alias", "Index Name": "index_name"}
 COST_KEYS = {"Startup Cost": "startup_cost", "Total Cost": "total_cost", "Plan Rows": "plan_rows"}
 ACTUAL_KEYS = {"Actual Rows": "actual_rows", "Actual Total Time": "actual_total_time"}
 _NODE_SCHEMA = ", ".join(f"`{k}` string" for k in ("Node Type", *COST_KEYS, *ACTUAL_KEYS, *TEXT_KEYS, *CONDITION_KEYS)) \
@@ -62,7 +62,7 @@ def _read_nodes(level: DataFrame) -> DataFrame:
         *[F.coalesce(n[k].try_cast("double"), F.lit(0.0)).alias(c) for k, c in COST_KEYS.items()],
         *[n[k].try_cast("double").alias(c) for k, c in ACTUAL_KEYS.items()],
         *[n[k].alias(c) for k, c in TEXT_KEYS.items()],
-        condition.alias("condition_text"), n["Plans"].alias("children")).checkpoint()
+        n["Filter"].alias("filter_text"), condition.alias("condition_text"), n["Plans"].alias("children")).checkpoint()
 
 
 def node_details(roots: DataFrame) -> DataFrame:

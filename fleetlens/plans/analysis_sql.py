@@ -27,9 +27,11 @@ d AS (
          coalesce(TRY_CAST(json_extract(node, '$."Plan Rows"') AS DOUBLE), 0.0) AS plan_rows,
          TRY_CAST(json_extract(node, '$."Actual Rows"') AS DOUBLE) AS actual_rows,
          TRY_CAST(json_extract(node, '$."Actual Total Time"') AS DOUBLE) AS actual_total_time,
+         json_extract_string(node, '$."Schema"') AS schema_name,
          json_extract_string(node, '$."Relation Name"') AS relation_name,
          json_extract_string(node, '$."Alias"') AS alias,
          json_extract_string(node, '$."Index Name"') AS index_name,
+         json_extract_string(node, '$."Filter"') AS filter_text,
          CASE WHEN json_extract_string(node, '$."Filter"') <> '' THEN json_extract_string(node, '$."Filter"')
               WHEN json_extract_string(node, '$."Join Filter"') <> '' THEN json_extract_string(node, '$."Join Filter"')
               WHEN json_extract_string(node, '$."Hash Cond"') <> '' THEN json_extract_string(node, '$."Hash Cond"')
@@ -37,6 +39,10 @@ d AS (
          END AS condition_text
   FROM n)"""
 
+NODE_DETAILS_SQL = _NODES + """
+SELECT * FROM d
+"""
+
 PLAN_NODES_SQL = _NODES + """
 SELECT instance_id, snapshot_ts, queryid, variant, node_path, depth, node_type, startup_cost, total_cost, plan_rows,
        actual_rows, actual_total_time, relation_name, alias, index_name

@@ -21,23 +21,31 @@ every second) can hold a large share of all events.  Instead:
 2. An event without another one in the ``repeat`` before it is always emitted,
    whatever came earlier.  A history is cut there, and most stretches between
    two cuts are done with that.
-3. Within the longer stretches the chain is followed by pointer doubling: with
-   ``J_k(t) = next^(2^k)(t)`` the emitted set doubles each round,
-   ``S <- S ∪ J_k(S)``, and ``J_{k+1} = J_k ∘ J_k``.  Every step is an equi-join
-   on ``(key, time)``, spread over the cluster by time, and the number of
-   rounds is the logarithm of the longest chain in a stretch.
+3. Longer stretches are split into parts of a fixed length in time.  A part is
+   small enough to follow all chains through it at once, which leaves one leap
+   from each event to the first emission after its part.
+4. The leaps are followed by pointer doubling: with ``J_k(t) = leap^(2^k)(t)``
+   the set of reached events doubles each round, ``S <- S ∪ J_k(S)``, and
+   ``J_{k+1} = J_k ∘ J_k``.  Every step is an equi-join on ``(key, time)``, spread
+   over the cluster by time, and the number of rounds is the logarithm of the
+   number of parts in a stretch.  What is reached shows where the chain enters
+   each part, and so all of its emissions there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from fleetlens.functions.expressions import idiv
 from fleetlens.operators.anomalies import EVENT_COLUMNS, fingerprint
 
 KEY = ["instance_id", "fingerprint"]
 
+#: Length of a part of a history, as a multiple of ``repeat``: about three days for 300 seconds.
+PART_REPEATS = 1000
+
 
 def next_emission_links(times: DataFrame, repeat_micros: int) -> DataFrame:
     """For distinct ``(instance_id, fingerprint, t)``: ``nxt`` and ``starts``.
@@ -74,19 +82,49 @@ def emitted_times(times: DataFrame, repeat_seconds: float) -> DataFrame:
     repeat_micros = int(round(repeat_seconds * 1_000_000))
     if repeat_micros <= 0:
         return times.select(*KEY, "t").distinct()
-    return doubled_times(times, repeat_micros)
-
-
-def doubled_times(times: DataFrame, repeat_micros: int) -> DataFrame:
-    """The rule by cuts and pointer doubling over ``next()`` links.
-
-    Links that end a chain, or lead to a cut, are left out: the first have no
-    target, and that of the second is emitted anyway.
-    """
     links = next_emission_links(times, repeat_micros).checkpoint()
-    chosen = links.where("starts").select(*KEY, "t")
-    jump = links.where("nxt is not null").select(*KEY, "t", "nxt") \
-        .join(chosen.withColumnRenamed("t", "nxt"), KEY + ["nxt"], "left_anti").select(*KEY, "t", "nxt").checkpoint()
+    starts = links.where("starts").select(*KEY, "t")
+    # links that lead to a cut are left out, as the event there is emitted anyway
+    inner = links.where("nxt is not null").join(starts.withColumnRenamed("t", "nxt"), KEY + ["nxt"], "left_anti")
+
+    def part(time: str) -> Column:
+        return idiv(F.col(time), F.lit(PART_REPEATS * repeat_micros))
+
+    parts = inner.groupBy(*KEY, part("t").alias("part")).agg(F.collect_list(F.struct("t", "nxt")).alias("links")).checkpoint()
+    leaps = parts.withColumn("ends", _chain_ends("links.t", "links.nxt")) \
+        .select(*KEY, F.explode(F.arrays_zip(F.col("links.t").alias("t"), F.col("ends").alias("nxt"))).alias("leap")) \
+        .select(*KEY, "leap.t", "leap.nxt").where(part("t") != part("nxt"))
+    entries = _reached(starts, leaps).checkpoint()
+    inside = entries.groupBy(*KEY, part("t").alias("part")).agg(F.collect_list("t").alias("entries")) \
+        .join(parts, KEY + ["part"]) \
+        .select(*KEY, "part", F.explode(_followed("entries", "links.t", "links.nxt")).alias("t")) \
+        .where(part("t") == F.col("part"))
+    return entries.unionByName(inside.select(*KEY, "t"))
+
+
+@F.udf(ArrayType(LongType()), useArrow=True)
+def _chain_ends(times, following):
+    """Where the chain from each of ``times`` leaves them."""
+    ends = {}
+    for t, nxt in sorted(zip(times, following), reverse=True):
+        ends[t] = ends.get(nxt, nxt)
+    return [ends[t] for t in times]
+
+
+@F.udf(ArrayType(LongType()), useArrow=True)
+def _followed(entries, times, following):
+    """All that the chains from ``entries`` reach through ``times``, and where they leave them."""
+    links, found = dict(zip(times, following)), []
+    for t in entries:
+        while t in links:
+            t = links[t]
+            found.append(t)
+    return found
+
+
+def _reached(chosen: DataFrame, jump: DataFrame) -> DataFrame:
+    """``chosen`` and all events that links from them lead to, by pointer doubling."""
+    jump = jump.checkpoint()
     while True:
         step = chosen.join(jump, KEY + ["t"]).select(*KEY, F.col("nxt").alias("t")).checkpoint()
         if step.isEmpty():

@@ -143,7 +143,9 @@ def test_adding_an_instance_never_changes_another(spark, mine, theirs):
     assert a_alone == a_together
 
 
-def test_suppression_on_a_busy_key(spark):
+@pytest.mark.parametrize("part_repeats", [1, 7, 1000])
+def test_suppression_on_a_busy_key(spark, monkeypatch, part_repeats):
+    monkeypatch.setattr(suppression, "PART_REPEATS", part_repeats)
     rnd = random.Random(7)
     times = sorted(rnd.sample(range(0, 200_000), 3000))
     got = sorted(int(r.snapshot_ts.timestamp()) for r in

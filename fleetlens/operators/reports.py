@@ -30,6 +30,15 @@ INDEX_KEY = TABLE_KEY + ["indexrelname"]
 PAGE_BYTES = 8192
 
 
+def catalog_rows(catalog: DataFrame) -> DataFrame:
+    """``catalog`` for joins that shuffle it instead of copying it to every task.
+
+    Spark judges a table by the size of its files.  Every poll captures the same
+    catalog again, so a few megabytes on disk can be many millions of rows.
+    """
+    return catalog.hint("merge")
+
+
 def table_health(table_stats: DataFrame) -> DataFrame:
     """Live and dead tuples, dead-tuple ratio and index-scan ratio per table.
 
@@ -280,7 +289,7 @@ def buffer_cache_usage(buffers: DataFrame, relations: DataFrame, snapshots: Data
     rels = relations.where(~F.col("nspname").isin("pg_catalog", "information_schema")) \
         .where(F.col("filenode").isNotNull()) \
         .select(*K, F.col("filenode").alias("relfilenode"), "relname")
-    per_name = per_file.join(rels, K + ["relfilenode"], "inner") \
+    per_name = per_file.join(catalog_rows(rels), K + ["relfilenode"], "inner") \
         .groupBy(*K, "relname").agg(F.sum("pages").alias("buffers"))
     order = Window.partitionBy(*K).orderBy(F.col("buffers").desc(), F.col("relname").asc())
     top = per_name.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
@@ -301,7 +310,7 @@ def trigger_inventory(triggers: DataFrame, relations: DataFrame) -> DataFrame:
     rels = relations.select(*K, F.col("oid").alias("tgrelid"), F.col("nspname").alias("schema_name"),
                             F.col("relname").alias("table_name"))
     status = trigger_status("tgenabled")
-    return user.join(rels, K + ["tgrelid"], "inner").select(
+    return user.join(catalog_rows(rels), K + ["tgrelid"], "inner").select(
         *K, "schema_name", "table_name", F.col("tgname").alias("trigger_name"),
         status.alias("status"),
         F.when(status == "ENABLED", "ok").when(status == "DISABLED", "danger").otherwise("warn").alias("grade"),
@@ -312,5 +321,5 @@ def trigger_inventory(triggers: DataFrame, relations: DataFrame) -> DataFrame:
 def extension_inventory(extensions: DataFrame, namespaces: DataFrame) -> DataFrame:
     """Installed extensions with version and schema per snapshot."""
     ns = namespaces.select(*K, F.col("oid").alias("extnamespace"), F.col("nspname").alias("schema"))
-    return extensions.join(ns, K + ["extnamespace"], "inner").select(
+    return extensions.join(catalog_rows(ns), K + ["extnamespace"], "inner").select(
         *K, F.col("extname").alias("name"), F.col("extversion").alias("version"), "schema")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import utc_date
+from fleetlens.operators.reports import catalog_rows
 
 K = ["instance_id", "snapshot_ts"]
 
@@ -50,6 +51,6 @@ def top_cached_relations(buffers: DataFrame, relations: DataFrame, n: int = 20)
         .groupBy(*K, "relfilenode").agg(F.count(F.lit(1)).alias("pages"))
     rels = relations.where(F.col("filenode").isNotNull()) \
         .select(*K, F.col("filenode").alias("relfilenode"), "relname")
-    totals = per_file.join(rels, K + ["relfilenode"]).groupBy("instance_id", "relname") \
+    totals = per_file.join(catalog_rows(rels), K + ["relfilenode"]).groupBy("instance_id", "relname") \
         .agg(F.sum("pages").alias("pages"))
     return totals.orderBy(F.col("pages").desc(), "instance_id", "relname").limit(n)

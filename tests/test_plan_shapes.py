@@ -68,3 +68,11 @@ def test_row_count(spark):
     df = spark.range(10)
     assert university.row_count(df).first()["rows"] == 10
     assert university.row_count(df, F.col("id") % 2 == 0).first()["rows"] == 5
+
+
+@pytest.mark.parametrize("name", ["trigger_inventory", "extension_inventory", "buffer_cache_usage", "approx_top_cached_relations"])
+def test_catalog_captures_are_not_copied_to_every_task(spark, sf0001, name):
+    """A catalog capture is small on disk but not in memory."""
+    joins = [line for line in getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
+             if "Join" in line and ("oid" in line or "tgrelid" in line or "extnamespace" in line or "relfilenode" in line)]
+    assert joins and all("SortMergeJoin" in line for line in joins)

@@ -128,9 +128,12 @@ def statement_catalog_upsert(statements: DataFrame, catalog: DataFrame | None =
     """Insert statements not yet in the catalog, with first-seen time and text; keep existing rows.
 
     The text of a new key is its smallest non-NULL text at its earliest
-    snapshot, found with one ``min`` over ``(time, text is NULL, text)``.
+    snapshot, found with one ``min`` over ``(time, text is NULL, text)``.  Each
+    text takes part once, with the time it was first seen.
     """
-    first = statements.where(F.col("queryid").isNotNull()).groupBy("instance_id", "queryid").agg(
+    texts = statements.where(F.col("queryid").isNotNull()).groupBy("instance_id", "queryid", "query") \
+        .agg(F.min("snapshot_ts").alias("snapshot_ts"))
+    first = texts.groupBy("instance_id", "queryid").agg(
         F.min(F.struct(F.col("snapshot_ts"), F.col("query").isNull().alias("no_text"), F.col("query")))
         .alias("_m"))
     new = first.select("instance_id", "queryid",

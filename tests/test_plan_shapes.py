@@ -76,3 +76,14 @@ def test_catalog_captures_are_not_copied_to_every_task(spark, sf0001, name):
     joins = [line for line in getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
              if "Join" in line and ("oid" in line or "tgrelid" in line or "extnamespace" in line or "relfilenode" in line)]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+@pytest.mark.parametrize("name", ["statement_catalog_upsert"])
+def test_only_different_statement_texts_are_sorted(spark, sf0001, name):
+    """Every minimum over texts reads rows that a hash aggregation or an exchange has made few before."""
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    partial = [i for i, line in enumerate(plan) if "SortAggregate" in line and "partial_min" in line]
+    assert partial
+    for i in partial:
+        below = next(line for line in plan[i + 1:] if "Aggregate" in line or "FileScan" in line)
+        assert "HashAggregate" in below, below

@@ -68,6 +68,18 @@ def table_activity_deltas(table_stats: DataFrame) -> DataFrame:
     )
 
 
+def smallest_texts(statements: DataFrame, *key: str) -> DataFrame:
+    """The smallest text by code point of each ``key``; keys without a text give no row.
+
+    Every poll captures the texts again, so each task first keeps its different
+    ones.  A minimum of strings needs its rows sorted, which is then done for
+    these only.  The repartitioning between both keeps the optimizer from
+    merging them into one.
+    """
+    texts = statements.where(F.col("query").isNotNull()).select(*key, "query").distinct()
+    return texts.repartition(*key).groupBy(*key).agg(F.min("query").alias("query"))
+
+
 def fleet_top_statements(deltas: DataFrame, statements: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` statements that gained the most execution time across the fleet and the span.
 
@@ -80,9 +92,7 @@ def fleet_top_statements(deltas: DataFrame, statements: DataFrame, n: int = 50)
         F.sum("calls_delta").alias("calls"),
         F.countDistinct("instance_id").alias("instances"))
     top = per_query.orderBy(F.col("total_exec_time").desc_nulls_last(), F.col("queryid").asc()).limit(n)
-    texts = statements.where(F.col("query").isNotNull()) \
-        .join(F.broadcast(top.select("queryid")), "queryid", "left_semi") \
-        .groupBy("queryid").agg(F.min("query").alias("query"))
+    texts = smallest_texts(statements.join(F.broadcast(top.select("queryid")), "queryid", "left_semi"), "queryid")
     ranked = top.join(texts, "queryid", "left").withColumn(
         "position", F.row_number().over(Window.orderBy(F.col("total_exec_time").desc_nulls_last(),
                                                        F.col("queryid").asc())))
@@ -219,9 +229,7 @@ def statement_daily_trend(deltas: DataFrame, texts: DataFrame) -> DataFrame:
         .where(F.col("calls") > 0).withColumn("mean_ms", F.col("total_ms") / F.col("calls"))
     w = Window.partitionBy(*key).orderBy("day")
     days = days.withColumn("prev_day", F.lag("day").over(w)).withColumn("prev_mean_ms", F.lag("mean_ms").over(w))
-    names = texts.where(F.col("queryid").isNotNull() & F.col("query").isNotNull()) \
-        .groupBy(*key).agg(F.min("query").alias("query"))
-    return days.join(names, key, "left").select(
+    return days.join(smallest_texts(texts, *key), key, "left").select(
         "instance_id", "day", "queryid", "query", "calls", "total_ms", "mean_ms", "prev_day", "prev_mean_ms",
         F.when(F.col("prev_mean_ms") != 0, F.col("mean_ms") / F.col("prev_mean_ms")).alias("ratio"))
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.history import smallest_texts
+
 K = ["instance_id", "snapshot_ts"]
 STATEMENT = ["instance_id", "queryid"]
 TABLE = ["instance_id", "schemaname", "relname"]
@@ -131,8 +133,7 @@ def statement_fleet_comparison(deltas: DataFrame, statements: DataFrame) -> Data
         return F.when(F.col("place") > place, value_at(place)).otherwise(value_at(place + 1))
 
     compared = placed.withColumn("fleet_ms", (without_own(lower) + without_own(upper)) / 2)
-    texts = statements.groupBy("queryid").agg(F.min("query").alias("query"))
-    return compared.join(texts, "queryid", "left").select(
+    return compared.join(smallest_texts(statements, "queryid"), "queryid", "left").select(
         *STATEMENT, "query", "calls", "mean_ms", F.col("others").alias("other_instances"), "fleet_ms",
         F.when(F.col("fleet_ms") != 0, F.col("mean_ms") / F.col("fleet_ms")).alias("ratio"))
 

@@ -78,7 +78,7 @@ def test_catalog_captures_are_not_copied_to_every_task(spark, sf0001, name):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
-@pytest.mark.parametrize("name", ["statement_catalog_upsert", "statement_daily_trend", "fleet_top_statements"])
+@pytest.mark.parametrize("name", ["statement_catalog_upsert", "statement_daily_trend", "statement_fleet_comparison", "fleet_top_statements"])
 def test_only_different_statement_texts_are_sorted(spark, sf0001, name):
     """Every minimum over texts reads rows that a hash aggregation or an exchange has made few before."""
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()

@@ -134,3 +134,15 @@ def test_audit_log_uses_old_key_for_deletes(spark):
         "op string, before struct<id:bigint>, after struct<id:bigint>, changed_at timestamp")
     rows = maintenance.audit_log(changes, ["changed_at"]).orderBy("id").collect()
     assert [(r.id, r.employee_id, r.operation) for r in rows] == [(1, 7, "INSERT"), (2, 8, "UPDATE"), (3, 8, "DELETE")]
+
+
+def test_pairs_of_courses_and_rooms_are_formed_in_many_tasks(spark):
+    student = spark.createDataFrame([(1, "a", "b", 4.0, 1)], "index_number bigint, first_name string, last_name string, gpa double, program_id int")
+    program = spark.createDataFrame([(1, "p")], "id int, name string")
+    course = spark.range(100).selectExpr("id", "'c' as name", "1 as ects", "'l' as lecturer")
+    enrollment = course.selectExpr("1L as student_id", "id as course_id")
+    room = spark.createDataFrame([("r1", "Wykladowa", 1), ("r2", "Wykladowa", 1)], "room_number string, type string, building_id int")
+    building = spark.createDataFrame([(1, "n", 2015)], "id int, name string, build_year int")
+    pairs = university.student_course_rooms(student, program, enrollment, course, room, building)
+    sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200 and max(sizes) <= 50

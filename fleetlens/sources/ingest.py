@@ -23,6 +23,7 @@ from fleetlens.sources.telemetry import SNAPSHOT_DATE, distinct_rows, read_raw
 
 K = ["instance_id", "snapshot_ts"]
 DATE_COLUMN = SNAPSHOT_DATE
+ROWS_PER_TASK = 500_000
 
 
 def ingest_table(spark: SparkSession, source_root: str, target_root: str, table: str,
@@ -30,22 +31,25 @@ def ingest_table(spark: SparkSession, source_root: str, target_root: str, table:
     """Clean one table; returns its per-day counts (rows read, duplicates, orphans, rows written).
 
     Only the snapshot keys of the table are cached; they tell which rows are
-    orphans, and which days have any.
+    orphans, and which days have any.  The orphans' keys are cached by
+    themselves, so that Spark knows how few they are and need not shuffle the
+    rows to find theirs.
     """
     raw = read_raw(spark, source_root, table)
     known = snapshot_keys.withColumn("known", F.lit(True))
-    keys = raw.select(*K).distinct().join(known, K, "left").persist(StorageLevel.MEMORY_AND_DISK)
-    orphans = keys.where("known is null")
+    keys = raw.groupBy(*K).agg(F.count(F.lit(1)).alias("rows")).join(known, K, "left").persist(StorageLevel.MEMORY_AND_DISK)
+    orphans = keys.where("known is null").select(*K).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = keys.groupBy(utc_date("snapshot_ts").alias("day")).agg(
-            F.count_if("known").alias("known"), F.count_if(F.col("known").isNull()).alias("orphans")).collect()
+            F.count_if("known").alias("known"), F.count_if(F.col("known").isNull()).alias("orphans"), F.sum("rows").alias("rows")).collect()
+        orphans.count()
+        parts = max([1, *(-(-d.rows // ROWS_PER_TASK) for d in days)])
         folders = {"rows_written": os.path.join(target_root, f"{table}.parquet"),
                    "orphans": os.path.join(target_root, "_quarantine", f"{table}.parquet")}
-        _replace_days(distinct_rows(raw.join(orphans, K, "left_anti"), table), folders["rows_written"],
-                      [d.day for d in days if not d.known])
-        _replace_days(distinct_rows(raw.join(orphans, K, "left_semi"), table), folders["orphans"],
-                      [d.day for d in days if not d.orphans])
+        _replace_days(raw.join(orphans, K, "left_anti"), table, folders["rows_written"], [d.day for d in days if not d.known], parts)
+        _replace_days(raw.join(orphans, K, "left_semi"), table, folders["orphans"], [d.day for d in days if not d.orphans], parts)
     finally:
+        orphans.unpersist()
         keys.unpersist()
     counts = raw.groupBy(utc_date("snapshot_ts").alias("day")).agg(F.count(F.lit(1)).alias("rows_read"))
     for name, path in folders.items():
@@ -57,13 +61,20 @@ def ingest_table(spark: SparkSession, source_root: str, target_root: str, table:
                          "orphans", "rows_written")
 
 
-def _replace_days(rows: DataFrame, path: str, emptied: list) -> None:
-    """Overwrite the days in ``rows`` and those in ``emptied``, which have none; other days stay.
+def rows_by_day(rows: DataFrame, table: str, parts: int) -> DataFrame:
+    """``rows`` without repeats and with their day, each day in ``parts`` tasks at most.
 
-    Rows are gathered by day before they are written, so that a day has few files.
+    Rows are shuffled once: days are dealt by snapshot, so repeats meet in a task.
     """
+    part = F.pmod(F.xxhash64(*K), F.lit(parts))
+    placed = rows.withColumn(DATE_COLUMN, utc_date("snapshot_ts")).withColumn("_part", part).repartition(DATE_COLUMN, "_part")
+    return distinct_rows(placed, table).drop("_part")
+
+
+def _replace_days(rows: DataFrame, table: str, path: str, emptied: list, parts: int) -> None:
+    """Overwrite the days in ``rows`` and those in ``emptied``, which have none; other days stay."""
     spark = rows.sparkSession
-    rows.withColumn(DATE_COLUMN, utc_date("snapshot_ts")).hint("rebalance", DATE_COLUMN).write.mode("overwrite") \
+    rows_by_day(rows, table, parts).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy(DATE_COLUMN).parquet(path)
     for day in emptied:
         folder = f"{path}/{DATE_COLUMN}={day.isoformat()}"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens import jobs
 from fleetlens.operators import reports, university
 from fleetlens.schemas import TELEMETRY_TABLES
+from fleetlens.sources import ingest
 
 BATCH_JOBS = [
     "table_health", "cache_hit", "table_sizes", "size_composition", "index_usage", "duplicate_indexes",
@@ -87,3 +88,12 @@ def test_only_different_statement_texts_are_sorted(spark, sf0001, name):
     for i in partial:
         below = next(line for line in plan[i + 1:] if "Aggregate" in line or "FileScan" in line)
         assert "HashAggregate" in below, below
+
+
+def test_ingest_shuffles_rows_once(spark, sf0001):
+    rows = jobs._t(spark, sf0001).raw("table_stats")
+    clean = ingest.rows_by_day(rows.union(rows), "table_stats", 3)
+    assert clean._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert clean.count() == rows.distinct().count()
+    tasks = clean.select(ingest.DATE_COLUMN, F.spark_partition_id().alias("task")).distinct().groupBy(ingest.DATE_COLUMN).count()
+    assert all(row["count"] <= 3 for row in tasks.collect())

@@ -159,20 +159,26 @@ def top_statements(statements: DataFrame, n: int = 50) -> DataFrame:
     statements first, so positions are deterministic.  Exact repeated rows share
     their ``dense_rank`` and are dropped after it.  The rank is planned as a
     WindowGroupLimit, so only the leading rows of each task are shuffled, once.
+
+    Each task sorts all its rows for that, so they carry a digest of their text
+    instead of the text, which later comes from the different texts.
     """
     order = Window.partitionBy(*K).orderBy(
         F.col("total_exec_time").desc_nulls_first(),
         F.col("queryid").asc_nulls_last(), F.col("userid").asc_nulls_last(),
         F.col("dbid").asc_nulls_last(), F.col("toplevel").desc_nulls_last(),
     )
-    ranked = statements.withColumn("position", F.dense_rank().over(order)).where(F.col("position") <= n).distinct()
+    digest = F.unhex(F.md5("query")).alias("text_key")
+    texts = statements.where(F.col("query").isNotNull()).select("query").distinct().select(digest, "query")
+    rows = statements.select(*[c for c in statements.columns if c != "query"], digest)
+    ranked = rows.withColumn("position", F.dense_rank().over(order)).where(F.col("position") <= n).distinct()
     # The largest non-NULL total of a snapshot is always among its top rows.
     largest = F.max("total_exec_time").over(Window.partitionBy(*K))
-    return ranked.select(
+    return ranked.withColumn("largest", largest).join(texts, "text_key", "left").select(
         *K, F.col("position").cast("int").alias("position"), "queryid", "query", "calls", "rows",
         F.round("mean_exec_time", 3).alias("mean_exec_time"),
         F.round("total_exec_time", 3).alias("total_exec_time"),
-        F.when(largest != 0, F.round(F.lit(100.0) * F.col("total_exec_time") / largest, 1)).alias("share_pct"),
+        F.when(F.col("largest") != 0, F.round(F.lit(100.0) * F.col("total_exec_time") / F.col("largest"), 1)).alias("share_pct"),
     )
 
 

@@ -36,7 +36,15 @@ def test_plan_stays_in_the_jvm_without_nested_loops(spark, sf0001, name):
 def test_top_statements_trims_before_the_shuffle(spark, sf0001):
     plan = jobs.top_statements(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
-    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 1
+    ranking, texts = plan.split("BroadcastExchange")
+    for part in (ranking, texts):
+        assert part.count("FileScan") == 1 and part.count("Exchange hashpartitioning") == 1
+
+
+def test_top_statements_are_sorted_without_their_texts(spark, sf0001):
+    plan = jobs.top_statements(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    sort = next(i for i, line in enumerate(plan) if "Sort [" in line and "Exchange" not in plan[i + 1] and "total_exec_time" in line)
+    assert "Project [" in plan[sort + 1] and "query#" not in plan[sort + 1].replace("md5(cast(query#", "")
 
 
 def test_row_counts_scan_each_table_once(spark, sf0001):

@@ -7,7 +7,9 @@ remain, but changes to them: a row with ``change`` 1 adds an event and one with
 sums them up.
 
 Spark's keyed state holds the times of each event (instance and content) by
-day, with a mark for those that were emitted.  New times are put in place, and
+day, with a mark for those that were emitted.  Most events are new or come
+seldom, so a key of the state is not one event but a part of an instance's, and
+each of its days is read and written once a micro-batch.  New times are put in place, and
 the rule (see :mod:`fleetlens.operators.suppression`) runs again from the last
 emission before them until it meets an emission that it also made before: from
 there on nothing changes.  Events that come in order touch their latest day
@@ -18,6 +20,7 @@ twice.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -37,6 +40,8 @@ EVENT_SCHEMA = T.StructType([
 CHANGE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("change", T.IntegerType())])
 CONTENT = ["type", "severity", "message", "details"]
 DAY = 86_400_000_000
+#: Parts in which the state keeps the events of an instance.  A checkpoint can only be read with the number it was written with.
+PARTS = 4
 
 
 class History:
@@ -78,8 +83,11 @@ class History:
         return self._emit_again(fresh[0], fresh[-1], repeat) if fresh else []
 
     def _emit_again(self, first: int, last_new: int, repeat: int) -> list[tuple[int, int]]:
-        last, changes = self._last_emission(first), []
+        last, changes = self._last_emission(first, repeat), []
         for day in self.days[bisect_left(self.days, first // DAY):]:
+            # an emission that was withdrawn after the last one came less than a repeat time after it
+            if last is not None and day * DAY > max(last_new, last + 2 * repeat):
+                return changes
             times, emitted = self.load(day)
             for t in times[bisect_left(times, first):]:
                 emits = last is None or t - last >= repeat
@@ -93,28 +101,55 @@ class History:
                     last = t
         return changes
 
-    def _last_emission(self, before: int) -> int | None:
-        for day in reversed(self.days[:bisect_left(self.days, before // DAY + 1)]):
+    def _last_emission(self, before: int, repeat: int) -> int | None:
+        """The last emission before a time, if it may be close enough to make that time a repeat."""
+        for day in reversed(self.days[bisect_left(self.days, (before - repeat) // DAY):bisect_left(self.days, before // DAY + 1)]):
             earlier = [t for t in self.load(day)[1] if t < before]
             if earlier:
                 return max(earlier)
         return None
 
 
+def packed_events(times: dict[bytes, bytes]) -> tuple[bytes, bytes, bytes]:
+    """The times of many events as three values: the digests of the events, the length of each one's times, and these."""
+    return b"".join(times), np.array([len(t) for t in times.values()], np.int64).tobytes(), b"".join(times.values())
+
+
+def unpacked_events(digests: bytes, lengths: bytes, times: bytes) -> dict[bytes, bytes]:
+    stops = np.cumsum(np.frombuffer(lengths, np.int64)).tolist()
+    return {digests[32 * i:32 * i + 32]: times[start:stop] for i, (start, stop) in enumerate(zip([0, *stops], stops))}
+
+
 class RepeatFilter(StatefulProcessor):
-    """The changes to the remaining events of one instance and content."""
+    """The changes to the remaining events of one part of an instance's."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getMapState("times", "day long", "times binary")
+        self.state = handle.getMapState("times", "day long", "digests binary, lengths binary, times binary")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        rows = list(rows)
-        days = [d[0] for d in self.state.keys()] if self.state.exists() else []
-        history = History(days, lambda day: self.state.getValue((day,))[0])
-        for t, change in history.add((r.t for r in rows), rows[0].repeat):
-            yield Row(instance_id=key[0], t=t, **{c: rows[0][c] for c in CONTENT}, change=change)
-        for day in history.changed:
-            self.state.updateValue((day,), (history.packed(day),))
+        contents, new = {}, defaultdict(list)
+        for row in rows:
+            contents.setdefault(row.fingerprint, row)
+            new[row.fingerprint].append(row.t)
+        days = sorted(d[0] for d in self.state.keys()) if self.state.exists() else []
+        stored: dict[int, dict[bytes, bytes]] = {}
+        changed = set()
+
+        def events_of(day: int) -> dict[bytes, bytes]:
+            if day not in stored:
+                stored[day] = unpacked_events(*self.state.getValue((day,))) if day in days else {}
+            return stored[day]
+
+        for event, times in new.items():
+            digest, row = bytes.fromhex(event), contents[event]
+            history = History(days, lambda day: events_of(day).get(digest, b""))
+            for t, change in history.add(times, row.repeat):
+                yield Row(instance_id=key[0], t=t, **{c: row[c] for c in CONTENT}, change=change)
+            for day in history.changed:
+                events_of(day)[digest] = history.packed(day)
+            changed |= history.changed
+        for day in changed:
+            self.state.updateValue((day,), packed_events(stored[day]))
 
     def close(self) -> None:
         pass
@@ -124,9 +159,10 @@ def emission_changes(events: DataFrame, repeat_seconds: float = 300, never_suppr
     """Changes to the remaining events of a stream of ``events``; types in ``never_suppressed`` always remain."""
     repeat = F.when(F.col("type").isin(*never_suppressed), 0).otherwise(int(round(repeat_seconds * 1_000_000)))
     keyed = events.select(*EVENT_COLUMNS, fingerprint().alias("fingerprint"), F.unix_micros("snapshot_ts").alias("t"),
-                          repeat.cast("long").alias("repeat")).drop("snapshot_ts")
+                          repeat.cast("long").alias("repeat")).drop("snapshot_ts") \
+        .withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.lit(PARTS)))
     fields = "instance_id string, t long, type string, severity string, message string, details string, change int"
-    return keyed.groupBy(*KEY).transformWithState(RepeatFilter(), fields, "Append", "None") \
+    return keyed.groupBy("instance_id", "part").transformWithState(RepeatFilter(), fields, "Append", "None") \
         .select("instance_id", F.timestamp_micros("t").alias("snapshot_ts"), *CONTENT, "change")
 
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import os
 import random
@@ -8,6 +9,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from fleetlens import jobs
@@ -55,6 +57,42 @@ def test_new_times_in_order_read_only_the_latest_day():
     assert read == [4] and later.changed == {4}
 
 
+class StoredDays(dict):
+    """A map state in memory that counts the values read and written."""
+
+    calls = 0
+
+    def exists(self):
+        return bool(self)
+
+    def getValue(self, key):
+        self.calls += 1
+        return self[key]
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self[key] = value
+
+
+def test_many_events_share_reads_and_writes_of_the_state():
+    """Made-up events over two days in random order: each batch reads and writes a day once, whatever the number of events."""
+    rnd, repeat, seen, changes = random.Random(4), 300_000_000, {}, {}
+    part = suppression.RepeatFilter()
+    part.state = StoredDays()
+    for _ in range(4):
+        rows = [Row(type="t", severity="s", message=m, details="{}", fingerprint=hashlib.sha256(m.encode()).hexdigest(),
+                    t=rnd.randrange(suppression.DAY - 10**9, suppression.DAY + 10**9), repeat=repeat)
+                for m in (f"m{rnd.randrange(200)}" for _ in range(600))]
+        for row in rows:
+            seen.setdefault(row.message, []).append(row.t)
+        part.state.calls = 0
+        for row in part.handleInputRows(("i", 0), iter(rows), None):
+            changes[row.message, row.t] = changes.get((row.message, row.t), 0) + row.change
+        assert part.state.calls <= 4
+        assert {k for k, n in changes.items() if n} == {(m, t) for m, times in seen.items() for t in folded(times, repeat)}
+        assert set(changes.values()) <= {0, 1}
+
+
 def _arrive(monitor, pieces, src, numbers):
     for p in numbers:
         pieces.where(F.col("_piece") == p).drop("_piece").write.mode("append").parquet(src)
